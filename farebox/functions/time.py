@@ -16,7 +16,6 @@ from pyspark.sql.types import DataType, StringType, TimestampNTZType, TimestampT
 # Text accepted as a wall time: date, a space, time, optional fraction.
 WALL_TIME_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def to_wall_time(column: str | Column, stored_type: DataType) -> Column:
@@ -31,7 +30,8 @@ def to_wall_time(column: str | Column, stored_type: DataType) -> Column:
     if isinstance(stored_type, TimestampNTZType):
         return c
     if isinstance(stored_type, TimestampType):
-        return F.timestampadd("MICROSECOND", F.unix_micros(c), _EPOCH_NTZ)
+        epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+        return F.timestampadd("MICROSECOND", F.unix_micros(c), epoch)
     if isinstance(stored_type, StringType):
         return F.when(c.rlike(WALL_TIME_TEXT), c.try_cast("timestamp_ntz"))
     return F.lit(None).cast("timestamp_ntz")
