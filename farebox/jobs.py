@@ -23,7 +23,7 @@ from farebox.operators import dedup, filters, lineage, lookup
 from farebox.operators.union import union_batches as _union
 from farebox.plans import contract, ledger, lenient, load, refresh, reports, runs, strict
 from farebox.sources.sinks import append_rows, read_or_empty
-from farebox.sources.tables import read_table
+from farebox.sources.tables import read_table, read_trip_table
 from farebox.sources.workspace import new_work_folder
 
 # Name the measured refresh records as its source when none is given.
@@ -35,7 +35,7 @@ def _now() -> datetime:
 
 
 def _trips(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "trip_records")
+    return read_trip_table(spark, folder)
 
 
 def _listing(spark: SparkSession, folder: str) -> DataFrame:

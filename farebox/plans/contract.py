@@ -36,20 +36,31 @@ MISSING_REASON = "Missing required column: "
 UNREADABLE_REASON = "Unreadable Parquet file"
 
 
-def _present(name: str) -> Column:
-    return F.exists("footer", lambda f: f["column_name"] == F.lit(name))
+def _present(name: str) -> str:
+    return f"exists(footer, f -> f.column_name = '{name}')"
 
 
-def _stored_type(name: str) -> Column:
-    return F.get(F.filter("footer", lambda f: f["column_name"] == F.lit(name)), 0)["data_type"]
+def _stored_type(name: str) -> str:
+    return f"get(filter(footer, f -> f.column_name = '{name}'), 0).data_type"
 
 
-def _type_reason(name: str) -> Column:
-    return F.concat(F.lit(f"Column {name} has invalid type: "), _stored_type(name))
+def _sql_text(text: str) -> str:
+    """``text`` as the body of a SQL string literal (backslashes escaped)."""
+    return text.replace("\\", "\\\\").replace("'", "\\'")
 
 
-def _type_ok(name: str, family: str) -> Column:
-    return _stored_type(name).rlike(family)
+def _reason_sql() -> str:
+    """The contract as one SQL ``CASE``: the first failing check wins."""
+    checks = ["WHEN footer IS NULL THEN '" + UNREADABLE_REASON + "'"]
+    for name, family in TYPED_COLUMNS:
+        checks.append(f"WHEN NOT {_present(name)} THEN '{MISSING_REASON}{name}'")
+        checks.append(
+            f"WHEN NOT ({_stored_type(name)} RLIKE '{_sql_text(family)}') "
+            f"THEN concat('Column {name} has invalid type: ', {_stored_type(name)})"
+        )
+    for name in PRESENCE_ONLY_COLUMNS:
+        checks.append(f"WHEN NOT {_present(name)} THEN '{MISSING_REASON}{name}'")
+    return "CASE " + " ".join(checks) + " END"
 
 
 def contract_reason() -> Column:
@@ -57,14 +68,10 @@ def contract_reason() -> Column:
 
     Presence then type for each typed column in order, then presence of the
     remaining used columns; a null footer means the file is not readable.
+    Written as one SQL expression so the whole contract is a single
+    JVM-side expression, however many columns it names.
     """
-    checks: list[Column] = []
-    for name, family in TYPED_COLUMNS:
-        checks.append(F.when(~_present(name), F.lit(MISSING_REASON + name)))
-        checks.append(F.when(~_type_ok(name, family), _type_reason(name)))
-    for name in PRESENCE_ONLY_COLUMNS:
-        checks.append(F.when(~_present(name), F.lit(MISSING_REASON + name)))
-    return F.when(F.col("footer").isNull(), F.lit(UNREADABLE_REASON)).otherwise(F.coalesce(*checks))
+    return F.expr(_reason_sql())
 
 
 def inbox_schema_audit(listing: DataFrame) -> DataFrame:
@@ -76,7 +83,9 @@ def inbox_schema_audit(listing: DataFrame) -> DataFrame:
 def validate_required_columns(listing: DataFrame) -> DataFrame:
     """For each readable inbox file, the first required column it lacks (or null)."""
     files = list_inbox(listing, keep_footer=True).where(F.col("footer").isNotNull())
-    missing = F.coalesce(*[F.when(~_present(c), F.lit(c)) for c in REQUIRED_COLUMNS])
+    missing = F.expr(
+        "CASE " + " ".join(f"WHEN NOT {_present(c)} THEN '{c}'" for c in REQUIRED_COLUMNS) + " END"
+    )
     return files.select(
         "filename",
         missing.alias("missing_column"),
@@ -91,15 +100,18 @@ def validate_column_types(listing: DataFrame) -> DataFrame:
     ``validate_required_columns``.
     """
     files = list_inbox(listing, keep_footer=True).where(F.col("footer").isNotNull())
-    failing = F.coalesce(
-        *[F.when(_present(c) & ~_type_ok(c, fam), F.lit(c)) for c, fam in TYPED_COLUMNS]
+    failing = F.expr(
+        "CASE "
+        + " ".join(
+            f"WHEN {_present(c)} AND NOT ({_stored_type(c)} RLIKE '{_sql_text(fam)}') THEN '{c}'"
+            for c, fam in TYPED_COLUMNS
+        )
+        + " END"
     )
     typed = files.select("filename", "footer", failing.alias("column_name")).where(
         F.col("column_name").isNotNull()
     )
-    stored = F.get(F.filter("footer", lambda f: f["column_name"] == F.col("column_name")), 0)[
-        "data_type"
-    ]
+    stored = F.expr("get(filter(footer, f -> f.column_name = column_name), 0).data_type")
     return typed.select(
         "filename",
         "column_name",

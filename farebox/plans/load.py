@@ -29,7 +29,6 @@ from farebox.columns import (
     LEDGER_SCHEMA_DDL,
     LOAD_OUTPUT_COLUMNS,
     LOAD_OUTPUT_SCHEMA_DDL,
-    PICKUP,
     REJECTIONS_SCHEMA_DDL,
     SOURCE_FILE,
 )
@@ -62,20 +61,28 @@ class LoadPlan:
     rejections: DataFrame  # filename, reason, timestamp
 
 
+def audit_new_files(listing: DataFrame, ledger: DataFrame) -> DataFrame:
+    """``filename, accepted, reason`` of each inbox file not yet in the ledger."""
+    return inbox_schema_audit(listing).join(new_files(listing, ledger), "filename", "left_semi")
+
+
 def plan_incremental_load(
     trips: DataFrame,
     listing: DataFrame,
     zones: DataFrame,
     ledger: DataFrame,
     run_time: datetime,
+    audit: DataFrame | None = None,
 ) -> LoadPlan:
     """Build the load's plan from the trip rows, the listing, the lookup and the ledger.
 
     ``trips`` holds the rows of the inbox files with ``source_file`` set to
     the file's base name: either a table of them or the result of
-    ``farebox.sources.inbox.scan_files``.
+    ``farebox.sources.inbox.scan_files``. ``audit`` may pass in the verdicts
+    of the new files when they are already known.
     """
-    audit = inbox_schema_audit(listing).join(new_files(listing, ledger), "filename", "left_semi")
+    if audit is None:
+        audit = audit_new_files(listing, ledger)
     accepted = audit.where("accepted").select("filename")
     batch_rows = rows_of_files(trips, accepted)
     output = enrich_with_zones(
@@ -93,7 +100,7 @@ def plan_incremental_load(
 
 def write_batch(plan: LoadPlan, targets: LoadTargets) -> None:
     """Step 4: write the batch, replacing any earlier rows of the same files."""
-    write_replacing_partitions(plan.output, targets.output, SOURCE_FILE, spread_by=[PICKUP])
+    write_replacing_partitions(plan.output, targets.output, SOURCE_FILE)
 
 
 def commit(plan: LoadPlan, targets: LoadTargets) -> None:
@@ -132,10 +139,16 @@ def run_incremental_load(
     ``write_ledger=False`` the run stops after the data write, as a crash
     before the commit would.
     """
-    plan = plan_incremental_load(trips, listing, zones, ledger, run_time)
-    empty = spark.createDataFrame([], LOAD_OUTPUT_SCHEMA_DDL)
-    if plan.audit.isEmpty():
-        return empty
+    # The verdicts are one row per new file: fetching them once gives every
+    # later step a small literal table (broadcast, and pushed into the scan
+    # as a list of names) instead of re-deriving them from the listing.
+    verdicts = audit_new_files(listing, ledger).collect()
+    if not verdicts:
+        return spark.createDataFrame([], LOAD_OUTPUT_SCHEMA_DDL)
+    audit = spark.createDataFrame(verdicts, "filename string, accepted boolean, reason string")
+    names = [v["filename"] for v in verdicts if v["accepted"]]
+    batch = trips.where(F.col(SOURCE_FILE).isin(names))
+    plan = plan_incremental_load(batch, listing, zones, ledger, run_time, audit=audit)
     write_batch(plan, targets)
     if write_ledger:
         commit(plan, targets)

@@ -21,7 +21,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.columns import INGESTED_AT, PICKUP, PICKUP_DATE, REFRESH_STAGES, SOURCE_FILE
+from farebox.columns import INGESTED_AT, PICKUP_DATE, REFRESH_STAGES, SOURCE_FILE
 from farebox.functions.time import iso_utc_text
 from farebox.operators.lookup import join_zones_boroughs
 from farebox.plans.lenient import clean_lenient, derive_fields
@@ -64,7 +64,7 @@ def refresh_stages(
 
 
 def _write(df: DataFrame, path: str) -> None:
-    write_replacing_partitions(df, path, PICKUP_DATE, spread_by=[PICKUP])
+    write_replacing_partitions(df, path, PICKUP_DATE)
 
 
 def run_measured_refresh(

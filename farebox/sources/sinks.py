@@ -9,11 +9,13 @@ present in the batch and leaves every other folder alone, so:
 * partitioned by ``pickup_date`` it replaces whole dates, which is what a
   refresh of the complete inbox wants.
 
-Before writing, rows are range-partitioned on the partition column and a
-finer column. A hot partition value (one file or one date holding a third of
-the rows) is then split across several tasks, while small values share a
-task, so the write produces few files per partition without funnelling a
-large partition through a single task.
+Before writing, rows are rebalanced on the partition column (the
+``rebalance`` hint): adaptive execution hash-partitions them by that column,
+then splits partitions larger than the advisory size and merges small ones.
+A hot partition value (one file or one date holding a third of the rows) is
+therefore written by several tasks instead of one, while small values share
+a task, so the write makes few files per partition folder. Unlike a range
+repartition it needs no sampling pass over the data.
 """
 
 from __future__ import annotations
@@ -24,11 +26,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 
-def write_replacing_partitions(
-    df: DataFrame, path: str, partition_by: str, spread_by: Sequence[str] = ()
-) -> None:
+def write_replacing_partitions(df: DataFrame, path: str, partition_by: str) -> None:
     """Write ``df`` partitioned by ``partition_by``, replacing only its partitions."""
-    laid_out = df.repartitionByRange(partition_by, *spread_by)
+    laid_out = df.hint("rebalance", partition_by)
     (
         laid_out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -27,6 +27,25 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan has fewer splits.
+
+    A table stored as a few large, unsplittable files (one row group each)
+    is scanned by that many tasks only, leaving every per-row step before
+    the first shuffle on a handful of cores. Large tables have many splits,
+    and then this is a no-op rather than an extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
+def read_trip_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``trip_records`` table, spread over the cores when its scan is narrow."""
+    return spread_if_narrow(read_table(spark, folder, "trip_records"))
+
+
 @dataclass(frozen=True)
 class TripTables:
     """The five input tables, read lazily (only footers are touched here)."""
