@@ -154,3 +154,28 @@ def run_incremental_load(
         commit(plan, targets)
     written = rows_of_files(read_output(spark, targets), plan.accepted)
     return written.where(F.col(INGESTED_AT) == utc_instant(run_time))
+
+
+def load_inbox(
+    spark: SparkSession,
+    inbox_dir: str,
+    zones: DataFrame,
+    targets: LoadTargets,
+    run_time: datetime,
+    write_ledger: bool = True,
+) -> DataFrame:
+    """Run one load over a physical inbox folder, with the ledger at ``targets.ledger``.
+
+    Lists the folder, reads footers, scans only the accepted new files (each
+    group of equal footers under its own schema) and runs the load.
+    """
+    from farebox.sources.inbox import read_inbox_listing, scan_files
+
+    listing = read_inbox_listing(spark, inbox_dir)
+    ledger = read_ledger(spark, targets.ledger)
+    audit = audit_new_files(listing, ledger)
+    to_scan = listing.join(audit.where("accepted").select("filename"), "filename", "left_semi")
+    trips = scan_files(spark, inbox_dir, to_scan)
+    return run_incremental_load(
+        spark, trips, listing, zones, ledger, targets, run_time, write_ledger=write_ledger
+    )
