@@ -35,10 +35,12 @@ def spread_if_narrow(df: DataFrame) -> DataFrame:
     the first shuffle on a handful of cores. Large tables have many splits,
     and then this is a no-op rather than an extra shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # a remote (Spark Connect) session exposes neither
         return df
-    return df.repartition(cores)
+    return df if splits >= cores else df.repartition(cores)
 
 
 def read_trip_table(spark: SparkSession, folder: str) -> DataFrame:
