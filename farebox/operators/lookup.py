@@ -40,6 +40,15 @@ def lookup_role_projection(zones: DataFrame, role: str, with_borough: bool = Tru
     return zones.select(*cols)
 
 
+def lookup_fits_broadcast(lookup: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
+    """Whether ``lookup`` has at most ``max_rows`` rows and may be broadcast.
+
+    Counting a dimension is one small job; it proves the size bound a
+    broadcast needs instead of trusting a hint.
+    """
+    return lookup.count() <= max_rows
+
+
 def _attach(trips: DataFrame, role_table: DataFrame, id_col: str, broadcast: bool) -> DataFrame:
     key = f"__{id_col}_lookup"
     right = role_table.withColumnRenamed(id_col, key)
@@ -60,9 +69,7 @@ def join_zones(
     dropped after each join. ``broadcast=None`` checks the lookup's size.
     """
     if broadcast is None:
-        # Counting a dimension is one small job; it proves the size bound a
-        # broadcast needs instead of trusting a hint.
-        broadcast = zones.count() <= DEFAULT_MAX_BROADCAST_ROWS
+        broadcast = lookup_fits_broadcast(zones)
     out = trips
     for role in ("pickup", "dropoff"):
         id_col = _ROLES[role][0]

@@ -15,6 +15,7 @@ read per stage.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from farebox.columns import INGESTED_AT, PICKUP_DATE, REFRESH_STAGES, SOURCE_FILE
 from farebox.functions.time import iso_utc_text
-from farebox.operators.lookup import join_zones_boroughs
+from farebox.operators.lookup import join_zones_boroughs, lookup_fits_broadcast
 from farebox.plans.lenient import clean_lenient, derive_fields
 from farebox.plans.runs import StageRecord, append_run, compare_runs, run_summary
 from farebox.sources.sinks import write_replacing_partitions
@@ -47,19 +48,24 @@ class RefreshResult:
     comparison: DataFrame  # compare_runs over the new history
 
 
-def _counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
-    obs = Observation(name)
-    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
-
-
 def refresh_stages(
-    trips: DataFrame, zones: DataFrame, inbox: str, run_time: datetime
+    trips: DataFrame,
+    zones: DataFrame,
+    inbox: str,
+    run_time: datetime,
+    wrap: Callable[[DataFrame, str], DataFrame] | None = None,
 ) -> list[DataFrame]:
-    """The four row stages of a refresh, each built on the previous one."""
-    read = trips.drop(SOURCE_FILE) if SOURCE_FILE in trips.columns else trips
-    clean = clean_lenient(read)
-    enrich = join_zones_boroughs(clean, zones)
-    derive = derive_fields(enrich, inbox, run_time)
+    """The four row stages of a refresh, each built on the previous one.
+
+    ``wrap(df, stage_name)`` is applied to every stage before the next is
+    built on it, for example to observe its row count.
+    """
+    wrap = wrap or (lambda df, _name: df)
+    broadcast = lookup_fits_broadcast(zones)
+    read = wrap(trips.drop(SOURCE_FILE) if SOURCE_FILE in trips.columns else trips, REFRESH_STAGES[0])
+    clean = wrap(clean_lenient(read), REFRESH_STAGES[1])
+    enrich = wrap(join_zones_boroughs(clean, zones, broadcast=broadcast), REFRESH_STAGES[2])
+    derive = wrap(derive_fields(enrich, inbox, run_time), REFRESH_STAGES[3])
     return [read, clean, enrich, derive]
 
 
@@ -85,21 +91,22 @@ def run_measured_refresh(
     depend on ``run_type`` or on earlier runs.
     """
     start = time.perf_counter()
-    read, clean, enrich, derive = refresh_stages(trips, zones, inbox, run_time)
     if time_stages:
         stages = _timed_stages(trips, zones, inbox, run_time, targets.output)
+        derive = refresh_stages(trips, zones, inbox, run_time)[-1]
     else:
-        # Each stage observes its own count; the stages are rebuilt on the
-        # observed frames so the one write fills all four observations.
-        read, o_read = _counted(read, "read_parquet")
-        clean, o_clean = _counted(clean_lenient(read), "clean_and_dedup")
-        enrich, o_enrich = _counted(join_zones_boroughs(clean, zones), "enrich_join")
-        derive, o_derive = _counted(derive_fields(enrich, inbox, run_time), "derive_fields")
+        # Each stage observes its own count, so the one write fills all four.
+        observations: dict[str, Observation] = {}
+
+        def observed(df: DataFrame, name: str) -> DataFrame:
+            observations[name] = Observation(name)
+            return df.observe(observations[name], F.count(F.lit(1)).alias("rows"))
+
+        derive = refresh_stages(trips, zones, inbox, run_time, wrap=observed)[-1]
         _write(derive, targets.output)
         stages = [
-            StageRecord(name, None, int(obs.get["rows"]))
-            for name, obs in zip(REFRESH_STAGES, (o_read, o_clean, o_enrich, o_derive))
-        ] + [StageRecord("write_parquet", None, None)]
+            StageRecord(name, None, int(observations[name].get["rows"])) for name in REFRESH_STAGES[:4]
+        ] + [StageRecord(REFRESH_STAGES[4], None, None)]
     total = round(time.perf_counter() - start, 3)
     new_history = append_run(spark, targets.runs, history, run_type, run_time, total, stages)
     rows = (
@@ -126,10 +133,11 @@ def _timed_stages(
     Each stage is built on the checkpoint of the one before, so its time
     covers its own work only.
     """
+    broadcast = lookup_fits_broadcast(zones)
     steps = [
         ("read_parquet", lambda df: df.drop(SOURCE_FILE) if SOURCE_FILE in df.columns else df),
         ("clean_and_dedup", clean_lenient),
-        ("enrich_join", lambda df: join_zones_boroughs(df, zones)),
+        ("enrich_join", lambda df: join_zones_boroughs(df, zones, broadcast=broadcast)),
         ("derive_fields", lambda df: derive_fields(df, inbox, run_time)),
     ]
     records = []
