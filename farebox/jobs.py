@@ -14,12 +14,13 @@ import os
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.columns import DISTANCE, DROPOFF, PICKUP, REFRESH_STAGES, REJECTIONS_SCHEMA_DDL
 from farebox.functions import time as tfn
 from farebox.operators import dedup, filters, lineage, lookup
+from farebox.operators.ordering import with_global_ordinal
 from farebox.operators.union import union_batches as _union
 from farebox.plans import contract, ledger, lenient, load, refresh, reports, runs, strict
 from farebox.sources.sinks import append_rows, read_or_empty
@@ -319,10 +320,9 @@ def union_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted files split in two batches by name, the second missing two columns, unioned."""
     listing = _listing(spark, folder)
     names = contract.accepted_files(listing)
-    halves = names.withColumn(
-        "first_half",
-        F.row_number().over(Window.orderBy("filename")) * 2
-        <= F.count(F.lit(1)).over(Window.partitionBy()),
+    files = names.count()
+    halves = with_global_ordinal(names, ["filename"]).select(
+        "filename", (F.col("ordinal") * 2 <= F.lit(files)).alias("first_half")
     )
     rows = scan_files(spark, folder).join(
         halves.withColumnRenamed("filename", "source_file"), "source_file"

@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.columns import SOURCE_FILE
 from farebox.functions.time import utc_instant
+from farebox.operators.ordering import with_global_ordinal
 
 
 def list_inbox(listing: DataFrame, keep_footer: bool = False) -> DataFrame:
@@ -45,14 +46,8 @@ def new_files(listing: DataFrame, ledger: DataFrame, keep_footer: bool = False)
 
 
 def discover_new_files(listing: DataFrame, ledger: DataFrame) -> DataFrame:
-    """New inbox files numbered from 1 in code-point order of their names.
-
-    The numbering is a global order over one row per new file; file counts
-    are metadata-sized, so the single ordered window is small.
-    """
-    return new_files(listing, ledger).select(
-        "filename", F.row_number().over(Window.orderBy("filename")).cast("int").alias("ordinal")
-    )
+    """New inbox files numbered from 1 in code-point order of their names."""
+    return with_global_ordinal(new_files(listing, ledger).select("filename"), ["filename"])
 
 
 def ledger_state(ledger: DataFrame) -> DataFrame:
@@ -100,12 +95,15 @@ def last_processed_after(accepted_new: DataFrame, ledger: DataFrame) -> DataFram
     Files load in name order, so it is the greatest accepted new name, or the
     ledger's current value when nothing loads. Exactly one row.
     """
-    loaded = accepted_new.agg(
-        F.max("filename").alias("newest"), F.count(F.lit(1)).alias("files_loaded")
+    loaded = accepted_new.select(
+        F.col("filename").alias("newest"), F.lit(None).cast("string").alias("before"), F.lit(1).alias("n")
     )
-    before = ledger_state(ledger).select("last_processed")
-    return loaded.crossJoin(before).select(
-        F.coalesce("newest", "last_processed").alias("last_processed"), "files_loaded"
+    before = ledger_state(ledger).select(
+        F.lit(None).cast("string").alias("newest"), F.col("last_processed").alias("before"), F.lit(0).alias("n")
+    )
+    return loaded.unionByName(before).agg(
+        F.coalesce(F.max("newest"), F.max("before")).alias("last_processed"),
+        F.sum("n").cast("bigint").alias("files_loaded"),
     )
 
 
@@ -114,26 +112,20 @@ def ledger_commit_intervals(ledger: DataFrame) -> DataFrame:
 
     Ties in ``processed_at`` are broken by filename then row count. The gap
     is in seconds with microseconds; the rate is null for the first commit or
-    a zero gap. One ordered window over the ledger, which holds one row per
-    commit.
+    a zero gap.
     """
-    w = Window.orderBy("processed_at", "filename", "row_count")
-    gap = (F.unix_micros("processed_at") - F.lag(F.unix_micros("processed_at")).over(w)) / 1e6
-    return (
-        ledger.select(
-            F.row_number().over(w).cast("int").alias("ordinal"),
-            "filename",
-            "row_count",
-            "processed_at",
-            gap.alias("seconds_since_previous"),
-        )
-        .withColumn(
-            "rows_per_second",
-            F.when(
-                F.col("seconds_since_previous") != 0,
-                F.col("row_count") / F.col("seconds_since_previous"),
-            ),
-        )
+    micros = ledger.withColumn("__micros", F.unix_micros("processed_at"))
+    ordered = with_global_ordinal(
+        micros, ["processed_at", "filename", "row_count"], previous=["__micros"]
+    )
+    gap = (F.col("__micros") - F.col("previous___micros")) / 1e6
+    return ordered.select(
+        "ordinal",
+        "filename",
+        "row_count",
+        "processed_at",
+        gap.alias("seconds_since_previous"),
+        F.when(gap != 0, F.col("row_count") / gap).alias("rows_per_second"),
     )
 
 
