@@ -475,6 +475,14 @@ def quality_drop_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.quality_drop_report(_trips(spark, folder), _listing(spark, folder))
 
 
+def vendor_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.vendor_quality_report(_trips(spark, folder), _listing(spark, folder))
+
+
+def late_row_share(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.late_row_share(_trips(spark, folder), _listing(spark, folder))
+
+
 def strict_lenient_diff(spark: SparkSession, folder: str) -> DataFrame:
     return reports.strict_lenient_diff(_trips(spark, folder), _listing(spark, folder))
 

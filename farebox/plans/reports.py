@@ -52,47 +52,101 @@ def _count_or_zero(name: str):
 DROP_STEPS = ["null_time", "not_positive", "out_of_range", "duplicate", "negative_total", "too_fast"]
 
 
-def quality_drop_report(trips: DataFrame, listing: DataFrame) -> DataFrame:
-    """Per accepted file: raw rows, rows first removed by each strict step, rows kept."""
-    files = accepted_files(listing)
-    rows = rows_of_accepted_files(trips, listing).transform(parse_timestamps).transform(cast_columns)
-    early_step = (
+def _strict_step_counts(rows: DataFrame, by: str) -> DataFrame:
+    """Per value of ``by``: rows first removed by each strict step, and rows kept.
+
+    ``rows`` are raw trip rows; ``by`` must be constant within a dedup group
+    (the file or the vendor), so survivors can be credited to it. Output
+    columns: ``by``, then one count per step (null when zero) and
+    ``passing``, the rows that reached the dedup.
+    """
+    staged = rows.transform(parse_timestamps).transform(cast_columns).withColumn(
+        "step",
         F.when(~both_times_present(), "null_time")
         .when(~F.coalesce(positive_measures(), F.lit(False)), "not_positive")
-        .when(~F.coalesce(zone_ids_in_range(), F.lit(False)), "out_of_range")
+        .when(~F.coalesce(zone_ids_in_range(), F.lit(False)), "out_of_range"),
     )
-    staged = rows.withColumn("step", early_step)
     passing = staged.where(F.col("step").isNull()).drop("step")
     late_step = (
         F.when(~F.coalesce(nonnegative_total(), F.lit(False)), "negative_total")
         .when(~F.coalesce(plausible_speed(), F.lit(False)), "too_fast")
         .otherwise("kept")
     )
-    survivors = dedup_vendor_key(passing).select(SOURCE_FILE, late_step.alias("step"))
-    counts = (
+    survivors = dedup_vendor_key(passing).select(by, late_step.alias("step"))
+    return (
         staged.where(F.col("step").isNotNull())
-        .select(SOURCE_FILE, "step")
+        .select(by, "step")
         .unionByName(survivors)
-        .unionByName(passing.select(SOURCE_FILE, F.lit("passing").alias("step")))
-        .groupBy(SOURCE_FILE)
+        .unionByName(passing.select(by, F.lit("passing").alias("step")))
+        .groupBy(by)
         .pivot("step", DROP_STEPS[:3] + ["negative_total", "too_fast", "kept", "passing"])
         .count()
     )
+
+
+def _drop_columns() -> list:
     n = _count_or_zero
-    report = files.withColumnRenamed("filename", SOURCE_FILE).join(counts, SOURCE_FILE, "left")
-    duplicate = n("passing") - n("negative_total") - n("too_fast") - n("kept")
     early = n("null_time") + n("not_positive") + n("out_of_range")
-    return report.select(
-        SOURCE_FILE,
+    return [
         (early + n("passing")).alias("raw_rows"),
         n("null_time").alias("null_time"),
         n("not_positive").alias("not_positive"),
         n("out_of_range").alias("out_of_range"),
-        duplicate.alias("duplicate"),
+        (n("passing") - n("negative_total") - n("too_fast") - n("kept")).alias("duplicate"),
         n("negative_total").alias("negative_total"),
         n("too_fast").alias("too_fast"),
         n("kept").alias("kept"),
+    ]
+
+
+def quality_drop_report(trips: DataFrame, listing: DataFrame) -> DataFrame:
+    """Per accepted file: raw rows, rows first removed by each strict step, rows kept.
+
+    Files without rows appear with zeros.
+    """
+    counts = _strict_step_counts(rows_of_accepted_files(trips, listing), SOURCE_FILE)
+    files = accepted_files(listing).withColumnRenamed("filename", SOURCE_FILE)
+    return files.join(counts, SOURCE_FILE, "left").select(SOURCE_FILE, *_drop_columns())
+
+
+def vendor_quality_report(trips: DataFrame, listing: DataFrame) -> DataFrame:
+    """Per vendor code over the accepted files: raw rows, rows each strict step removes, rows kept.
+
+    A null vendor is its own row. The vendor is part of the dedup key, so
+    every duplicate is credited to the vendor of its group.
+    """
+    counts = _strict_step_counts(rows_of_accepted_files(trips, listing), "VendorID")
+    return counts.select("VendorID", *_drop_columns())
+
+
+def late_row_share(trips: DataFrame, listing: DataFrame) -> DataFrame:
+    """Per accepted file: its main pickup month and the rows before and after it.
+
+    The main month is the calendar month holding most of the file's rows
+    with a pickup time (ties go to the earlier month). Rows before it are
+    late deliveries, which widen the set of dates a date overwrite touches.
+    """
+    rows = rows_of_accepted_files(trips, listing).transform(parse_timestamps)
+    months = (
+        rows.where(F.col(PICKUP).isNotNull())
+        .groupBy(SOURCE_FILE, F.trunc(F.to_date(PICKUP), "month").alias("month"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    main = months.groupBy(SOURCE_FILE).agg(
+        F.max_by("month", F.struct("n", F.datediff(F.lit("9999-12-31").cast("date"), "month"))).alias(
+            "main_month"
+        )
+    )
+    per_file = months.join(main, SOURCE_FILE).groupBy(SOURCE_FILE, "main_month").agg(
+        F.sum("n").cast("bigint").alias("rows"),
+        F.sum(F.when(F.col("month") < F.col("main_month"), F.col("n")).otherwise(0)).cast("bigint").alias(
+            "late_rows"
+        ),
+        F.sum(F.when(F.col("month") > F.col("main_month"), F.col("n")).otherwise(0)).cast("bigint").alias(
+            "future_rows"
+        ),
     )
+    return per_file.withColumn("late_share", F.col("late_rows") / F.col("rows"))
 
 
 def strict_lenient_diff(trips: DataFrame, listing: DataFrame) -> DataFrame:

@@ -341,6 +341,40 @@ READ_RATE_PER_RUN = """WITH r AS (SELECT run_seq, run_type, total_elapsed_second
         list_sum(list_transform(stages, lambda x: x.elapsed_seconds)) AS stage_seconds FROM run_log)
      SELECT run_seq, run_type, rows_read, CASE WHEN total_elapsed_seconds > 0 THEN rows_read / total_elapsed_seconds END AS rows_per_second, stage_seconds FROM r"""
 
+# vendor_quality_report
+STRICT_RULE_DROPS_PER_VENDOR = f"""WITH {_AUDIT}{_ACCEPTED_ROWS}{_STRICT_CLEAN},
+     early AS (SELECT VendorID,
+        CASE WHEN tpep_pickup_datetime IS NULL OR tpep_dropoff_datetime IS NULL THEN 'null_time'
+             WHEN NOT coalesce(passenger_count > 0 AND trip_distance > 0, FALSE) THEN 'not_positive'
+             WHEN NOT coalesce(PULocationID BETWEEN 1 AND 263 AND DOLocationID BETWEEN 1 AND 263, FALSE) THEN 'out_of_range'
+        END AS step FROM strict_cast),
+     late AS (SELECT VendorID,
+        CASE WHEN NOT coalesce(total_amount >= 0, FALSE) THEN 'negative_total'
+             WHEN NOT coalesce({_SPEED_OK}, FALSE) THEN 'too_fast' ELSE 'kept' END AS step FROM strict_clean)
+     SELECT e.VendorID, count(*) AS raw_rows,
+            count(*) FILTER (WHERE e.step = 'null_time') AS null_time,
+            count(*) FILTER (WHERE e.step = 'not_positive') AS not_positive,
+            count(*) FILTER (WHERE e.step = 'out_of_range') AS out_of_range,
+            count(*) FILTER (WHERE e.step IS NULL)
+              - (SELECT count(*) FROM late l WHERE l.VendorID IS NOT DISTINCT FROM e.VendorID) AS duplicate,
+            (SELECT count(*) FROM late l WHERE l.VendorID IS NOT DISTINCT FROM e.VendorID AND l.step = 'negative_total') AS negative_total,
+            (SELECT count(*) FROM late l WHERE l.VendorID IS NOT DISTINCT FROM e.VendorID AND l.step = 'too_fast') AS too_fast,
+            (SELECT count(*) FROM late l WHERE l.VendorID IS NOT DISTINCT FROM e.VendorID AND l.step = 'kept') AS kept
+     FROM early e GROUP BY e.VendorID"""
+
+# late_row_share
+ROWS_OUTSIDE_MAIN_MONTH = f"""WITH {_AUDIT},
+     m AS (SELECT source_file, date_trunc('month', tpep_pickup_datetime)::DATE AS month, count(*) AS n
+           FROM trip_records WHERE source_file IN (SELECT filename FROM accepted) AND tpep_pickup_datetime IS NOT NULL
+           GROUP BY ALL),
+     main AS (SELECT source_file, arg_max(month, (n, -epoch(month))) AS main_month FROM m GROUP BY ALL)
+     SELECT m.source_file, main_month, sum(n) AS rows,
+            sum(CASE WHEN month < main_month THEN n ELSE 0 END) AS late_rows,
+            sum(CASE WHEN month > main_month THEN n ELSE 0 END) AS future_rows,
+            sum(CASE WHEN month < main_month THEN n ELSE 0 END) / sum(n) AS late_share
+     FROM m JOIN main USING (source_file) GROUP BY m.source_file, main_month"""
+
+
 # Statements with a run time take it as UTC text 'YYYY-MM-DD HH:MM:SS'.
 
 

@@ -62,6 +62,8 @@ CASES = {
     "compare_runs": (jobs.compare_runs, sql.INITIAL_VS_INCREMENTAL),
     "stage_time_trend": (jobs.stage_time_trend, sql.STAGE_TIMING_BY_TYPE),
     "run_throughput": (jobs.run_throughput, sql.READ_RATE_PER_RUN),
+    "vendor_quality_report": (jobs.vendor_quality_report, sql.STRICT_RULE_DROPS_PER_VENDOR),
+    "late_row_share": (jobs.late_row_share, sql.ROWS_OUTSIDE_MAIN_MONTH),
 }
 
 RUN_TIME = datetime(2026, 1, 15, 12, 0, 0, tzinfo=timezone.utc)
