@@ -201,21 +201,28 @@ def partitions_touched_by_batch(trips: DataFrame, listing: DataFrame, ledger: Da
 
 
 def lookup_key_audit(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Zone ids with an issue: missing from the lookup, repeated in it, or out of range."""
+    """Zone ids with an issue: missing from the lookup, repeated in it, or out of range.
+
+    Trips are read once: each row contributes its pickup and its dropoff id
+    as two (id, role) pairs, counted in one partial aggregation.
+    """
     lookup = zones.groupBy(F.col("LocationID").cast("bigint").alias("location_id")).agg(
         F.count(F.lit(1)).alias("lookup_rows")
     )
-    pu = (
-        trips.where(F.col(PU_ID).isNotNull())
-        .groupBy(F.col(PU_ID).cast("bigint").alias("location_id"))
-        .agg(F.count(F.lit(1)).alias("pickup_trips"))
+    uses = trips.select(
+        F.inline(
+            F.array(
+                F.struct(F.col(PU_ID).cast("bigint").alias("location_id"), F.lit(1).alias("pu"), F.lit(0).alias("do")),
+                F.struct(F.col(DO_ID).cast("bigint").alias("location_id"), F.lit(0).alias("pu"), F.lit(1).alias("do")),
+            )
+        )
     )
-    do = (
-        trips.where(F.col(DO_ID).isNotNull())
-        .groupBy(F.col(DO_ID).cast("bigint").alias("location_id"))
-        .agg(F.count(F.lit(1)).alias("dropoff_trips"))
+    used = (
+        uses.where(F.col("location_id").isNotNull())
+        .groupBy("location_id")
+        .agg(F.sum("pu").alias("pickup_trips"), F.sum("do").alias("dropoff_trips"))
     )
-    ids = lookup.join(pu, "location_id", "full").join(do, "location_id", "full")
+    ids = lookup.join(used, "location_id", "full")
     n = _count_or_zero
     issue = (
         F.when(n("lookup_rows") == 0, "missing")
@@ -239,8 +246,11 @@ def peak_hour_demand(trips: DataFrame, listing: DataFrame) -> DataFrame:
         .groupBy(PU_ID, F.hour(PICKUP).alias("hour"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
+    # Most trips first, then the earlier hour, as one number so the
+    # aggregation stays hash-based: n * 24 + (23 - hour).
+    rank = F.col("n") * 24 + (23 - F.col("hour"))
     return hourly.groupBy(PU_ID).agg(
-        F.max_by("hour", F.struct("n", -F.col("hour"))).cast("int").alias("peak_hour"),
+        F.max_by("hour", rank).cast("int").alias("peak_hour"),
         F.max("n").alias("peak_trips"),
         F.sum("n").cast("bigint").alias("zone_trips"),
     )
