@@ -114,3 +114,19 @@ def test_replay_after_a_stop_before_the_commit(spark, inbox, zones, tmp_path):
     assert out.count() == 50
     assert out.where(F.col("ingested_at") == utc_instant(t2)).count() == 50
     assert read_ledger(spark, targets.ledger).count() == 3
+
+
+def test_command_line_load_then_refresh(spark, inbox, zones, tmp_path):
+    from farebox.__main__ import main
+    from farebox.plans.load import read_ledger
+
+    zones_path = str(tmp_path / "zones.parquet")
+    zones.write.parquet(zones_path)
+    state = str(tmp_path / "state")
+    assert main(["load", "--inbox", inbox, "--zones", zones_path, "--state", state]) == 0
+    assert read_ledger(spark, os.path.join(state, "ledger")).count() == 3
+    assert main(["refresh", "--inbox", inbox, "--zones", zones_path, "--state", state, "--run-type", "incremental"]) == 0
+    runs = spark.read.parquet(os.path.join(state, "runs")).collect()
+    assert [r["run_type"] for r in runs] == ["incremental"]
+    counts = {s["stage"]: s["row_count"] for s in runs[0]["stages"]}
+    assert counts["read_parquet"] == 55  # every readable file, with no schema gate
