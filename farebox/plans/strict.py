@@ -13,7 +13,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from farebox.columns import DROPOFF, DURATION_MINUTES, PICKUP, PICKUP_DATE, SOURCE_FILE
+from farebox.columns import DROPOFF, DURATION_MINUTES, PICKUP, PICKUP_DATE
 from farebox.functions.casts import cast_trip_measures
 from farebox.functions.time import duration_minutes_rounded, pickup_date, to_wall_time
 from farebox.operators.dedup import dedup_vendor_key
