@@ -130,3 +130,28 @@ def test_command_line_load_then_refresh(spark, inbox, zones, tmp_path):
     assert [r["run_type"] for r in runs] == ["incremental"]
     counts = {s["stage"]: s["row_count"] for s in runs[0]["stages"]}
     assert counts["read_parquet"] == 55  # every readable file, with no schema gate
+
+
+def test_loading_in_several_runs_equals_loading_once(spark, inbox, zones, tmp_path):
+    from farebox.plans.load import load_inbox, read_output
+
+    t = datetime(2026, 1, 1, tzinfo=timezone.utc)
+    once = _targets(tmp_path / "once")
+    load_inbox(spark, inbox, zones, once, t)
+
+    # The same files delivered in two waves, loaded by two runs.
+    staged = tmp_path / "staged"
+    staged.mkdir()
+    names = sorted(n for n in os.listdir(inbox) if n.endswith(".parquet"))
+    for n in names:
+        os.rename(os.path.join(inbox, n), staged / n)
+    twice = _targets(tmp_path / "twice")
+    for wave in (names[: len(names) // 2], names[len(names) // 2 :]):
+        for n in wave:
+            os.rename(staged / n, os.path.join(inbox, n))
+        load_inbox(spark, inbox, zones, twice, t)
+
+    a = read_output(spark, once).drop("ingested_at")
+    b = read_output(spark, twice).drop("ingested_at")
+    assert a.count() == b.count() == 50
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

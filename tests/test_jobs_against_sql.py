@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime, timezone
 
 import pytest
@@ -97,6 +98,24 @@ def test_job_matches_sql(spark, sf001, con, name):
     assert _close(spark_bag(df), expected)
 
 
+@pytest.fixture(scope="module")
+def odd(data_root):
+    """A small copy of the tables with extra nulls, repeated rows and repeated keys."""
+    folder = os.path.join(data_root, "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables next to the scale folders")
+    return folder
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_sql_on_odd_rows(spark, odd, name):
+    job, statement = CASES[name]
+    columns, expected = sql_bag(duck(odd), statement)
+    df = job(spark, odd)
+    assert df.columns == columns
+    assert _close(spark_bag(df), expected)
+
+
 def test_incremental_load_matches_sql(spark, sf001, con, tmp_path):
     df = jobs.incremental_trip_load(spark, sf001, run_time=RUN_TIME, work_dir=str(tmp_path))
     columns, expected = sql_bag(con, sql.new_files_loaded_at(RUN_TIME_TEXT))
