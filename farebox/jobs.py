@@ -118,34 +118,42 @@ def parse_timestamps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filter_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips with both pickup and dropoff times."""
     return filters.filter_not_null(_trips(spark, folder))
 
 
 def filter_positive(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips with a positive passenger count and a positive distance (NaN distance passes)."""
     return filters.filter_positive(_trips(spark, folder))
 
 
 def filter_id_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips whose two zone ids lie in the fixed range 1 to 263."""
     return filters.filter_id_range(_trips(spark, folder))
 
 
 def filter_nonnegative_total(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips whose total amount is present and not negative."""
     return filters.filter_nonnegative_total(_trips(spark, folder))
 
 
 def filter_speed(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips at most 100 mph on average; trips with a non-positive duration are exempt."""
     return filters.filter_speed(_trips(spark, folder))
 
 
 def filter_lenient_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """The refresh's rule: passengers present and positive, distance present and not negative."""
     return filters.filter_lenient_measures(_trips(spark, folder))
 
 
 def filter_time_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips whose dropoff is not before their pickup."""
     return filters.filter_time_order(_trips(spark, folder))
 
 
 def filter_impossible_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips that pass both the total and the speed rule; columns unchanged."""
     return strict.filter_impossible_trips(_trips(spark, folder))
 
 
@@ -153,18 +161,22 @@ def filter_impossible_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedup_vendor_key(spark: SparkSession, folder: str) -> DataFrame:
+    """One trip per file, vendor, pickup time and zone pair; the greatest total survives."""
     return dedup.dedup_vendor_key(_trips(spark, folder))
 
 
 def dedup_amount_key(spark: SparkSession, folder: str) -> DataFrame:
+    """One trip per both times, zone pair and total, across all files."""
     return dedup.dedup_amount_key(_trips(spark, folder))
 
 
 def clean_and_deduplicate(spark: SparkSession, folder: str) -> DataFrame:
+    """The strict load rules up to and including the per-file dedup."""
     return strict.clean_and_deduplicate(_trips(spark, folder))
 
 
 def clean_lenient(spark: SparkSession, folder: str) -> DataFrame:
+    """The refresh's lenient rules, then the dedup across all files."""
     return lenient.clean_lenient(_trips(spark, folder))
 
 
@@ -177,14 +189,17 @@ def scan_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lookup_role_projection(spark: SparkSession, folder: str, role: str = "pickup") -> DataFrame:
+    """The zone lookup renamed for the pickup (or dropoff) role."""
     return lookup.lookup_role_projection(_zones(spark, folder), role)
 
 
 def join_zones(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips with pickup and dropoff zone names, unmatched trips kept."""
     return lookup.join_zones(_trips(spark, folder), _zones(spark, folder))
 
 
 def join_zones_boroughs(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips with pickup and dropoff zone and borough names, unmatched trips kept."""
     return lookup.join_zones_boroughs(_trips(spark, folder), _zones(spark, folder))
 
 
@@ -204,10 +219,12 @@ def derive_fields(
 
 
 def select_available(spark: SparkSession, folder: str) -> DataFrame:
+    """The load's output columns that the trip table has, in output order."""
     return lineage.select_available(_trips(spark, folder))
 
 
 def default_ingested_at(spark: SparkSession, folder: str, run_time: datetime | None = None) -> DataFrame:
+    """Trips with a load time added, since the table carries none."""
     return lineage.default_ingested_at(_trips(spark, folder), run_time or _now())
 
 
@@ -220,14 +237,17 @@ def add_lineage(spark: SparkSession, folder: str, run_time: datetime | None = No
 
 
 def list_inbox(spark: SparkSession, folder: str) -> DataFrame:
+    """The Parquet files directly in the inbox, without markers, empty files or subfolders."""
     return ledger.list_inbox(_listing(spark, folder))
 
 
 def validate_required_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """For each readable inbox file, the first required column its footer lacks."""
     return contract.validate_required_columns(_listing(spark, folder))
 
 
 def validate_column_types(spark: SparkSession, folder: str) -> DataFrame:
+    """For each readable inbox file with one, the first contract column of a wrong type."""
     return contract.validate_column_types(_listing(spark, folder))
 
 
@@ -242,10 +262,12 @@ def inbox_schema_audit(
 
 
 def discover_new_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Inbox files not yet in the ledger, numbered in name order."""
     return ledger.discover_new_files(_listing(spark, folder), _ledger(spark, folder))
 
 
 def ledger_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Files processed, the last processed file and the last update time."""
     return ledger.ledger_state(_ledger(spark, folder))
 
 
@@ -295,10 +317,12 @@ def ledger_append(
 
 
 def ledger_commit_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Ledger commits in time order with the gap since the previous one and the load rate."""
     return ledger.ledger_commit_intervals(_ledger(spark, folder))
 
 
 def ledger_drift_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ledger file against the inbox now: missing, changed, committed twice or ok."""
     counts = reports.accepted_file_row_counts(_trips(spark, folder), _listing(spark, folder))
     return ledger.ledger_drift_check(_ledger(spark, folder), counts)
 
@@ -449,22 +473,27 @@ def run_log_append(
 
 
 def run_summary(spark: SparkSession, folder: str, run_seq: int | None = None) -> DataFrame:
+    """The latest run's stages in order, then its wall time as a TOTAL row."""
     return runs.run_summary(_runs(spark, folder), run_seq)
 
 
 def compare_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest initial and incremental runs side by side, per stage and in total."""
     return runs.compare_runs(_runs(spark, folder))
 
 
 def latest_run_per_type(spark: SparkSession, folder: str) -> DataFrame:
+    """The last appended run of each run type."""
     return runs.latest_run_per_type(_runs(spark, folder))
 
 
 def stage_time_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage timings and row counts per run type and stage over the whole history."""
     return runs.stage_time_trend(_runs(spark, folder))
 
 
 def run_throughput(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows read by each run and its read rate per wall-clock second."""
     return runs.run_throughput(_runs(spark, folder))
 
 
@@ -472,36 +501,44 @@ def run_throughput(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_drop_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per accepted file: raw rows, rows each strict rule removes in order, rows kept."""
     return reports.quality_drop_report(_trips(spark, folder), _listing(spark, folder))
 
 
 def vendor_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vendor over the accepted files: raw rows, rows each strict rule removes, rows kept."""
     return reports.vendor_quality_report(_trips(spark, folder), _listing(spark, folder))
 
 
 def late_row_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per accepted file: its main pickup month and the rows that fall before or after it."""
     return reports.late_row_share(_trips(spark, folder), _listing(spark, folder))
 
 
 def strict_lenient_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source file: trips the strict and the lenient rules keep, and the difference."""
     return reports.strict_lenient_diff(_trips(spark, folder), _listing(spark, folder))
 
 
 def duplicate_trip_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated trips in a file: copies, distinct totals, refunds and exact copies."""
     return reports.duplicate_trip_groups(_trips(spark, folder))
 
 
 def partitions_touched_by_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Pickup dates the new accepted files would write to, with raw rows per date."""
     return reports.partitions_touched_by_batch(
         _trips(spark, folder), _listing(spark, folder), _ledger(spark, folder)
     )
 
 
 def lookup_key_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Zone ids missing from the lookup, repeated in it, or outside the load's range."""
     return reports.lookup_key_audit(_trips(spark, folder), _zones(spark, folder))
 
 
 def peak_hour_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Each pickup zone's busiest hour of day among the strictly cleaned trips."""
     return reports.peak_hour_demand(_trips(spark, folder), _listing(spark, folder))
 
 
@@ -512,6 +549,7 @@ DEFAULT_HIGH_VALUE_THRESHOLD = 100.0
 def high_value_trips(
     spark: SparkSession, folder: str, threshold: float = DEFAULT_HIGH_VALUE_THRESHOLD
 ) -> DataFrame:
+    """Strictly cleaned trips whose total reaches ``threshold`` dollars."""
     return reports.high_value_trips(_trips(spark, folder), _listing(spark, folder), threshold)
 
 
@@ -520,16 +558,20 @@ def _loaded_inputs(spark: SparkSession, folder: str):
 
 
 def daily_borough_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded trips per pickup date and pickup borough: count, mean distance, mean minutes."""
     return reports.daily_borough_summary(*_loaded_inputs(spark, folder))
 
 
 def zone_pair_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded trips per pickup date and zone pair, with the number of files they came from."""
     return reports.zone_pair_daily_counts(*_loaded_inputs(spark, folder))
 
 
 def approx_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile duration per pickup zone of the loaded trips."""
     return reports.approx_duration_quantiles(*_loaded_inputs(spark, folder))
 
 
 def approx_distinct_routes(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded trips per pickup date and an estimate of the distinct zone pairs driven."""
     return reports.approx_distinct_routes(*_loaded_inputs(spark, folder))
