@@ -152,7 +152,8 @@ def run_incremental_load(
     write_batch(plan, targets)
     if write_ledger:
         commit(plan, targets)
-    written = rows_of_files(read_output(spark, targets), plan.accepted)
+    # Naming the files prunes the read to their partition folders.
+    written = read_output(spark, targets).where(F.col(SOURCE_FILE).isin(names))
     return written.where(F.col(INGESTED_AT) == utc_instant(run_time))
 
 
