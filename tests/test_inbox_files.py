@@ -155,3 +155,19 @@ def test_loading_in_several_runs_equals_loading_once(spark, inbox, zones, tmp_pa
     b = read_output(spark, twice).drop("ingested_at")
     assert a.count() == b.count() == 50
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_changed_file_is_ignored_and_repaired_file_is_loaded(spark, inbox, zones, tmp_path):
+    targets = _targets(tmp_path)
+    t = datetime(2026, 1, 1, tzinfo=timezone.utc)
+    load_inbox(spark, inbox, zones, targets, t)
+
+    # A loaded file rewritten under its old name is not loaded again ...
+    pq.write_table(_trips(3, pa.int32(), offset=900), os.path.join(inbox, "a.parquet"))
+    # ... while a rejected file, once repaired, loads on the next run.
+    pq.write_table(_trips(5, pa.int32(), offset=700), os.path.join(inbox, "no_pickup.parquet"))
+    written = load_inbox(spark, inbox, zones, targets, t + timedelta(hours=1))
+    assert {r["source_file"] for r in written.select("source_file").distinct().collect()} == {"no_pickup.parquet"}
+    ledger = {r["filename"]: r["row_count"] for r in read_ledger(spark, targets.ledger).collect()}
+    assert ledger["a.parquet"] == 30 and ledger["no_pickup.parquet"] == 5
+    assert read_output(spark, targets).count() == 55
