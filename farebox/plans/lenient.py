@@ -18,7 +18,6 @@ from farebox.columns import DROPOFF, DURATION_MINUTES, INGESTED_AT, PICKUP, PICK
 from farebox.functions.time import duration_minutes_exact, iso_utc_text, pickup_date
 from farebox.operators.dedup import dedup_amount_key
 from farebox.operators.filters import lenient_measures, nonnegative_total, times_in_order
-from farebox.operators.lookup import join_zones_boroughs
 
 
 def clean_lenient(df: DataFrame) -> DataFrame:
@@ -41,15 +40,3 @@ def derive_fields(df: DataFrame, inbox: str, run_time: datetime) -> DataFrame:
         }
     ).withColumns({SOURCE_FILE: F.lit(inbox), INGESTED_AT: iso_utc_text(run_time)})
 
-
-def refreshed_rows(
-    trips: DataFrame,
-    zones: DataFrame,
-    inbox: str,
-    run_time: datetime,
-    broadcast: bool | None = None,
-) -> DataFrame:
-    """The whole refresh plan: lenient clean, zone and borough joins, derived columns."""
-    rows = trips.drop(SOURCE_FILE) if SOURCE_FILE in trips.columns else trips
-    enriched = join_zones_boroughs(clean_lenient(rows), zones, broadcast=broadcast)
-    return derive_fields(enriched, inbox, run_time)

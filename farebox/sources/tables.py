@@ -11,7 +11,6 @@
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,25 +45,3 @@ def spread_if_narrow(df: DataFrame) -> DataFrame:
 def read_trip_table(spark: SparkSession, folder: str) -> DataFrame:
     """The ``trip_records`` table, spread over the cores when its scan is narrow."""
     return spread_if_narrow(read_table(spark, folder, "trip_records"))
-
-
-@dataclass(frozen=True)
-class TripTables:
-    """The five input tables, read lazily (only footers are touched here)."""
-
-    trips: DataFrame
-    listing: DataFrame
-    zones: DataFrame
-    ledger: DataFrame
-    runs: DataFrame
-
-    @classmethod
-    def read(cls, spark: SparkSession, folder: str) -> "TripTables":
-        t = {name: read_table(spark, folder, name) for name in TABLES}
-        return cls(
-            trips=t["trip_records"],
-            listing=t["inbox_files"],
-            zones=t["taxi_zones"],
-            ledger=t["load_ledger"],
-            runs=t["run_log"],
-        )
