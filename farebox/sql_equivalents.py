@@ -375,6 +375,9 @@ ROWS_OUTSIDE_MAIN_MONTH = f"""WITH {_AUDIT},
      FROM m JOIN main USING (source_file) GROUP BY m.source_file, main_month"""
 
 
+# the rows the load would write for every accepted file, without the load time
+LOADED_TRIPS = f"""{_LOADED} SELECT * FROM loaded"""
+
 # Statements with a run time take it as UTC text 'YYYY-MM-DD HH:MM:SS'.
 
 
@@ -415,3 +418,49 @@ def refreshed_trips_at(inbox: str, run_time_utc: str) -> str:
      FROM kept t
      LEFT JOIN taxi_zones pz ON t.PULocationID = pz.LocationID
      LEFT JOIN taxi_zones dz ON t.DOLocationID = dz.LocationID"""
+
+
+def strict_trips_enriched_at(run_time_utc: str) -> str:
+    """Every trip row through the strict rules, as the load's twelve output columns."""
+    return f"""WITH strict_input AS (SELECT * FROM trip_records), {_STRICT_CLEAN}
+     SELECT t.tpep_pickup_datetime, t.tpep_dropoff_datetime, t.PULocationID, t.DOLocationID,
+            pz.Zone AS pickup_zone, dz.Zone AS dropoff_zone, t.passenger_count, t.trip_distance,
+            round({_SECONDS} / 60, 2) AS trip_duration_minutes,
+            CAST(t.tpep_pickup_datetime AS DATE) AS pickup_date, t.source_file,
+            TIMESTAMPTZ '{run_time_utc}+00' AS ingested_at
+     FROM strict_kept t
+     LEFT JOIN taxi_zones pz ON t.PULocationID = pz.LocationID
+     LEFT JOIN taxi_zones dz ON t.DOLocationID = dz.LocationID"""
+
+
+def lenient_trips_derived_at(inbox: str, run_time_utc: str) -> str:
+    """Every trip row through the lenient rules and zone joins, with the refresh's derived columns."""
+    iso = run_time_utc.replace(" ", "T") + ".000000"
+    return f"""WITH lenient_input AS (SELECT * FROM trip_records), {_LENIENT}
+     SELECT t.* EXCLUDE (source_file), pz.Zone AS pickup_zone, pz.Borough AS pickup_borough,
+            dz.Zone AS dropoff_zone, dz.Borough AS dropoff_borough,
+            {_SECONDS} / 60.0 AS trip_duration_minutes,
+            CAST(t.tpep_pickup_datetime AS DATE) AS pickup_date,
+            '{inbox}' AS source_file, '{iso}' AS ingested_at
+     FROM lenient t
+     LEFT JOIN taxi_zones pz ON t.PULocationID = pz.LocationID
+     LEFT JOIN taxi_zones dz ON t.DOLocationID = dz.LocationID"""
+
+
+def trips_stamped_at(run_time_utc: str) -> str:
+    """Every trip row with a load time added."""
+    return f"SELECT *, TIMESTAMPTZ '{run_time_utc}+00' AS ingested_at FROM trip_records"
+
+
+def accepted_rows_stamped_at(run_time_utc: str) -> str:
+    """Rows of the accepted inbox files, tagged with their file and the load time."""
+    return f"""WITH {_AUDIT}
+     SELECT *, TIMESTAMPTZ '{run_time_utc}+00' AS ingested_at FROM trip_records
+     WHERE source_file IN (SELECT filename FROM accepted)"""
+
+
+def rejections_at(run_time_utc: str) -> str:
+    """The rejection rows one load at ``run_time_utc`` logs for new files failing the contract."""
+    return f"""WITH {_AUDIT}{_NEW}
+     SELECT filename, reason, TIMESTAMPTZ '{run_time_utc}+00' AS timestamp FROM audit
+     WHERE reason IS NOT NULL AND filename IN (SELECT filename FROM new_files)"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 from datetime import datetime, timezone
 
@@ -135,3 +136,64 @@ def test_measured_refresh_matches_sql(spark, sf001, con, tmp_path):
     columns, expected = sql_bag(con, sql.refreshed_trips_at("data/inbox", RUN_TIME_TEXT))
     assert df.columns == columns
     assert _close(spark_bag(df), expected)
+
+
+STAMPED = {
+    "enrich_with_zones": (lambda s, f: jobs.enrich_with_zones(s, f, RUN_TIME), sql.strict_trips_enriched_at(RUN_TIME_TEXT)),
+    "derive_fields": (
+        lambda s, f: jobs.derive_fields(s, f, inbox="data/inbox", run_time=RUN_TIME),
+        sql.lenient_trips_derived_at("data/inbox", RUN_TIME_TEXT),
+    ),
+    "default_ingested_at": (lambda s, f: jobs.default_ingested_at(s, f, RUN_TIME), sql.trips_stamped_at(RUN_TIME_TEXT)),
+    "add_lineage": (lambda s, f: jobs.add_lineage(s, f, RUN_TIME), sql.accepted_rows_stamped_at(RUN_TIME_TEXT)),
+}
+
+
+@pytest.mark.parametrize("name", sorted(STAMPED))
+def test_stamped_job_matches_sql(spark, sf001, con, name):
+    job, statement = STAMPED[name]
+    df = job(spark, sf001)
+    columns, expected = sql_bag(con, statement)
+    assert df.columns == columns
+    assert _close(spark_bag(df), expected)
+
+
+def test_rejection_log_matches_sql(spark, sf001, con, tmp_path):
+    df = jobs.rejection_log(spark, sf001, run_time=RUN_TIME, work_dir=str(tmp_path))
+    columns, expected = sql_bag(con, sql.rejections_at(RUN_TIME_TEXT))
+    assert df.columns == columns
+    assert spark_bag(df) == expected
+
+
+def test_distinct_routes_within_five_percent(spark, sf001, con):
+    estimates = {r["pickup_date"]: (r["trips"], r["routes"]) for r in jobs.approx_distinct_routes(spark, sf001).collect()}
+    exact = dict(
+        (d, (n, k))
+        for d, n, k in con.execute(
+            "SELECT pickup_date, count(*), count(DISTINCT (PULocationID, DOLocationID)) "
+            f"FROM ({sql.LOADED_TRIPS}) GROUP BY ALL"
+        ).fetchall()
+    )
+    assert set(estimates) == set(exact)
+    for day, (trips, routes) in estimates.items():
+        assert trips == exact[day][0]
+        assert abs(routes - exact[day][1]) <= 0.05 * exact[day][1]
+
+
+def test_duration_quantiles_are_actual_values_of_near_rank(spark, sf001, con):
+    got = jobs.approx_duration_quantiles(spark, sf001).collect()
+    con.execute(
+        "CREATE OR REPLACE TEMP TABLE durations AS SELECT PULocationID, trip_duration_minutes AS m "
+        f"FROM ({sql.LOADED_TRIPS}) WHERE trip_duration_minutes IS NOT NULL"
+    )
+    for r in got:
+        n = con.execute("SELECT count(*) FROM durations WHERE PULocationID = ?", [r["PULocationID"]]).fetchall()[0][0]
+        assert r["trips"] == n
+        for q, value in ((0.5, r["p50_minutes"]), (0.9, r["p90_minutes"])):
+            below, upto = con.execute(
+                "SELECT count(*) FILTER (WHERE m < ?), count(*) FILTER (WHERE m <= ?) FROM durations WHERE PULocationID = ?",
+                [value, value, r["PULocationID"]],
+            ).fetchall()[0]
+            assert upto > below, "the estimate must be one of the zone's durations"
+            target = math.ceil(q * n)
+            assert below + 1 - 0.01 * n <= target <= upto + 0.01 * n
