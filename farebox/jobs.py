@@ -404,7 +404,7 @@ def _refresh(
     targets = _refresh_targets(spark, work_dir, label)
     result = refresh.run_measured_refresh(
         spark,
-        _trips(spark, folder),
+        read_table(spark, folder, "trip_records"),
         _zones(spark, folder),
         _runs(spark, folder),
         targets,

@@ -12,7 +12,7 @@ adaptive execution may still turn into a broadcast at run time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.columns import DO_ID, PU_ID
@@ -57,23 +57,40 @@ def _attach(trips: DataFrame, role_table: DataFrame, id_col: str, broadcast: boo
     return trips.join(right, F.col(id_col) == F.col(key), "left").drop(key)
 
 
+def first_match_flag(role: str) -> str:
+    """Name of the flag ``join_zones(mark_first_match=True)`` adds for a role."""
+    return f"__{role}_first_match"
+
+
 def join_zones(
     trips: DataFrame,
     zones: DataFrame,
     with_borough: bool = False,
     broadcast: bool | None = None,
+    mark_first_match: bool = False,
 ) -> DataFrame:
     """Add ``pickup_zone`` and ``dropoff_zone`` (and boroughs) by two left joins.
 
     Trip columns keep their names and types; the lookup's key columns are
     dropped after each join. ``broadcast=None`` checks the lookup's size.
+
+    With ``mark_first_match`` each role also adds a boolean flag (see
+    ``first_match_flag``) that is true on exactly one of the rows a trip
+    fans out to for that role (and on unmatched trips), so counting rows
+    with both flags true counts the trips before the joins multiplied them.
     """
     if broadcast is None:
         broadcast = lookup_fits_broadcast(zones)
     out = trips
     for role in ("pickup", "dropoff"):
-        id_col = _ROLES[role][0]
-        out = _attach(out, lookup_role_projection(zones, role, with_borough), id_col, broadcast)
+        id_col, zone_col, _ = _ROLES[role]
+        table = lookup_role_projection(zones, role, with_borough)
+        if mark_first_match:
+            per_id = Window.partitionBy(id_col).orderBy(*[F.col(c).asc_nulls_last() for c in table.columns])
+            table = table.withColumn(first_match_flag(role), F.row_number().over(per_id) == 1)
+        out = _attach(out, table, id_col, broadcast)
+        if mark_first_match:
+            out = out.withColumn(first_match_flag(role), F.coalesce(first_match_flag(role), F.lit(True)))
     return out
 
 

@@ -4,8 +4,8 @@ Every run reads every inbox file, so overwriting the pickup-date partitions
 it produces is safe: a date that appears in the batch is complete in it.
 (Given only new files, one late row would wipe out the rest of its day.)
 
-Stage row counts come from ``DataFrame.observe`` on each stage, all filled
-by the one partitioned write; Spark fuses the stages, so a single action
+Stage row counts come with the one partitioned write (see
+``run_measured_refresh``); Spark fuses the stages, so that single action
 gives every count but only one wall time. When per-stage times are wanted,
 ``time_stages=True`` materialises each stage with ``checkpoint()`` into the
 session's checkpoint folder and times it alone; it costs an extra write and
@@ -15,7 +15,6 @@ read per stage.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -24,10 +23,16 @@ from pyspark.sql import functions as F
 
 from farebox.columns import INGESTED_AT, PICKUP_DATE, REFRESH_STAGES, SOURCE_FILE
 from farebox.functions.time import iso_utc_text
-from farebox.operators.lookup import join_zones_boroughs, lookup_fits_broadcast
+from farebox.operators.lookup import (
+    first_match_flag,
+    join_zones,
+    join_zones_boroughs,
+    lookup_fits_broadcast,
+)
 from farebox.plans.lenient import clean_lenient, derive_fields
 from farebox.plans.runs import StageRecord, append_run, compare_runs, run_summary
 from farebox.sources.sinks import write_replacing_partitions
+from farebox.sources.tables import spread_if_narrow
 
 
 @dataclass(frozen=True)
@@ -53,19 +58,21 @@ def refresh_stages(
     zones: DataFrame,
     inbox: str,
     run_time: datetime,
-    wrap: Callable[[DataFrame, str], DataFrame] | None = None,
+    mark_first_match: bool = False,
 ) -> list[DataFrame]:
     """The four row stages of a refresh, each built on the previous one.
 
-    ``wrap(df, stage_name)`` is applied to every stage before the next is
-    built on it, for example to observe its row count.
+    With ``mark_first_match`` the zone joins add the flags that let the
+    written rows be traced back to the trips before the joins (see
+    ``farebox.operators.lookup.join_zones``).
     """
-    wrap = wrap or (lambda df, _name: df)
     broadcast = lookup_fits_broadcast(zones)
-    read = wrap(trips.drop(SOURCE_FILE) if SOURCE_FILE in trips.columns else trips, REFRESH_STAGES[0])
-    clean = wrap(clean_lenient(read), REFRESH_STAGES[1])
-    enrich = wrap(join_zones_boroughs(clean, zones, broadcast=broadcast), REFRESH_STAGES[2])
-    derive = wrap(derive_fields(enrich, inbox, run_time), REFRESH_STAGES[3])
+    read = trips.drop(SOURCE_FILE) if SOURCE_FILE in trips.columns else trips
+    clean = clean_lenient(read)
+    enrich = join_zones(
+        clean, zones, with_borough=True, broadcast=broadcast, mark_first_match=mark_first_match
+    )
+    derive = derive_fields(enrich, inbox, run_time)
     return [read, clean, enrich, derive]
 
 
@@ -73,6 +80,25 @@ def _write(df: DataFrame, path: str) -> None:
     write_replacing_partitions(df, path, PICKUP_DATE)
 
 
+def _write_counted(derive: DataFrame, path: str) -> tuple[int, int]:
+    """Write the refresh and return (trips after the dedup, rows written).
+
+    Both counts are taken in the writing tasks, after the last shuffle, so a
+    retried task or a lost executor cannot count a row twice: rows written
+    is a plain count, and trips after the dedup counts the rows whose two
+    zone joins both took their first lookup match.
+    """
+    flags = [first_match_flag("pickup"), first_match_flag("dropoff")]
+    observation = Observation("refresh_counts")
+    metrics = [
+        F.count(F.lit(1)).alias("written"),
+        F.count_if(F.col(flags[0]) & F.col(flags[1])).alias("trips"),
+    ]
+    write_replacing_partitions(derive, path, PICKUP_DATE, observation=(observation, metrics), drop=flags)
+    counts = observation.get
+    return int(counts["trips"]), int(counts["written"])
+
+
 def run_measured_refresh(
     spark: SparkSession,
     trips: DataFrame,
@@ -88,32 +114,34 @@ def run_measured_refresh(
 
     ``trips`` are the rows of every inbox file (no schema gate, no ledger);
     ``history`` is the run table before this run. The written rows do not
-    depend on ``run_type`` or on earlier runs.
+    depend on ``run_type`` or on earlier runs. Stage row counts are exact:
+    the rows read come from a count of the input (Parquet answers it from
+    file footers), the rest from metrics of the writing tasks.
     """
     start = time.perf_counter()
     if time_stages:
-        stages = _timed_stages(trips, zones, inbox, run_time, targets.output)
-        derive = refresh_stages(trips, zones, inbox, run_time)[-1]
+        spread = spread_if_narrow(trips)
+        stages = _timed_stages(spread, zones, inbox, run_time, targets.output)
+        columns = refresh_stages(spread, zones, inbox, run_time)[-1]
     else:
-        # Each stage observes its own count, so the one write fills all four.
-        observations: dict[str, Observation] = {}
-
-        def observed(df: DataFrame, name: str) -> DataFrame:
-            observations[name] = Observation(name)
-            return df.observe(observations[name], F.count(F.lit(1)).alias("rows"))
-
-        derive = refresh_stages(trips, zones, inbox, run_time, wrap=observed)[-1]
-        _write(derive, targets.output)
+        rows_read = trips.count()
+        derive = refresh_stages(spread_if_narrow(trips), zones, inbox, run_time, mark_first_match=True)[-1]
+        trips_kept, written = _write_counted(derive, targets.output)
         stages = [
-            StageRecord(name, None, int(observations[name].get["rows"])) for name in REFRESH_STAGES[:4]
-        ] + [StageRecord(REFRESH_STAGES[4], None, None)]
+            StageRecord(REFRESH_STAGES[0], None, rows_read),
+            StageRecord(REFRESH_STAGES[1], None, trips_kept),
+            StageRecord(REFRESH_STAGES[2], None, written),
+            StageRecord(REFRESH_STAGES[3], None, written),
+            StageRecord(REFRESH_STAGES[4], None, None),
+        ]
+        columns = derive.drop(first_match_flag("pickup"), first_match_flag("dropoff"))
     total = round(time.perf_counter() - start, 3)
     new_history = append_run(spark, targets.runs, history, run_type, run_time, total, stages)
     rows = (
-        spark.read.schema(derive.schema)
+        spark.read.schema(columns.schema)
         .parquet(targets.output)
         .where(F.col(INGESTED_AT) == iso_utc_text(run_time))
-        .select(*derive.columns)
+        .select(*columns.columns)
     )
     return RefreshResult(
         rows=rows,

@@ -22,13 +22,30 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 
-def write_replacing_partitions(df: DataFrame, path: str, partition_by: str) -> None:
-    """Write ``df`` partitioned by ``partition_by``, replacing only its partitions."""
+def write_replacing_partitions(
+    df: DataFrame,
+    path: str,
+    partition_by: str,
+    observation: tuple[Observation, Sequence[Column]] | None = None,
+    drop: Sequence[str] = (),
+) -> None:
+    """Write ``df`` partitioned by ``partition_by``, replacing only its partitions.
+
+    ``observation`` (an ``Observation`` and its metric columns) is taken in
+    the writing tasks themselves, after the last shuffle: Spark applies
+    metrics of a job's final stage once per partition, so they stay exact
+    when tasks or executors fail and are retried. ``drop`` names helper
+    columns that are observed but not written.
+    """
     laid_out = df.hint("rebalance", partition_by)
+    if observation is not None:
+        laid_out = laid_out.observe(observation[0], *observation[1])
+    if drop:
+        laid_out = laid_out.drop(*drop)
     (
         laid_out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -9,6 +9,8 @@ from datetime import datetime, timezone
 from pyspark.sql import functions as F
 
 from farebox import jobs
+from farebox import sql_equivalents as sql
+from tests.conftest import duck
 from farebox.plans.runs import StageRecord, append_run, compare_runs, run_summary
 from farebox.sources.sinks import write_replacing_partitions
 
@@ -28,13 +30,19 @@ def test_overwrite_replaces_only_the_batch_dates(spark, tmp_path):
     assert got == [("2025-01-01", "new"), ("2025-01-02", "old")]
 
 
-def test_refresh_records_stage_counts_and_compares_runs(spark, sf001, tmp_path):
+def test_refresh_records_exact_stage_counts(spark, sf001, tmp_path):
     counts = {r["stage"]: r["row_count"] for r in jobs.stage_row_counts(spark, sf001, RUN_TIME).collect()}
     rows = jobs.measured_refresh(spark, sf001, run_time=RUN_TIME, work_dir=str(tmp_path)).count()
+    con = duck(sf001)
     assert counts["read_parquet"] == spark.read.parquet(f"{sf001}/trip_records.parquet").count()
-    assert counts["clean_and_dedup"] <= counts["read_parquet"]
-    assert counts["enrich_join"] >= counts["clean_and_dedup"]
-    assert counts["derive_fields"] == counts["enrich_join"] == rows
+    assert counts["clean_and_dedup"] == con.execute(f"SELECT count(*) FROM ({sql.LENIENTLY_CLEANED_TRIPS})").fetchall()[0][0]
+    assert counts["enrich_join"] == counts["derive_fields"] == rows
+    joined = con.execute(
+        f"SELECT count(*) FROM ({sql.LENIENTLY_CLEANED_TRIPS}) t "
+        "LEFT JOIN taxi_zones p ON t.PULocationID = p.LocationID "
+        "LEFT JOIN taxi_zones d ON t.DOLocationID = d.LocationID"
+    ).fetchall()[0][0]
+    assert counts["enrich_join"] == joined
     assert counts["write_parquet"] is None
 
 
