@@ -31,7 +31,7 @@ def to_wall_time(column: str | Column, stored_type: DataType) -> Column:
         return c
     if isinstance(stored_type, TimestampType):
         epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-        return F.timestampadd("MICROSECOND", F.unix_micros(c), epoch)
+        return F.timestamp_add("MICROSECOND", F.unix_micros(c), epoch)
     if isinstance(stored_type, StringType):
         return F.when(c.rlike(WALL_TIME_TEXT), c.try_cast("timestamp_ntz"))
     return F.lit(None).cast("timestamp_ntz")

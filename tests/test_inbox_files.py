@@ -171,3 +171,29 @@ def test_changed_file_is_ignored_and_repaired_file_is_loaded(spark, inbox, zones
     ledger = {r["filename"]: r["row_count"] for r in read_ledger(spark, targets.ledger).collect()}
     assert ledger["a.parquet"] == 30 and ledger["no_pickup.parquet"] == 5
     assert read_output(spark, targets).count() == 55
+
+
+def test_footers_name_timestamps_as_spark_reads_them(spark, tmp_path):
+    folder = tmp_path / "kinds"
+    folder.mkdir()
+    base = _trips(3, pa.int32())
+    nanos = base.set_column(1, "tpep_pickup_datetime", base.column(1).cast(pa.timestamp("ns")))
+    pq.write_table(nanos, folder / "nanos.parquet", version="2.6")
+    pq.write_table(nanos, folder / "int96.parquet", use_deprecated_int96_timestamps=True)
+    aware = base.set_column(1, "tpep_pickup_datetime", base.column(1).cast(pa.timestamp("us", tz="UTC")))
+    pq.write_table(aware, folder / "aware.parquet")
+    footers = {r["filename"]: r["footer"] for r in read_inbox_listing(spark, str(folder)).collect()}
+
+    def pickup(name):
+        return {f["column_name"]: f["data_type"] for f in footers[name]}["tpep_pickup_datetime"]
+
+    assert footers["nanos.parquet"] is None  # Spark refuses nanosecond timestamps
+    assert pickup("int96.parquet") == "timestamp"
+    assert pickup("aware.parquet") == "timestamp"
+    from farebox.sources.inbox import scan_files
+
+    readable = read_inbox_listing(spark, str(folder)).where("footer IS NOT NULL")
+    rows = scan_files(spark, str(folder), readable).select("source_file", "tpep_pickup_datetime").collect()
+    assert sorted((r[0], r[1]) for r in rows) == sorted(
+        (name, T0 + timedelta(minutes=i)) for name in ("int96.parquet", "aware.parquet") for i in range(3)
+    )
