@@ -197,3 +197,30 @@ def test_footers_name_timestamps_as_spark_reads_them(spark, tmp_path):
     assert sorted((r[0], r[1]) for r in rows) == sorted(
         (name, T0 + timedelta(minutes=i)) for name in ("int96.parquet", "aware.parquet") for i in range(3)
     )
+
+
+def test_whole_inbox_scan_conforms_drifted_types(spark, tmp_path):
+    from farebox.sources.inbox import scan_directory
+
+    folder = tmp_path / "drift"
+    folder.mkdir()
+    base = _trips(4, pa.int32())
+    money = base.set_column(7, "fare_amount", base.column(7).cast(pa.decimal128(10, 2)))
+    money = money.set_column(8, "total_amount", money.column(8).cast(pa.decimal128(10, 2)))
+    pq.write_table(money, folder / "decimal.parquet")
+    text = base.set_column(
+        1, "tpep_pickup_datetime", pa.array(["2025-03-01 08:00:00", "2025-03-01 08:01:00.25", "03/01/2025", None])
+    )
+    pq.write_table(text, folder / "text.parquet")
+    rows = [
+        (r["source_file"], r["fare_amount"], r["total_amount"], r["tpep_pickup_datetime"])
+        for r in scan_directory(spark, str(folder)).collect()
+    ]
+    assert ("decimal.parquet", 10.0, 12.5, T0) in rows
+    pickups = sorted((r[3] is None, str(r[3])) for r in rows if r[0] == "text.parquet")
+    assert pickups == [
+        (False, "2025-03-01 08:00:00"),
+        (False, "2025-03-01 08:01:00.250000"),
+        (True, "None"),
+        (True, "None"),
+    ]

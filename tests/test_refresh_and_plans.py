@@ -85,3 +85,12 @@ def test_zone_joins_broadcast_the_lookup_and_no_python_runs_on_trips(spark, sf00
 def test_filters_reach_the_parquet_scan(spark, sf001):
     plan = _plan(jobs.filter_positive(spark, sf001).select("trip_distance"))
     assert "PushedFilters: [IsNotNull(passenger_count), IsNotNull(trip_distance)" in plan
+
+
+def test_timed_stages_report_positive_times_and_the_exact_counts(spark, sf001):
+    timed = {r["stage"]: (r["elapsed_seconds"], r["row_count"]) for r in jobs.stage_elapsed_timing(spark, sf001, RUN_TIME).collect()}
+    counted = {r["stage"]: r["row_count"] for r in jobs.stage_row_counts(spark, sf001, RUN_TIME).collect()}
+    assert set(timed) == set(counted)
+    for stage, (seconds, rows) in timed.items():
+        assert seconds is not None and seconds >= 0
+        assert rows == counted[stage]
