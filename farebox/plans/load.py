@@ -141,21 +141,41 @@ def run_incremental_load(
     before the commit would.
     """
     # The verdicts are one row per new file: fetching them once gives every
-    # later step a small literal table (broadcast, and pushed into the scan
-    # as a list of names) instead of re-deriving them from the listing.
+    # later step a small literal table instead of re-deriving them from the
+    # listing each time.
     verdicts = audit_new_files(listing, ledger).collect()
     if not verdicts:
         return spark.createDataFrame([], LOAD_OUTPUT_SCHEMA_DDL)
     audit = spark.createDataFrame(verdicts, "filename string, accepted boolean, reason string")
     names = [v["filename"] for v in verdicts if v["accepted"]]
-    batch = trips.where(F.col(SOURCE_FILE).isin(names))
-    plan = plan_incremental_load(batch, listing, zones, ledger, run_time, audit=audit)
+    keep = _of_files(spark, names)
+    plan = plan_incremental_load(keep(trips), listing, zones, ledger, run_time, audit=audit)
     write_batch(plan, targets)
     if write_ledger:
         commit(plan, targets)
-    # Naming the files prunes the read to their partition folders.
-    written = read_output(spark, targets).where(F.col(SOURCE_FILE).isin(names))
-    return written.where(F.col(INGESTED_AT) == utc_instant(run_time))
+    return keep(read_output(spark, targets)).where(F.col(INGESTED_AT) == utc_instant(run_time))
+
+
+# Up to this many file names are written into the plan as a literal list,
+# which Parquet can use to skip data and a partitioned read to skip folders.
+MAX_LITERAL_NAMES = 10_000
+# Name lists up to this many bytes are broadcast for the semi join.
+MAX_BROADCAST_NAME_BYTES = 256 * 1024 * 1024
+
+
+def _of_files(spark: SparkSession, names: list[str]):
+    """A function keeping the rows of a DataFrame whose ``source_file`` is in ``names``.
+
+    Short lists become an ``IN`` filter. A long list (a first load over a
+    large inbox) would bloat every task's plan, so it becomes a semi join,
+    broadcast only when the names' total size, known here exactly, is small.
+    """
+    if len(names) <= MAX_LITERAL_NAMES:
+        return lambda df: df.where(F.col(SOURCE_FILE).isin(names))
+    table = spark.createDataFrame([(n,) for n in names], "filename string")
+    if sum(len(n.encode("utf-8")) + 16 for n in names) <= MAX_BROADCAST_NAME_BYTES:
+        table = F.broadcast(table)
+    return lambda df: rows_of_files(df, table)
 
 
 def load_inbox(

@@ -224,3 +224,13 @@ def test_whole_inbox_scan_conforms_drifted_types(spark, tmp_path):
         (True, "None"),
         (True, "None"),
     ]
+
+
+def test_long_file_lists_use_a_join_instead_of_a_literal_list(spark, inbox, zones, tmp_path, monkeypatch):
+    import farebox.plans.load as load
+
+    monkeypatch.setattr(load, "MAX_LITERAL_NAMES", 1)
+    targets = _targets(tmp_path)
+    written = load.load_inbox(spark, inbox, zones, targets, datetime(2026, 1, 1, tzinfo=timezone.utc))
+    assert written.count() == 50
+    assert read_ledger(spark, targets.ledger).count() == 3
