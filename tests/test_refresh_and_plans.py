@@ -9,6 +9,7 @@ from datetime import datetime, timezone
 from pyspark.sql import functions as F
 
 from farebox import jobs
+from farebox.functions.time import utc_instant
 from farebox import sql_equivalents as sql
 from tests.conftest import duck
 from farebox.plans.runs import StageRecord, append_run, compare_runs, run_summary
@@ -94,3 +95,11 @@ def test_timed_stages_report_positive_times_and_the_exact_counts(spark, sf001):
     for stage, (seconds, rows) in timed.items():
         assert seconds is not None and seconds >= 0
         assert rows == counted[stage]
+
+
+def test_replaying_a_load_into_the_same_output_replaces_its_rows(spark, sf001, tmp_path):
+    first = jobs.sink_append(spark, sf001, run_time=RUN_TIME, work_dir=str(tmp_path)).count()
+    later = datetime(2026, 1, 16, tzinfo=timezone.utc)
+    again = jobs.sink_append(spark, sf001, run_time=later, work_dir=str(tmp_path))
+    assert again.count() == first
+    assert again.where(F.col("ingested_at") != utc_instant(later)).count() == 0
