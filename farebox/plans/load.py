@@ -94,11 +94,21 @@ def plan_incremental_load(
         accepted=accepted,
         batch_rows=batch_rows,
         output=output,
-        ledger_rows=ledger_rows(file_row_counts(batch_rows, accepted), run_time),
+        ledger_rows=ledger_rows(_raw_counts(batch_rows, listing, accepted), run_time),
         rejections=rejection_rows(audit, run_time),
     )
 
 
+def _raw_counts(batch_rows: DataFrame, listing: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Raw rows per accepted file: from the footers when the listing has them, else counted."""
+    if "row_count" in listing.columns:
+        counts = listing.select("filename", "row_count")
+        return accepted.join(counts, "filename", "left").select(
+            "filename", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count")
+        )
+    return file_row_counts(batch_rows, accepted)
+
+
 def write_batch(plan: LoadPlan, targets: LoadTargets) -> None:
     """Step 4: write the batch, replacing any earlier rows of the same files."""
     write_replacing_partitions(plan.output, targets.output, SOURCE_FILE)
