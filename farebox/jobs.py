@@ -296,7 +296,8 @@ def rejection_log(
     )
     targets = _load_targets(spark, work_dir, "rejections")
     append_rows(plan.rejections, targets.rejections)
-    return read_or_empty(spark, targets.rejections, REJECTIONS_SCHEMA_DDL)
+    logged = read_or_empty(spark, targets.rejections, REJECTIONS_SCHEMA_DDL)
+    return logged.where(F.col("timestamp") == tfn.utc_instant(run_time))
 
 
 def ledger_append(
@@ -304,6 +305,7 @@ def ledger_append(
 ) -> DataFrame:
     """Ledger rows one load run commits, after writing its data."""
     targets = _load_targets(spark, work_dir, "ledger-append")
+    run_time = run_time or _now()
     load.run_incremental_load(
         spark,
         _trips(spark, folder),
@@ -311,9 +313,10 @@ def ledger_append(
         _zones(spark, folder),
         _ledger(spark, folder),
         targets,
-        run_time or _now(),
+        run_time,
     )
-    return load.read_ledger(spark, targets.ledger)
+    committed = load.read_ledger(spark, targets.ledger)
+    return committed.where(F.col("processed_at") == tfn.utc_instant(run_time))
 
 
 def ledger_commit_intervals(spark: SparkSession, folder: str) -> DataFrame:
