@@ -441,7 +441,7 @@ def sink_partition_overwrite(
 
 
 def stage_row_counts(spark: SparkSession, folder: str, run_time: datetime | None = None) -> DataFrame:
-    """Row counts after each stage of a refresh, observed during its one write."""
+    """Row counts after each stage of a refresh, taken with its one partitioned write."""
     result, _ = _refresh(spark, folder, run_time, None, "stage-counts")
     return refresh.stage_row_counts(result.stages, spark)
 
