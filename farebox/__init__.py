@@ -19,6 +19,10 @@ Subpackages:
 ``plans``      schema contract, ledger, strict and lenient pipelines,
                run history and reports
 ``streaming``  the incremental load as a Structured Streaming query
+
+``farebox.jobs`` runs each query on a folder of tables;
+``farebox.sql_equivalents`` states the jobs' results in plain SQL;
+``python -m farebox`` runs the two pipelines on an inbox folder.
 """
 
 __version__ = "0.1.0"
