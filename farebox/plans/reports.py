@@ -293,7 +293,7 @@ def approx_duration_quantiles(
     listing: DataFrame,
     zones: DataFrame,
     run_time: datetime,
-    accuracy: int = 10_000,
+    accuracy: int = 1_000,
 ) -> DataFrame:
     """Median and 90th percentile duration per pickup zone, by mergeable quantile sketches.
 
