@@ -73,11 +73,11 @@ def _strict_step_counts(rows: DataFrame, by: str) -> DataFrame:
         .otherwise("kept")
     )
     survivors = dedup_vendor_key(passing).select(by, late_step.alias("step"))
+    # Early drops and the rows reaching the dedup come from one pass that
+    # reads only the tested columns; the dedup branch reads whole rows.
+    early = staged.select(by, F.coalesce("step", F.lit("passing")).alias("step"))
     return (
-        staged.where(F.col("step").isNotNull())
-        .select(by, "step")
-        .unionByName(survivors)
-        .unionByName(passing.select(by, F.lit("passing").alias("step")))
+        early.unionByName(survivors)
         .groupBy(by)
         .pivot("step", DROP_STEPS[:3] + ["negative_total", "too_fast", "kept", "passing"])
         .count()
