@@ -1,7 +1,7 @@
 """Command line: run the incremental load or the measured refresh on an inbox folder.
 
-    python -m farebox load    --inbox DIR --zones FILE --state DIR
-    python -m farebox refresh --inbox DIR --zones FILE --state DIR [--run-type initial]
+    python -m farebox load    --inbox DIR --zones FILE --state DIR [--run-time ISO]
+    python -m farebox refresh --inbox DIR --zones FILE --state DIR [--run-type initial] [--run-time ISO]
 
 ``--state`` is the folder holding the tables a pipeline keeps: for the load
 ``trips`` (enriched rows, partitioned by source file), ``ledger`` and
@@ -27,6 +27,11 @@ from farebox.sources.inbox import scan_directory
 from farebox.sources.sinks import read_or_empty
 
 
+def _utc_time(text: str) -> datetime:
+    value = datetime.fromisoformat(text)
+    return value.replace(tzinfo=timezone.utc) if value.tzinfo is None else value.astimezone(timezone.utc)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="farebox", description=__doc__.split("\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -35,6 +40,12 @@ def _parser() -> argparse.ArgumentParser:
         cmd.add_argument("--inbox", required=True, help="folder of delivered Parquet files")
         cmd.add_argument("--zones", required=True, help="Parquet zone lookup")
         cmd.add_argument("--state", required=True, help="folder for the pipeline's tables")
+        cmd.add_argument(
+            "--run-time",
+            type=_utc_time,
+            default=None,
+            help="load time to record, ISO text in UTC (default: now); fixes it for a rerun",
+        )
         if name == "refresh":
             cmd.add_argument("--run-type", default="initial", help="label recorded with the run")
     return parser
@@ -44,7 +55,7 @@ def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"farebox-{args.command}").getOrCreate()
     zones = spark.read.parquet(args.zones)
-    run_time = datetime.now(timezone.utc)
+    run_time = args.run_time or datetime.now(timezone.utc)
     if args.command == "load":
         targets = LoadTargets(
             output=os.path.join(args.state, "trips"),

@@ -123,7 +123,11 @@ def test_command_line_load_then_refresh(spark, inbox, zones, tmp_path):
     zones_path = str(tmp_path / "zones.parquet")
     zones.write.parquet(zones_path)
     state = str(tmp_path / "state")
-    assert main(["load", "--inbox", inbox, "--zones", zones_path, "--state", state]) == 0
+    assert main(["load", "--inbox", inbox, "--zones", zones_path, "--state", state, "--run-time", "2026-01-01T08:00:00"]) == 0
+    stamped = read_ledger(spark, os.path.join(state, "ledger")).where(
+        F.col("processed_at") == utc_instant(datetime(2026, 1, 1, 8, tzinfo=timezone.utc))
+    )
+    assert stamped.count() == 3
     assert read_ledger(spark, os.path.join(state, "ledger")).count() == 3
     assert main(["refresh", "--inbox", inbox, "--zones", zones_path, "--state", state, "--run-type", "incremental"]) == 0
     runs = spark.read.parquet(os.path.join(state, "runs")).collect()
