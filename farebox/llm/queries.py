@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm.bit_slices import top_scores
+from farebox.llm.mixing import mix_sources
 from farebox.llm.near_duplicates import near_duplicates
+from farebox.llm.quality import fit_quality
 from farebox.llm.rotated_codes import nearest_by_codes
+from farebox.llm.toxicity import fit_toxicity
 from farebox.sources.tables import read_table
 
 
+def in_fold(folds: int, fold: int) -> Column:
+    """Whether a document belongs to one of ``folds`` parts, by a checksum of its id."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds)) == fold
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every 20th embedding, by one-bit codes."""
     return nearest_by_codes(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
@@ -24,3 +32,26 @@ def document_copies(spark: SparkSession, folder: str) -> DataFrame:
 def top_quantised_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 5 greatest integer inner products of every 50th embedding."""
     return top_scores(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learnt from four fifths of the labels."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(5, 0)
+    add_score = fit_toxicity(docs, read_table(spark, folder, "labels"), learn_from=~held_out)
+    return add_score(docs.select("doc_id", held_out.alias("held_out"), "text"), "text", "score").select(
+        "doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learnt from three quarters of the labels."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(4, 2)
+    score = fit_quality(docs, read_table(spark, folder, "labels"), learn_from=~held_out)
+    return docs.select("doc_id", held_out.alias("held_out"), score("text").alias("score")).select(
+        "*", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """What a mix of one and a half times the corpus takes of every document."""
+    return mix_sources(read_table(spark, folder, "documents")).select("doc_id", "mix.*")
