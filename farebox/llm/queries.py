@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm.bit_slices import top_scores
+from farebox.llm.bpe import encode_and_decode
 from farebox.llm.mixing import mix_sources
 from farebox.llm.near_duplicates import near_duplicates
 from farebox.llm.quality import fit_quality
@@ -55,3 +58,18 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """What a mix of one and a half times the corpus takes of every document."""
     return mix_sources(read_table(spark, folder, "documents")).select("doc_id", "mix.*")
+
+
+def token_round_trip(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Digests of every document's tokens and of the text they decode to.
+
+    ``vocabulary`` defaults to ``word_bpe_49k.json`` in ``TOKENIZER_DIR``.
+    """
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    coded = encode_and_decode(read_table(spark, folder, "documents"), vocabulary)
+    return coded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
