@@ -11,6 +11,7 @@ from farebox.llm.bit_slices import top_scores
 from farebox.llm.bpe import encode_and_decode
 from farebox.llm.mixing import mix_sources
 from farebox.llm.near_duplicates import near_duplicates
+from farebox.llm.page_text import extract_main_text
 from farebox.llm.quality import fit_quality
 from farebox.llm.rotated_codes import nearest_by_codes
 from farebox.llm.toxicity import fit_toxicity
@@ -73,3 +74,9 @@ def token_round_trip(spark: SparkSession, folder: str, vocabulary: str | None =
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page, with its length in code points."""
+    texts = extract_main_text(read_table(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
