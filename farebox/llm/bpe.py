@@ -19,6 +19,7 @@ import math
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate, chain
 
 import ahocorasick
 import pandas as pd
@@ -72,17 +73,17 @@ class Bpe:
         self.edge = lru_cache(None)(self._edge)
         self.compatible = lru_cache(2**20)(self._compatible)
         self.reachable = lru_cache(None)(self._reachable)
+        self.shorter = lru_cache(None)(self._shorter)
         self.encode_word = lru_cache(REMEMBERED_WORDS)(self._encode_word)
         for token in filter(self.reachable, self.ids):
             self.automaton.add_word(token, token)
         self.automaton.make_automaton()
 
-        # One text of all tokens, and where each begins; a token ends where the next begins.
+        # One text of all tokens, and where each lies in it.
         names = {i: t for t, i in model["vocab"].items()} | {i: t for t, i in self.special.items()}
         self.text = "".join(names.get(i, "") for i in range(max(names) + 1))
-        self.offsets = [0]
-        for i in range(max(names) + 1):
-            self.offsets.append(self.offsets[-1] + len(names.get(i, "")))
+        ends = list(accumulate(len(names.get(i, "")) for i in range(max(names) + 1)))
+        self.offsets = [slice(a, b) for a, b in zip([0, *ends], ends)]
 
     def _edge(self, token: str, side: int) -> list[tuple[str, float, float]]:
         """The pieces at one edge of a token, each with the ranks that made it and that used it up."""
@@ -118,28 +119,34 @@ class Bpe:
         longest = [token for _, token in self.automaton.iter_long(text)]
         if "".join(longest) == text and all(map(self.compatible, longest, longest[1:])):
             return tuple(self.ids[t] for t in longest)  # no step back needed
-        fits: list[list[str]] = [[] for _ in text]
-        for end, token in self.automaton.iter(text):
-            fits[end + 1 - len(token)].append(token)  # shorter ones end first
         found, at, dead = [], 0, set()
-        left = [fits[0].copy()]
+        token = self._longest(text, 0)
         while at < len(text):
-            while left[-1]:
-                token = left[-1].pop()
-                after = at + len(token)
-                if after not in dead and (not found or self.compatible(found[-1], token)):
-                    found.append(token)
-                    at = after
-                    left.append(fits[at].copy() if at < len(text) else [])
-                    break
-            else:
-                if not found:
-                    raise ValueError(f"the vocabulary can't write {word!r}")
+            while token and (at + len(token) in dead or (found and not self.compatible(found[-1], token))):
+                token = self.shorter(token)
+            if token:
+                found.append(token)
+                at += len(token)
+                token = self._longest(text, at)
+            elif found:
                 dead.add(at)
-                left.pop()
-                at -= len(found.pop())
+                at -= len(found[-1])
+                token = self.shorter(found.pop())
+            else:
+                raise ValueError(f"the vocabulary can't write {word!r}")
         return tuple(self.ids[t] for t in found)
 
+    def _longest(self, text: str, at: int) -> str | None:
+        """The longest token at a place; none at the end of the text."""
+        if at == len(text):
+            return None
+        end, token = next(self.automaton.iter_long(text, at), (0, ""))
+        return token if token and end + 1 - len(token) == at else None
+
+    def _shorter(self, token: str) -> str | None:
+        """The next shorter token that this one begins with."""
+        return next((token[:n] for n in range(len(token) - 1, 0, -1) if token[:n] in self.automaton), None)
+
     def encode(self, text: str | None) -> list[int]:
         """Ids of a whole text; none for null. Names of special tokens in it give their ids."""
         if not text:
@@ -149,12 +156,11 @@ class Bpe:
             return [i for p in parts for i in ([self.special[p]] if p in self.special else self.encode(p))]
         # Letters are lowered one by one, so a sigma doesn't depend on its place in the word.
         plain = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-        return [i for word in self.words.findall(plain) for i in self.encode_word(word)]
+        return list(chain.from_iterable(map(self.encode_word, self.words.findall(plain))))
 
     def decode(self, ids: list[int]) -> str:
         """Tokens as the vocabulary writes them, with a blank between; the format has no decoder."""
-        text, offsets = self.text, self.offsets
-        return " ".join([text[offsets[i] : offsets[i + 1]] for i in ids])
+        return " ".join(map(self.text.__getitem__, map(self.offsets.__getitem__, ids)))
 
 
 def encode_and_decode(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -177,7 +183,7 @@ def encode_and_decode(docs: DataFrame, vocabulary: str, id_col: str = "doc_id",
             for start in range(0, len(batch), TEXTS_AT_ONCE):
                 part = batch.iloc[start : start + TEXTS_AT_ONCE]
                 ids = [model.encode(t) for t in part["text"]]
-                yield pd.DataFrame({"doc_id": part["doc_id"].array, "ids": ids, "decoded": map(model.decode, ids)})
+                yield pd.DataFrame({"doc_id": part["doc_id"], "ids": ids, "decoded": [model.decode(i) for i in ids]}, dtype=object)
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     return rows.mapInPandas(convert, "doc_id long, ids array<int>, decoded string")
