@@ -125,7 +125,8 @@ def extract_main_text(
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch.drop(columns="html").assign(text=[main_text(page, field) for page in batch["html"]])
+            texts = pd.Series([main_text(page, field) for page in batch["html"]], batch.index, dtype=object)
+            yield batch.drop(columns="html").assign(text=texts)
 
     kinds = dict(rows.dtypes)
     return rows.mapInPandas(extract, f"page_id {kinds['page_id']}, url {kinds['url']}, text string")
