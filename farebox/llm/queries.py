@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from farebox.llm.bit_slices import top_scores
 from farebox.llm.bpe import encode_and_decode
+from farebox.llm.conversations import maximal_conversations
 from farebox.llm.mixing import mix_sources
 from farebox.llm.near_duplicates import near_duplicates
 from farebox.llm.page_text import extract_main_text
@@ -80,3 +81,8 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page, with its length in code points."""
     texts = extract_main_text(read_table(spark, folder, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def whole_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """The logged conversations that no longer one continues, as training text."""
+    return maximal_conversations(read_table(spark, folder, "conversations"))
