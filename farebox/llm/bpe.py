@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Words whose tokens a worker remembers.
-REMEMBERED_WORDS = 2**18
+REMEMBERED_WORDS = 2**17
 #: Texts that a worker hands back at a time.
 TEXTS_AT_ONCE = 256
 _END = "\n"  # stands for the end-of-word suffix; no byte is written like this
@@ -71,7 +71,7 @@ class Bpe:
             self.halves.setdefault(left + right, (left, right))
         self.automaton = ahocorasick.Automaton()
         self.edge = lru_cache(None)(self._edge)
-        self.compatible = lru_cache(2**20)(self._compatible)
+        self.compatible = lru_cache(2**18)(self._compatible)
         self.reachable = lru_cache(None)(self._reachable)
         self.shorter = lru_cache(None)(self._shorter)
         self.encode_word = lru_cache(REMEMBERED_WORDS)(self._encode_word)

@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from farebox.sources.workspace import checkpoint_folder
 
 WEIGHTS = (3, 1, 2)
-SHARD_WORDS = 20_000_000
+#: Words of a shard, in roots of all words that the mix takes: shards grow in number and in size.
+SHARD_ROOTS = 300
 #: Rounds that fill the boundary block's gap with ever smaller documents.
 FILLS = 5
 
@@ -87,7 +88,7 @@ def mix_sources(
     id_col: str = "doc_id",
     source_col: str = "source",
     text_col: str = "text",
-    shard_words: int = SHARD_WORDS,
+    shard_words: int | None = None,
     seed: int = 3,
 ) -> DataFrame:
     """``docs`` with a struct column ``mix`` that tells what the mix takes of each row.
@@ -95,10 +96,12 @@ def mix_sources(
     ``mix`` holds ``size`` (words of the text, 0 for null), ``source_size``,
     ``target`` (the words that the row's source should give), ``taken``
     (words that the mix takes of this row, a multiple of its size up to
-    ``most``) and ``shards`` (the shard of each copy, numbered from 0).
+    ``most``) and ``shards`` (the shard of each copy, numbered from 0). Shards
+    hold about ``shard_words`` words, by default more in a larger mix.
     Documents without a source form a source of their own. Equal calls over
     equal rows give equal results; equal rows may be taken differently, and
-    which is which can't be told. A column ``mix`` of ``docs`` is replaced.
+    which is which can't be told. A column ``mix`` of ``docs`` is replaced;
+    names that begin with ``__mix_`` are reserved.
     """
     checkpoint_folder(docs.sparkSession)
     # Both blocks and documents in a block grow with the root of the table.
@@ -132,29 +135,30 @@ def mix_sources(
     )
     quotas = drawn.groupBy(_KEY).agg((F.first("whole") * F.first("blocks") + F.count_if(F.col("left") > 0)).alias("quota"))
     total = targets.agg(F.sum("target")).first()[0] or 0
-    shards = 2 ** max(0, math.ceil(math.log2(max(1.0, total / shard_words))))
+    shards = 2 ** math.ceil(math.log2(max(1.0, total / (shard_words or SHARD_ROOTS * math.sqrt(total or 1)))))
     plan = drawn.join(_shard_ends(quotas, shards, seed), _KEY)
+    plan = plan.withColumnsRenamed({c: f"__mix_{c}" for c in plan.columns if c not in (_KEY, _BLOCK)})
 
     # The join and every window below deal rows by source and block, so they share one shuffle.
     by_block = Window.partitionBy(_KEY, _BLOCK)
     rows = keyed.join(plan, [_KEY, _BLOCK]).withColumn("__mix_more", F.lit(False))
     for _ in range(FILLS):
-        gap = F.col("left") - F.sum(F.when(F.col("__mix_more"), F.col("__mix_size")).otherwise(0)).over(by_block)
+        gap = F.col("__mix_left") - F.sum(F.when(F.col("__mix_more"), F.col("__mix_size")).otherwise(0)).over(by_block)
         rows = rows.withColumn("__mix_gap", gap)
         fits = ~F.col("__mix_more") & (F.col("__mix_size") <= F.col("__mix_gap"))
         upto = F.sum(F.when(fits, F.col("__mix_size")).otherwise(0)).over(
             by_block.orderBy(_ORDER, "__mix_size").rowsBetween(Window.unboundedPreceding, 0)
         )
-        rows = rows.withColumn("__mix_more", F.col("__mix_more") | (fits & (F.col("left") > 0) & (upto <= F.col("__mix_gap"))))
-    copies = F.col("whole") + F.col("__mix_more").cast("long")
+        rows = rows.withColumn("__mix_more", F.col("__mix_more") | (fits & (F.col("__mix_left") > 0) & (upto <= F.col("__mix_gap"))))
+    copies = F.col("__mix_whole") + F.col("__mix_more").cast("long")
     shard = F.transform(
         F.when(copies > 0, F.sequence(F.lit(0).cast("long"), copies - 1)).otherwise(F.array().cast("array<long>")),
-        lambda c: F.size(F.filter("ends", lambda end: end <= c * F.col("blocks") + F.col("number"))),
+        lambda c: F.size(F.filter("__mix_ends", lambda end: end <= c * F.col("__mix_blocks") + F.col("__mix_number"))),
     )
     mix = F.struct(
         F.col("__mix_size").alias("size"),
-        "source_size",
-        "target",
+        F.col("__mix_source_size").alias("source_size"),
+        F.col("__mix_target").alias("target"),
         (copies * F.col("__mix_size")).alias("taken"),
         shard.alias("shards"),
     )
