@@ -17,7 +17,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.columns import DISTANCE, DROPOFF, PICKUP, REFRESH_STAGES, REJECTIONS_SCHEMA_DDL
+from farebox.columns import DISTANCE, DROPOFF, PICKUP, REFRESH_STAGES, REJECTIONS_SCHEMA_DDL, RUNS_SCHEMA_DDL
 from farebox.functions import time as tfn
 from farebox.operators import dedup, filters, lineage, lookup
 from farebox.operators.ordering import with_global_ordinal
@@ -291,11 +291,9 @@ def rejection_log(
 ) -> DataFrame:
     """Rejections one load run appends; returns the rows it appended."""
     run_time = run_time or _now()
-    plan = load.plan_incremental_load(
-        _trips(spark, folder), _listing(spark, folder), _zones(spark, folder), _ledger(spark, folder), run_time
-    )
+    audit = load.audit_new_files(_listing(spark, folder), _ledger(spark, folder))
     targets = _load_targets(spark, work_dir, "rejections")
-    append_rows(plan.rejections, targets.rejections)
+    append_rows(ledger.rejection_rows(audit, run_time), targets.rejections)
     logged = read_or_empty(spark, targets.rejections, REJECTIONS_SCHEMA_DDL)
     return logged.where(F.col("timestamp") == tfn.utc_instant(run_time))
 
@@ -311,7 +309,7 @@ def ledger_append(
         _trips(spark, folder),
         _listing(spark, folder),
         _zones(spark, folder),
-        _ledger(spark, folder),
+        _ledger(spark, folder).unionByName(load.read_ledger(spark, targets.ledger)),
         targets,
         run_time,
     )
@@ -366,13 +364,14 @@ def incremental_trip_load(
     spark: SparkSession, folder: str, run_time: datetime | None = None, work_dir: str | None = None
 ) -> DataFrame:
     """Load the new, valid inbox files once; return the rows this run wrote."""
+    targets = _load_targets(spark, work_dir, "incremental-load")
     return load.run_incremental_load(
         spark,
         _trips(spark, folder),
         _listing(spark, folder),
         _zones(spark, folder),
-        _ledger(spark, folder),
-        _load_targets(spark, work_dir, "incremental-load"),
+        _ledger(spark, folder).unionByName(load.read_ledger(spark, targets.ledger)),
+        targets,
         run_time or _now(),
     )
 
@@ -387,7 +386,7 @@ def sink_append(
         _trips(spark, folder),
         _listing(spark, folder),
         _zones(spark, folder),
-        _ledger(spark, folder),
+        _ledger(spark, folder).unionByName(load.read_ledger(spark, targets.ledger)),
         targets,
         run_time or _now(),
     )
@@ -409,7 +408,7 @@ def _refresh(
         spark,
         read_table(spark, folder, "trip_records"),
         _zones(spark, folder),
-        _runs(spark, folder),
+        _runs(spark, folder).unionByName(read_or_empty(spark, targets.runs, RUNS_SCHEMA_DDL)),
         targets,
         inbox,
         run_time or _now(),
@@ -470,8 +469,9 @@ def run_log_append(
     """The run history after appending one run (by default the five refresh stages, untimed)."""
     records = stages if stages is not None else [runs.StageRecord(s, None) for s in REFRESH_STAGES]
     path = os.path.join(work_dir or new_work_folder(spark, "run-log"), "runs")
+    history = _runs(spark, folder).unionByName(read_or_empty(spark, path, RUNS_SCHEMA_DDL))
     return runs.append_run(
-        spark, path, _runs(spark, folder), run_type, run_time or _now(), total_elapsed_seconds, records
+        spark, path, history, run_type, run_time or _now(), total_elapsed_seconds, records
     )
 
 

@@ -2,7 +2,9 @@
 
 One run plans all new files together and writes once:
 
-1. new files are inbox files whose names are not in the ledger;
+1. new files are inbox files whose names are not in the ledger; their listing
+   with footers is stored first, and everything below reads that copy, so a
+   file that changes meanwhile has one verdict in the whole run;
 2. each is judged by the schema contract from its footer; rejected files are
    logged and retried on every later run, since they never enter the ledger;
 3. rows of accepted files are cleaned and deduplicated per file, impossible
@@ -13,11 +15,13 @@ One run plans all new files together and writes once:
 
 A stop between steps 4 and 5 leaves the files out of the ledger; the next
 run finds them new again and step 4 rewrites their partitions instead of
-adding them twice. The design assumes one writer per output.
+adding them twice, or empties them if the file has no valid rows any more.
+The design assumes one writer per output.
 """
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -25,20 +29,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.columns import (
-    INGESTED_AT,
     LEDGER_SCHEMA_DDL,
     LOAD_OUTPUT_COLUMNS,
     LOAD_OUTPUT_SCHEMA_DDL,
     REJECTIONS_SCHEMA_DDL,
     SOURCE_FILE,
 )
-from farebox.functions.time import utc_instant
 from farebox.operators.lineage import rows_of_files
-from farebox.plans.contract import inbox_schema_audit
+from farebox.plans.contract import accepted_files, inbox_schema_audit
 from farebox.plans.ledger import file_row_counts, ledger_rows, new_files, rejection_rows
 from farebox.plans.strict import clean_and_deduplicate, enrich_with_zones, filter_impossible_trips
 from farebox.sources.inbox import read_inbox_listing, scan_files
-from farebox.sources.sinks import append_rows, read_or_empty, read_partitioned, write_replacing_partitions
+from farebox.sources.sinks import (
+    append_rows,
+    partition_files,
+    read_or_empty,
+    read_partitioned,
+    write_replacing_partitions,
+)
+from farebox.sources.workspace import new_work_folder
 
 
 @dataclass(frozen=True)
@@ -67,25 +76,35 @@ def audit_new_files(listing: DataFrame, ledger: DataFrame) -> DataFrame:
     return inbox_schema_audit(listing).join(new_files(listing, ledger), "filename", "left_semi")
 
 
+def store_new_files(spark: SparkSession, listing: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The listing of the files not yet in the ledger, written once and read back.
+
+    Spark knows the stored table's size, so it broadcasts file names from the
+    start instead of shuffling trips by file.
+    """
+    path = os.path.join(new_work_folder(spark, "new-files"), "listing")
+    listing.join(ledger.select("filename"), "filename", "left_anti").select(*listing.columns).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def plan_incremental_load(
     trips: DataFrame,
     listing: DataFrame,
     zones: DataFrame,
     ledger: DataFrame,
     run_time: datetime,
-    audit: DataFrame | None = None,
+    only_new: bool = False,
 ) -> LoadPlan:
     """Build the load's plan from the trip rows, the listing, the lookup and the ledger.
 
     ``trips`` holds the rows of the inbox files with ``source_file`` set to
     the file's base name: either a table of them or the result of
-    ``farebox.sources.inbox.scan_files``. ``audit`` may pass in the verdicts
-    of the new files when they are already known.
+    ``farebox.sources.inbox.scan_files``. ``only_new`` tells that ``trips``
+    has rows of accepted new files only and needs no filter.
     """
-    if audit is None:
-        audit = audit_new_files(listing, ledger)
+    audit = audit_new_files(listing, ledger)
     accepted = audit.where("accepted").select("filename")
-    batch_rows = rows_of_files(trips, accepted)
+    batch_rows = trips if only_new else rows_of_files(trips, accepted)
     output = enrich_with_zones(
         filter_impossible_trips(clean_and_deduplicate(batch_rows)), zones, run_time
     )
@@ -109,9 +128,25 @@ def _raw_counts(batch_rows: DataFrame, listing: DataFrame, accepted: DataFrame)
     return file_row_counts(batch_rows, accepted)
 
 
-def write_batch(plan: LoadPlan, targets: LoadTargets) -> None:
-    """Step 4: write the batch, replacing any earlier rows of the same files."""
+def write_batch(spark: SparkSession, plan: LoadPlan, targets: LoadTargets) -> None:
+    """Step 4: write the batch, replacing any earlier rows of the same files.
+
+    Only a stopped load has left rows of these files. If one of them has no
+    valid row now, the batch has no partition to replace its old rows with,
+    and that partition is overwritten with nothing.
+    """
+    before = {r["file"] for r in _output_files(spark, plan, targets).collect()}
     write_replacing_partitions(plan.output, targets.output, SOURCE_FILE)
+    if before:
+        left = _output_files(spark, plan, targets).where(F.col("file").isin(list(before)))
+        nothing = plan.output.drop(SOURCE_FILE).limit(0)
+        for row in left.select(F.regexp_extract("file", "^(.*)/", 1).alias("folder")).distinct().collect():
+            nothing.write.mode("overwrite").parquet(row["folder"])
+
+
+def _output_files(spark: SparkSession, plan: LoadPlan, targets: LoadTargets) -> DataFrame:
+    """``file``: data files that the output has of the plan's accepted files."""
+    return rows_of_files(partition_files(spark, targets.output, SOURCE_FILE), plan.accepted).select("file")
 
 
 def commit(plan: LoadPlan, targets: LoadTargets) -> None:
@@ -150,42 +185,29 @@ def run_incremental_load(
     ``write_ledger=False`` the run stops after the data write, as a crash
     before the commit would.
     """
-    # The verdicts are one row per new file: fetching them once gives every
-    # later step a small literal table instead of re-deriving them from the
-    # listing each time.
-    verdicts = audit_new_files(listing, ledger).collect()
-    if not verdicts:
+    new = store_new_files(spark, listing, ledger)
+    return _load(spark, trips, new, zones, targets, run_time, write_ledger, only_new=False)
+
+
+def _load(
+    spark: SparkSession,
+    trips: DataFrame,
+    new: DataFrame,
+    zones: DataFrame,
+    targets: LoadTargets,
+    run_time: datetime,
+    write_ledger: bool,
+    only_new: bool,
+) -> DataFrame:
+    """Load the stored new files and return the rows written."""
+    plan = plan_incremental_load(trips, new, zones, new.limit(0), run_time, only_new)
+    if plan.audit.isEmpty():
         return spark.createDataFrame([], LOAD_OUTPUT_SCHEMA_DDL)
-    audit = spark.createDataFrame(verdicts, "filename string, accepted boolean, reason string")
-    names = [v["filename"] for v in verdicts if v["accepted"]]
-    keep = _of_files(spark, names)
-    plan = plan_incremental_load(keep(trips), listing, zones, ledger, run_time, audit=audit)
-    write_batch(plan, targets)
+    write_batch(spark, plan, targets)
     if write_ledger:
         commit(plan, targets)
-    return keep(read_output(spark, targets)).where(F.col(INGESTED_AT) == utc_instant(run_time))
-
-
-# Up to this many file names are written into the plan as a literal list,
-# which Parquet can use to skip data and a partitioned read to skip folders.
-MAX_LITERAL_NAMES = 10_000
-# Name lists up to this many bytes are broadcast for the semi join.
-MAX_BROADCAST_NAME_BYTES = 256 * 1024 * 1024
-
-
-def _of_files(spark: SparkSession, names: list[str]):
-    """A function keeping the rows of a DataFrame whose ``source_file`` is in ``names``.
-
-    Short lists become an ``IN`` filter. A long list (a first load over a
-    large inbox) would bloat every task's plan, so it becomes a semi join,
-    broadcast only when the names' total size, known here exactly, is small.
-    """
-    if len(names) <= MAX_LITERAL_NAMES:
-        return lambda df: df.where(F.col(SOURCE_FILE).isin(names))
-    table = spark.createDataFrame([(n,) for n in names], "filename string")
-    if sum(len(n.encode("utf-8")) + 16 for n in names) <= MAX_BROADCAST_NAME_BYTES:
-        table = F.broadcast(table)
-    return lambda df: rows_of_files(df, table)
+    # Every row of these files is of this run; the join prunes the folders of all others.
+    return rows_of_files(read_output(spark, targets), plan.accepted)
 
 
 def load_inbox(
@@ -198,14 +220,23 @@ def load_inbox(
 ) -> DataFrame:
     """Run one load over a physical inbox folder, with the ledger at ``targets.ledger``.
 
-    Lists the folder, reads footers, scans only the accepted new files (each
-    group of equal footers under its own schema) and runs the load.
+    Lists the folder, reads the new files' footers once and scans the accepted
+    ones, each group of equal footers under its own schema.
     """
-    listing = read_inbox_listing(spark, inbox_dir)
+    return load_listed_files(spark, inbox_dir, read_inbox_listing(spark, inbox_dir), zones, targets, run_time, write_ledger)
+
+
+def load_listed_files(
+    spark: SparkSession,
+    inbox_dir: str,
+    listing: DataFrame,
+    zones: DataFrame,
+    targets: LoadTargets,
+    run_time: datetime,
+    write_ledger: bool = True,
+) -> DataFrame:
+    """Load those files of ``listing``, entries of ``inbox_dir``, that the ledger lacks."""
     ledger = read_ledger(spark, targets.ledger)
-    audit = audit_new_files(listing, ledger)
-    to_scan = listing.join(audit.where("accepted").select("filename"), "filename", "left_semi")
-    trips = scan_files(spark, inbox_dir, to_scan)
-    return run_incremental_load(
-        spark, trips, listing, zones, ledger, targets, run_time, write_ledger=write_ledger
-    )
+    new = store_new_files(spark, listing, ledger)
+    trips = scan_files(spark, inbox_dir, new.join(accepted_files(new), "filename", "left_semi"))
+    return _load(spark, trips, new, zones, targets, run_time, write_ledger, only_new=True)

@@ -125,6 +125,7 @@ def late_row_share(trips: DataFrame, listing: DataFrame) -> DataFrame:
     The main month is the calendar month holding most of the file's rows
     with a pickup time (ties go to the earlier month). Rows before it are
     late deliveries, which widen the set of dates a date overwrite touches.
+    A file without any pickup time has no main month, no rows and no share.
     """
     rows = rows_of_accepted_files(trips, listing).transform(parse_timestamps)
     months = (
@@ -146,7 +147,12 @@ def late_row_share(trips: DataFrame, listing: DataFrame) -> DataFrame:
             "future_rows"
         ),
     )
-    return per_file.withColumn("late_share", F.col("late_rows") / F.col("rows"))
+    files = accepted_files(listing).select(F.col("filename").alias(SOURCE_FILE))
+    return (
+        files.join(per_file, SOURCE_FILE, "left")
+        .fillna(0, ["rows", "late_rows", "future_rows"])
+        .withColumn("late_share", F.try_divide("late_rows", "rows"))
+    )
 
 
 def strict_lenient_diff(trips: DataFrame, listing: DataFrame) -> DataFrame:

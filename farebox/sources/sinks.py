@@ -23,6 +23,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
@@ -79,3 +80,20 @@ def read_partitioned(
     the partitioned layout moves to the end.
     """
     return read_or_empty(spark, path, schema_ddl).select(*columns)
+
+
+def partition_files(spark: SparkSession, path: str, partition_by: str) -> DataFrame:
+    """``(partition_by, file)``: the data files with rows in a partitioned output, none if it isn't written yet.
+
+    No stored column is read. Spark gives file names URL-encoded; ``file`` is
+    the plain path.
+    """
+    column = f"`{partition_by}` string"
+    try:
+        stored = spark.read.schema(column).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return spark.createDataFrame([], f"{column}, file string")
+        raise
+    plain = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return stored.select(partition_by, plain.alias("file")).distinct()

@@ -368,11 +368,12 @@ ROWS_OUTSIDE_MAIN_MONTH = f"""WITH {_AUDIT},
            FROM trip_records WHERE source_file IN (SELECT filename FROM accepted) AND tpep_pickup_datetime IS NOT NULL
            GROUP BY ALL),
      main AS (SELECT source_file, arg_max(month, (n, -epoch(month))) AS main_month FROM m GROUP BY ALL)
-     SELECT m.source_file, main_month, sum(n) AS rows,
-            sum(CASE WHEN month < main_month THEN n ELSE 0 END) AS late_rows,
-            sum(CASE WHEN month > main_month THEN n ELSE 0 END) AS future_rows,
-            sum(CASE WHEN month < main_month THEN n ELSE 0 END) / sum(n) AS late_share
-     FROM m JOIN main USING (source_file) GROUP BY m.source_file, main_month"""
+     SELECT a.filename AS source_file, main_month, coalesce(sum(n), 0) AS rows,
+            coalesce(sum(n) FILTER (month < main_month), 0) AS late_rows,
+            coalesce(sum(n) FILTER (month > main_month), 0) AS future_rows,
+            coalesce(sum(n) FILTER (month < main_month), 0) / sum(n) AS late_share
+     FROM accepted a LEFT JOIN m ON m.source_file = a.filename LEFT JOIN main ON main.source_file = a.filename
+     GROUP BY a.filename, main_month"""
 
 
 # the rows the load would write for every accepted file, without the load time

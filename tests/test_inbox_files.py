@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from farebox.functions.time import utc_instant
 
 from farebox.plans.load import LoadTargets, load_inbox, read_ledger, read_output, read_rejections
-from farebox.sources.inbox import read_inbox_listing
+from farebox.sources.inbox import read_inbox_listing, scan_directory
 
 T0 = datetime(2025, 3, 1, 8, 0, 0)
 
@@ -38,6 +38,17 @@ def _trips(n: int, id_type, pax_type=pa.int64(), with_pickup=True, offset=0) ->
     return pa.table(cols)
 
 
+def _write_trips(path: str, n: int, passengers: float, **extra: float) -> None:
+    """Trips that all have one passenger count, and further columns of one value each."""
+    kind = pa.int64() if isinstance(passengers, int) else pa.float64()
+    table = _trips(n, pa.int32())
+    place = table.column_names.index("passenger_count")
+    table = table.set_column(place, "passenger_count", pa.array([passengers] * n, kind))
+    for name, value in extra.items():
+        table = table.append_column(name, pa.array([value] * n, pa.float64()))
+    pq.write_table(table, path)
+
+
 @pytest.fixture()
 def inbox(tmp_path):
     folder = tmp_path / "inbox"
@@ -230,11 +241,46 @@ def test_whole_inbox_scan_conforms_drifted_types(spark, tmp_path):
     ]
 
 
-def test_long_file_lists_use_a_join_instead_of_a_literal_list(spark, inbox, zones, tmp_path, monkeypatch):
+def test_file_that_arrives_during_a_load_is_loaded_by_the_next(spark, inbox, zones, tmp_path, monkeypatch):
     import farebox.plans.load as load
 
-    monkeypatch.setattr(load, "MAX_LITERAL_NAMES", 1)
+    late = os.path.join(inbox, "late.parquet")
+    with open(os.path.join(inbox, sorted(n for n in os.listdir(inbox) if n.endswith(".parquet"))[0]), "rb") as whole:
+        content = whole.read()
+    with open(late, "wb") as half:
+        half.write(content[: len(content) // 2])
+    write = load.write_batch
+
+    def write_while_the_upload_ends(*args):
+        with open(late, "wb") as file:
+            file.write(content)
+        write(*args)
+
+    monkeypatch.setattr(load, "write_batch", write_while_the_upload_ends)
     targets = _targets(tmp_path)
-    written = load.load_inbox(spark, inbox, zones, targets, datetime(2026, 1, 1, tzinfo=timezone.utc))
-    assert written.count() == 50
-    assert read_ledger(spark, targets.ledger).count() == 3
+    t = datetime(2026, 1, 1, tzinfo=timezone.utc)
+    load_inbox(spark, inbox, zones, targets, t)
+    assert "late.parquet" not in {r["filename"] for r in read_ledger(spark, targets.ledger).collect()}
+    monkeypatch.undo()
+    assert {r["source_file"] for r in load_inbox(spark, inbox, zones, targets, t).collect()} == {"late.parquet"}
+
+
+def test_file_emptied_between_a_stop_and_the_rerun_leaves_no_old_rows(spark, zones, tmp_path):
+    """The first attempt wrote rows; the file that replaced it has none that pass the rules."""
+    inbox = tmp_path / "inbox of one"
+    inbox.mkdir()
+    targets = _targets(tmp_path)
+    t = datetime(2026, 1, 1, tzinfo=timezone.utc)
+    for passengers, rows, commit in ((1, 12, False), (0, 0, True)):
+        _write_trips(str(inbox / "a+b 1%.parquet"), 12, passengers=passengers)
+        assert load_inbox(spark, str(inbox), zones, targets, t, write_ledger=commit).count() == rows
+    assert read_output(spark, targets).count() == 0
+    assert [r["row_count"] for r in read_ledger(spark, targets.ledger).collect()] == [12]
+
+
+def test_whole_inbox_scan_keeps_extra_columns_and_fractions(spark, tmp_path):
+    """Half a passenger and a toll are made up for this test."""
+    _write_trips(str(tmp_path / "a.parquet"), 2, passengers=0.5, tolls_amount=3.25)
+    _write_trips(str(tmp_path / "b.parquet"), 3, passengers=1)
+    rows = scan_directory(spark, str(tmp_path)).select("source_file", "passenger_count", "tolls_amount").distinct()
+    assert sorted(map(tuple, rows.collect())) == [("a.parquet", 0.5, 3.25), ("b.parquet", 1.0, None)]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
@@ -12,8 +13,10 @@ from farebox import jobs
 from farebox.functions.time import utc_instant
 from farebox import sql_equivalents as sql
 from tests.conftest import duck
+from farebox.plans.load import LoadTargets, plan_incremental_load, read_output, run_incremental_load, store_new_files
 from farebox.plans.runs import StageRecord, append_run, compare_runs, run_summary
 from farebox.sources.sinks import write_replacing_partitions
+from farebox.sources.tables import read_table
 
 RUN_TIME = datetime(2026, 1, 15, 12, 0, 0, tzinfo=timezone.utc)
 
@@ -97,9 +100,34 @@ def test_timed_stages_report_positive_times_and_the_exact_counts(spark, sf001):
         assert rows == counted[stage]
 
 
-def test_replaying_a_load_into_the_same_output_replaces_its_rows(spark, sf001, tmp_path):
-    first = jobs.sink_append(spark, sf001, run_time=RUN_TIME, work_dir=str(tmp_path)).count()
+def test_replaying_a_stopped_load_replaces_its_rows(spark, sf001, tmp_path):
+    targets = LoadTargets(*(str(tmp_path / name) for name in ("output", "ledger", "rejections")))
+    tables = [read_table(spark, sf001, t) for t in ("trip_records", "inbox_files", "taxi_zones", "load_ledger")]
     later = datetime(2026, 1, 16, tzinfo=timezone.utc)
-    again = jobs.sink_append(spark, sf001, run_time=later, work_dir=str(tmp_path))
-    assert again.count() == first
+    first = run_incremental_load(spark, *tables, targets, RUN_TIME, write_ledger=False).count()
+    again = run_incremental_load(spark, *tables, targets, later)
+    assert again.count() == read_output(spark, targets).count() == first
     assert again.where(F.col("ingested_at") != utc_instant(later)).count() == 0
+
+
+def test_second_load_in_the_same_folder_finds_nothing_new(spark, sf001, tmp_path):
+    folder = str(tmp_path)
+    assert jobs.incremental_trip_load(spark, sf001, RUN_TIME, folder).count() > 0
+    later = datetime(2026, 1, 16, tzinfo=timezone.utc)
+    assert jobs.incremental_trip_load(spark, sf001, later, folder).count() == 0
+    assert jobs.ledger_append(spark, sf001, later, folder).count() == 0
+
+
+def test_runs_in_the_same_folder_are_numbered_on(spark, sf001, tmp_path):
+    known = read_table(spark, sf001, "run_log").agg(F.max("run_seq")).first()[0]
+    for number in (1, 2):
+        history = jobs.run_log_append(spark, sf001, run_time=RUN_TIME, work_dir=str(tmp_path))
+        assert history.agg(F.max("run_seq")).first()[0] == known + number
+
+
+def test_new_files_are_joined_without_shuffling_trips_by_file(spark, sf001):
+    tables = [read_table(spark, sf001, t) for t in ("trip_records", "inbox_files", "taxi_zones", "load_ledger")]
+    new = store_new_files(spark, tables[1], tables[3])
+    plan = _plan(plan_incremental_load(tables[0], new, tables[2], new.limit(0), RUN_TIME).output)
+    assert "BroadcastHashJoin [source_file" in plan
+    assert not re.search(r"hashpartitioning\(source_file#\d+, \d+\)", plan)
