@@ -578,3 +578,43 @@ def approx_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_routes(spark: SparkSession, folder: str) -> DataFrame:
     """Loaded trips per pickup date and an estimate of the distinct zone pairs driven."""
     return reports.approx_distinct_routes(*_loaded_inputs(spark, folder))
+
+
+def compare_fresh_runs(spark: SparkSession, folder: str, run_time: datetime | None = None) -> DataFrame:
+    """Measured times of an initial and an incremental refresh, run one after the other, side by side."""
+    targets = _refresh_targets(spark, None, "fresh-runs")
+    for run_type in runs.COMPARED_TYPES:
+        result = refresh.run_measured_refresh(
+            spark,
+            read_table(spark, folder, "trip_records"),
+            _zones(spark, folder),
+            read_or_empty(spark, targets.runs, RUNS_SCHEMA_DDL),
+            targets,
+            DEFAULT_INBOX,
+            run_time or _now(),
+            run_type=run_type,
+        )
+    return result.comparison
+
+
+# ---- state of the outputs --------------------------------------------------
+
+
+def rejection_history(spark: SparkSession, folder: str) -> DataFrame:
+    """How often, when and why each rejected file was rejected."""
+    return reports.rejection_history(read_table(spark, folder, "load_rejections"))
+
+
+def output_file_layout(spark: SparkSession, folder: str) -> DataFrame:
+    """Parquet files and bytes of each output partition."""
+    return reports.output_file_layout(read_table(spark, folder, "output_files"))
+
+
+def uncommitted_output(spark: SparkSession, folder: str) -> DataFrame:
+    """Data files in the load's output that no ledger entry covers."""
+    return reports.uncommitted_output(read_table(spark, folder, "output_files"), _ledger(spark, folder))
+
+
+def trips_in_two_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips that two accepted inbox files both deliver, per pair of files."""
+    return reports.trips_in_two_files(_trips(spark, folder), _listing(spark, folder))

@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 
 from farebox.columns import DO_ID, PU_ID
 
-# Upper bound on lookup rows that may be broadcast to every executor.
-DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
-
 _ROLES = {
     "pickup": (PU_ID, "pickup_zone", "pickup_borough"),
     "dropoff": (DO_ID, "dropoff_zone", "dropoff_borough"),
@@ -40,23 +37,6 @@ def lookup_role_projection(zones: DataFrame, role: str, with_borough: bool = Tru
     return zones.select(*cols)
 
 
-def lookup_fits_broadcast(lookup: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
-    """Whether ``lookup`` has at most ``max_rows`` rows and may be broadcast.
-
-    Counting a dimension is one small job; it proves the size bound a
-    broadcast needs instead of trusting a hint.
-    """
-    return lookup.count() <= max_rows
-
-
-def _attach(trips: DataFrame, role_table: DataFrame, id_col: str, broadcast: bool) -> DataFrame:
-    key = f"__{id_col}_lookup"
-    right = role_table.withColumnRenamed(id_col, key)
-    if broadcast:
-        right = F.broadcast(right)
-    return trips.join(right, F.col(id_col) == F.col(key), "left").drop(key)
-
-
 def first_match_flag(role: str) -> str:
     """Name of the flag ``join_zones(mark_first_match=True)`` adds for a role."""
     return f"__{role}_first_match"
@@ -66,21 +46,18 @@ def join_zones(
     trips: DataFrame,
     zones: DataFrame,
     with_borough: bool = False,
-    broadcast: bool | None = None,
     mark_first_match: bool = False,
 ) -> DataFrame:
     """Add ``pickup_zone`` and ``dropoff_zone`` (and boroughs) by two left joins.
 
     Trip columns keep their names and types; the lookup's key columns are
-    dropped after each join. ``broadcast=None`` checks the lookup's size.
+    dropped after each join. Spark broadcasts the lookup if its size allows.
 
     With ``mark_first_match`` each role also adds a boolean flag (see
     ``first_match_flag``) that is true on exactly one of the rows a trip
     fans out to for that role (and on unmatched trips), so counting rows
     with both flags true counts the trips before the joins multiplied them.
     """
-    if broadcast is None:
-        broadcast = lookup_fits_broadcast(zones)
     out = trips
     for role in ("pickup", "dropoff"):
         id_col, zone_col, _ = _ROLES[role]
@@ -88,12 +65,13 @@ def join_zones(
         if mark_first_match:
             per_id = Window.partitionBy(id_col).orderBy(*[F.col(c).asc_nulls_last() for c in table.columns])
             table = table.withColumn(first_match_flag(role), F.row_number().over(per_id) == 1)
-        out = _attach(out, table, id_col, broadcast)
+        key = f"__{id_col}_lookup"
+        out = out.join(table.withColumnRenamed(id_col, key), F.col(id_col) == F.col(key), "left").drop(key)
         if mark_first_match:
             out = out.withColumn(first_match_flag(role), F.coalesce(first_match_flag(role), F.lit(True)))
     return out
 
 
-def join_zones_boroughs(trips: DataFrame, zones: DataFrame, broadcast: bool | None = None) -> DataFrame:
+def join_zones_boroughs(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """``join_zones`` that also adds ``pickup_borough`` and ``dropoff_borough``."""
-    return join_zones(trips, zones, with_borough=True, broadcast=broadcast)
+    return join_zones(trips, zones, with_borough=True)

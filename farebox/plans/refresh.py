@@ -5,15 +5,16 @@ it produces is safe: a date that appears in the batch is complete in it.
 (Given only new files, one late row would wipe out the rest of its day.)
 
 Stage row counts come with the one partitioned write (see
-``run_measured_refresh``); Spark fuses the stages, so that single action
-gives every count but only one wall time. When per-stage times are wanted,
-``time_stages=True`` materialises each stage with ``checkpoint()`` into the
-session's checkpoint folder and times it alone; it costs an extra write and
-read per stage.
+``run_measured_refresh``); Spark fuses the stages, so a run has two wall
+times: that of counting the input, kept for ``read_parquet``, and that of the
+fused write, kept for ``write_parquet``. When every stage's time is wanted,
+``time_stages=True`` writes each stage to a table of its own under the
+session's checkpoint folder and times it alone, at the cost of those writes.
 """
 
 from __future__ import annotations
 
+import os
 import time
 from dataclasses import dataclass
 from datetime import datetime
@@ -23,16 +24,12 @@ from pyspark.sql import functions as F
 
 from farebox.columns import INGESTED_AT, PICKUP_DATE, REFRESH_STAGES, SOURCE_FILE
 from farebox.functions.time import iso_utc_text
-from farebox.operators.lookup import (
-    first_match_flag,
-    join_zones,
-    join_zones_boroughs,
-    lookup_fits_broadcast,
-)
+from farebox.operators.lookup import first_match_flag, join_zones, join_zones_boroughs
 from farebox.plans.lenient import clean_lenient, derive_fields
 from farebox.plans.runs import StageRecord, append_run, compare_runs, run_summary
 from farebox.sources.sinks import write_replacing_partitions
 from farebox.sources.tables import spread_if_narrow
+from farebox.sources.workspace import new_work_folder
 
 
 @dataclass(frozen=True)
@@ -66,12 +63,9 @@ def refresh_stages(
     written rows be traced back to the trips before the joins (see
     ``farebox.operators.lookup.join_zones``).
     """
-    broadcast = lookup_fits_broadcast(zones)
     read = trips.drop(SOURCE_FILE) if SOURCE_FILE in trips.columns else trips
     clean = clean_lenient(read)
-    enrich = join_zones(
-        clean, zones, with_borough=True, broadcast=broadcast, mark_first_match=mark_first_match
-    )
+    enrich = join_zones(clean, zones, with_borough=True, mark_first_match=mark_first_match)
     derive = derive_fields(enrich, inbox, run_time)
     return [read, clean, enrich, derive]
 
@@ -80,10 +74,10 @@ def _write(df: DataFrame, path: str) -> None:
     write_replacing_partitions(df, path, PICKUP_DATE)
 
 
-def _write_counted(derive: DataFrame, path: str) -> tuple[int, int]:
-    """Write the refresh and return (trips after the dedup, rows written).
+def _write_counted(derive: DataFrame, path: str) -> dict:
+    """Write the refresh and return its counts and the range of its dates.
 
-    Both counts are taken in the writing tasks, after the last shuffle, so a
+    The counts are ``trips`` (after the dedup) and ``written``, taken in the writing tasks, after the last shuffle, so a
     retried task or a lost executor cannot count a row twice: rows written
     is a plain count, and trips after the dedup counts the rows whose two
     zone joins both took their first lookup match.
@@ -93,10 +87,11 @@ def _write_counted(derive: DataFrame, path: str) -> tuple[int, int]:
     metrics = [
         F.count(F.lit(1)).alias("written"),
         F.count_if(F.col(flags[0]) & F.col(flags[1])).alias("trips"),
+        F.min(PICKUP_DATE).alias("first_date"),
+        F.max(PICKUP_DATE).alias("last_date"),
     ]
     write_replacing_partitions(derive, path, PICKUP_DATE, observation=(observation, metrics), drop=flags)
-    counts = observation.get
-    return int(counts["trips"]), int(counts["written"])
+    return observation.get
 
 
 def run_measured_refresh(
@@ -121,26 +116,29 @@ def run_measured_refresh(
     start = time.perf_counter()
     if time_stages:
         spread = spread_if_narrow(trips)
+        dates = F.lit(True)
         stages = _timed_stages(spread, zones, inbox, run_time, targets.output)
         columns = refresh_stages(spread, zones, inbox, run_time)[-1]
     else:
         rows_read = trips.count()
+        counted = time.perf_counter()
         derive = refresh_stages(spread_if_narrow(trips), zones, inbox, run_time, mark_first_match=True)[-1]
-        trips_kept, written = _write_counted(derive, targets.output)
+        counts = _write_counted(derive, targets.output)
+        dates = F.col(PICKUP_DATE).between(F.lit(counts["first_date"]), F.lit(counts["last_date"]))
         stages = [
-            StageRecord(REFRESH_STAGES[0], None, rows_read),
-            StageRecord(REFRESH_STAGES[1], None, trips_kept),
-            StageRecord(REFRESH_STAGES[2], None, written),
-            StageRecord(REFRESH_STAGES[3], None, written),
-            StageRecord(REFRESH_STAGES[4], None, None),
+            StageRecord(REFRESH_STAGES[0], round(counted - start, 6), rows_read),
+            StageRecord(REFRESH_STAGES[1], None, counts["trips"]),
+            StageRecord(REFRESH_STAGES[2], None, counts["written"]),
+            StageRecord(REFRESH_STAGES[3], None, counts["written"]),
+            StageRecord(REFRESH_STAGES[4], round(time.perf_counter() - counted, 6), None),
         ]
         columns = derive.drop(first_match_flag("pickup"), first_match_flag("dropoff"))
-    total = round(time.perf_counter() - start, 3)
+    total = round(time.perf_counter() - start, 6)
     new_history = append_run(spark, targets.runs, history, run_type, run_time, total, stages)
     rows = (
         spark.read.schema(columns.schema)
         .parquet(targets.output)
-        .where(F.col(INGESTED_AT) == iso_utc_text(run_time))
+        .where(dates & (F.col(INGESTED_AT) == iso_utc_text(run_time)))
         .select(*columns.columns)
     )
     return RefreshResult(
@@ -156,25 +154,26 @@ def run_measured_refresh(
 def _timed_stages(
     trips: DataFrame, zones: DataFrame, inbox: str, run_time: datetime, output: str
 ) -> list[StageRecord]:
-    """Materialise and time each stage on its own (needs a checkpoint folder).
+    """Write and time each stage on its own, with its rows counted by the writing tasks.
 
-    Each stage is built on the checkpoint of the one before, so its time
-    covers its own work only.
+    Each stage reads the table of the one before, so its time covers its own
+    work only.
     """
-    broadcast = lookup_fits_broadcast(zones)
     steps = [
         ("read_parquet", lambda df: df.drop(SOURCE_FILE) if SOURCE_FILE in df.columns else df),
         ("clean_and_dedup", clean_lenient),
-        ("enrich_join", lambda df: join_zones_boroughs(df, zones, broadcast=broadcast)),
+        ("enrich_join", lambda df: join_zones_boroughs(df, zones)),
         ("derive_fields", lambda df: derive_fields(df, inbox, run_time)),
     ]
+    folder = new_work_folder(trips.sparkSession, "timed-stages")
     records = []
     current = trips
     for name, step in steps:
+        path, rows = os.path.join(folder, name), Observation(name)
         t0 = time.perf_counter()
-        current = step(current).checkpoint(eager=True)
-        rows = current.count()
-        records.append(StageRecord(name, round(time.perf_counter() - t0, 3), rows))
+        step(current).observe(rows, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+        records.append(StageRecord(name, round(time.perf_counter() - t0, 3), rows.get["rows"]))
+        current = trips.sparkSession.read.parquet(path)
     t0 = time.perf_counter()
     _write(current, output)
     records.append(StageRecord("write_parquet", round(time.perf_counter() - t0, 3), None))

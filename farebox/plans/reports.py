@@ -9,6 +9,9 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -171,11 +174,16 @@ def strict_lenient_diff(trips: DataFrame, listing: DataFrame) -> DataFrame:
 def duplicate_trip_groups(trips: DataFrame) -> DataFrame:
     """Groups of raw rows sharing file, vendor, pickup time and zone pair, if repeated.
 
-    Two aggregations: whole rows first (their multiplicity gives the exact
-    copies), then the trip key over the distinct rows.
+    A first pass counts rows by key and reads the key columns only. Whole rows
+    are then compared for the repeated keys alone: their multiplicity gives
+    the exact copies, and the key is aggregated over the distinct rows.
     """
     key = [SOURCE_FILE] + VENDOR_KEY
-    whole = trips.groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("m"))
+    repeated = trips.groupBy(*key).agg(F.count(F.lit(1)).alias("__rows")).where("__rows > 1").drop("__rows")
+    names = {c: f"__repeated_{c}" for c in key}
+    same = reduce(and_, (F.col(c).eqNullSafe(F.col(names[c])) for c in key))
+    rows = trips.join(repeated.withColumnsRenamed(names), same, "left_semi")
+    whole = rows.groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("m"))
     return (
         whole.groupBy(*key)
         .agg(
@@ -337,3 +345,96 @@ def approx_distinct_routes(
 def accepted_file_row_counts(trips: DataFrame, listing: DataFrame) -> DataFrame:
     """Raw rows of every accepted inbox file, new or not; 0 for a file without rows."""
     return file_row_counts(trips, accepted_files(listing))
+
+
+def rejection_history(rejections: DataFrame) -> DataFrame:
+    """Per rejected file: the runs that rejected it, the first and last of them, and the latest reason.
+
+    All rows of one run carry its start time, so repeated rows and several
+    reasons of one run count once. Of the last run's reasons the smallest is
+    given. Names are compared exactly.
+    """
+    per_run = rejections.groupBy("filename", "timestamp").agg(F.min("reason").alias("reason"))
+    return per_run.groupBy("filename").agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.min("timestamp").alias("first_rejected_at"),
+        F.max("timestamp").alias("last_rejected_at"),
+        F.max_by("reason", "timestamp").alias("latest_reason"),
+    )
+
+
+def _partition_text(value: Column) -> Column:
+    """A partition value as Spark writes it in a folder name, unescaped; null for its null folder."""
+    plain = F.url_decode(F.replace(F.regexp_replace(value, "%(?![0-9A-Fa-f]{2})", "%25"), F.lit("+"), F.lit("%2B")))
+    return F.when(value != "__HIVE_DEFAULT_PARTITION__", plain)
+
+
+def output_file_layout(output_files: DataFrame) -> DataFrame:
+    """Per partition of each output dataset: its Parquet files and their total size.
+
+    Only files that readers of the dataset see count: those right in a
+    partition folder, without hidden or temporary names in their path.
+    """
+    parts = F.split("path", "/")
+    seen = (F.size(parts) == 3) & parts[2].endswith(".parquet") & parts[1].contains("=")
+    return (
+        output_files.where(seen & ~F.exists(parts, lambda p: p.rlike("^[_.]")))
+        .groupBy(
+            parts[0].alias("dataset"),
+            F.substring_index(parts[1], "=", 1).alias("partition_column"),
+            _partition_text(F.regexp_extract(parts[1], "(?s)^[^=]*=(.*)$", 1)).alias("partition_value"),
+        )
+        .agg(F.count(F.lit(1)).alias("files"), F.sum("size_bytes").alias("total_bytes"))
+    )
+
+
+def uncommitted_output(output_files: DataFrame, ledger: DataFrame, dataset: str = "trips_loaded") -> DataFrame:
+    """Data files of the load's output that no committed load covers, and why.
+
+    A file lies in the folder of a write that never finished, or belongs to
+    an inbox file that the ledger lacks. Nothing is deleted.
+    """
+    parts = F.split("path", "/")
+    folders = F.slice(parts, 1, F.size(parts) - 1)
+    source = F.element_at(F.filter(folders, lambda p: p.startswith(f"{SOURCE_FILE}=")), 1)
+    files = output_files.where(
+        F.col("path").startswith(f"{dataset}/")
+        & F.col("path").endswith(".parquet")
+        & ~F.element_at(parts, -1).rlike("^[_.]")
+    ).select(
+        "path",
+        "size_bytes",
+        F.exists(folders, lambda p: p.rlike("^[_.]")).alias("unfinished"),
+        source.isNotNull().alias("of_file"),
+        _partition_text(F.substring(source, len(SOURCE_FILE) + 2, 2**31 - 1)).alias("__file"),
+    )
+    known = ledger.select(F.col("filename").alias("__file"), F.lit(True).alias("committed")).distinct()
+    return (
+        files.join(known, "__file", "left")
+        .where(F.col("unfinished") | (F.col("of_file") & F.col("committed").isNull()))
+        .select("path", "size_bytes", F.when(F.col("unfinished"), "unfinished write").otherwise("not committed").alias("cause"))
+    )
+
+
+def trips_in_two_files(trips: DataFrame, listing: DataFrame) -> DataFrame:
+    """Pairs of accepted files that deliver the same trips, with how many and their share of each file.
+
+    A trip is its vendor, pickup time and zone pair, which the strict rules
+    leave once per file. The files of a trip are gathered per trip, so pairs
+    grow with the files that share a trip, not with the trips of a file.
+    """
+    rows = strict_rows(trips, listing).select(SOURCE_FILE, *VENDOR_KEY)
+    sizes = rows.groupBy(SOURCE_FILE).agg(F.count(F.lit(1)).alias("trips"))
+    files = rows.groupBy(*VENDOR_KEY).agg(F.array_sort(F.collect_set(SOURCE_FILE)).alias("files")).where("size(files) > 1")
+    shared = (
+        files.groupBy("files")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .select("files", "n", F.posexplode("files").alias("place", "first_file"))
+        .select("n", "first_file", F.explode(F.slice("files", F.col("place") + 2, F.size("files"))).alias("second_file"))
+        .groupBy("first_file", "second_file")
+        .agg(F.sum("n").alias("shared_trips"))
+    )
+    for side in ("first", "second"):
+        size = sizes.select(F.col(SOURCE_FILE).alias(f"{side}_file"), F.col("trips").alias(f"{side}_trips"))
+        shared = shared.join(size, f"{side}_file").withColumn(f"{side}_share", F.col("shared_trips") / F.col(f"{side}_trips"))
+    return shared.select("first_file", "second_file", "shared_trips", "first_share", "second_share")

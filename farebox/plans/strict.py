@@ -55,11 +55,9 @@ def filter_impossible_trips(df: DataFrame) -> DataFrame:
     return df.where(nonnegative_total() & plausible_speed())
 
 
-def enrich_with_zones(
-    df: DataFrame, zones: DataFrame, run_time: datetime, broadcast: bool | None = None
-) -> DataFrame:
+def enrich_with_zones(df: DataFrame, zones: DataFrame, run_time: datetime) -> DataFrame:
     """Zone names, rounded duration, pickup date and lineage, as the twelve output columns."""
-    joined = join_zones(df, zones, with_borough=False, broadcast=broadcast)
+    joined = join_zones(df, zones, with_borough=False)
     derived = joined.withColumns(
         {
             DURATION_MINUTES: duration_minutes_rounded(PICKUP, DROPOFF),

@@ -376,6 +376,37 @@ ROWS_OUTSIDE_MAIN_MONTH = f"""WITH {_AUDIT},
      GROUP BY a.filename, main_month"""
 
 
+REJECTION_RUNS_PER_FILE = """SELECT filename, count(DISTINCT timestamp) AS runs, min(timestamp) AS first_rejected_at,
+       max(timestamp) AS last_rejected_at,
+       (SELECT min(reason) FROM load_rejections l WHERE l.filename = r.filename AND l.timestamp = max(r.timestamp)) AS latest_reason
+     FROM load_rejections r GROUP BY filename"""
+
+PARQUET_FILES_PER_PARTITION = r"""WITH parts AS (
+       SELECT regexp_extract(path, '^([^_./][^/]*)/([^_./=][^=/]*)=([^/]*)/([^_./][^/]*[.]parquet)$', ['d', 'c', 'v', 'f']) AS p, size_bytes
+       FROM output_files)
+     SELECT p.d AS dataset, p.c AS partition_column,
+            CASE WHEN p.v <> '__HIVE_DEFAULT_PARTITION__' THEN url_decode(replace(p.v, '+', '%2B')) END AS partition_value,
+            count(*) AS files, sum(size_bytes)::BIGINT AS total_bytes
+     FROM parts WHERE p.f <> '' GROUP BY ALL"""
+
+OUTPUT_WITHOUT_LEDGER_ENTRY = r"""WITH f AS (
+       SELECT path, size_bytes, regexp_matches(path, '/[_.][^/]*/') AS unfinished,
+              url_decode(replace(regexp_extract(path, '/source_file=([^/]*)/', 1), '+', '%2B')) AS file
+       FROM output_files WHERE regexp_matches(path, '^trips_loaded/(.*/)?[^_./][^/]*[.]parquet$'))
+     SELECT path, size_bytes, CASE WHEN unfinished THEN 'unfinished write' ELSE 'not committed' END AS cause
+     FROM f WHERE unfinished OR (file <> '' AND file NOT IN (SELECT filename FROM load_ledger))"""
+
+TRIPS_SHARED_BY_TWO_FILES = f"""WITH {_AUDIT}{_ACCEPTED_ROWS}{_STRICT_CLEAN},
+     n AS (SELECT source_file, count(*) AS trips FROM strict_kept GROUP BY ALL)
+     SELECT a.source_file AS first_file, b.source_file AS second_file, count(*) AS shared_trips,
+            count(*) / any_value(na.trips) AS first_share, count(*) / any_value(nb.trips) AS second_share
+     FROM strict_kept a JOIN strict_kept b ON a.tpep_pickup_datetime = b.tpep_pickup_datetime
+       AND a.PULocationID = b.PULocationID AND a.DOLocationID = b.DOLocationID
+       AND a.VendorID IS NOT DISTINCT FROM b.VendorID AND a.source_file < b.source_file
+     JOIN n na ON na.source_file = a.source_file JOIN n nb ON nb.source_file = b.source_file
+     GROUP BY ALL"""
+
+
 # the rows the load would write for every accepted file, without the load time
 LOADED_TRIPS = f"""{_LOADED} SELECT * FROM loaded"""
 

@@ -14,7 +14,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("trip_records", "inbox_files", "taxi_zones", "load_ledger", "run_log")
+TABLES = ("trip_records", "inbox_files", "taxi_zones", "load_ledger", "run_log", "load_rejections", "output_files")
 
 
 @pytest.fixture(scope="session")

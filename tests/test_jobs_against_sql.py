@@ -50,6 +50,10 @@ CASES = {
     "union_batches": (jobs.union_batches, sql.TWO_BATCHES_UNIONED),
     "quality_drop_report": (jobs.quality_drop_report, sql.STRICT_RULE_DROPS_PER_FILE),
     "strict_lenient_diff": (jobs.strict_lenient_diff, sql.STRICT_VS_LENIENT_PER_FILE),
+    "rejection_history": (jobs.rejection_history, sql.REJECTION_RUNS_PER_FILE),
+    "output_file_layout": (jobs.output_file_layout, sql.PARQUET_FILES_PER_PARTITION),
+    "uncommitted_output": (jobs.uncommitted_output, sql.OUTPUT_WITHOUT_LEDGER_ENTRY),
+    "trips_in_two_files": (jobs.trips_in_two_files, sql.TRIPS_SHARED_BY_TWO_FILES),
     "duplicate_trip_groups": (jobs.duplicate_trip_groups, sql.REPEATED_TRIP_GROUPS),
     "partitions_touched_by_batch": (jobs.partitions_touched_by_batch, sql.DATES_TOUCHED_BY_NEW_FILES),
     "lookup_key_audit": (jobs.lookup_key_audit, sql.LOOKUP_ID_ISSUES),
