@@ -45,13 +45,13 @@ def _numbered(turns: DataFrame) -> DataFrame:
         "conv_id", "chunk",
         F.coalesce(F.bit_xor("part_a").over(before), F.lit(0)).alias("before_a"),
         F.coalesce(F.bit_xor("part_b").over(before), F.lit(0)).alias("before_b"),
-    )
+    )
     upto = within.rowsBetween(Window.unboundedPreceding, 0)
     return placed.join(earlier, ["conv_id", "chunk"]).select(
         "conv_id", "chunk", "turn", "digest", "other_digest", "pos",
         F.bit_xor("a").over(upto).bitwiseXOR(F.col("before_a")).alias("a"),
         F.bit_xor("b").over(upto).bitwiseXOR(F.col("before_b")).alias("b"),
-    )
+    )
 
 
 def maximal_conversations(log: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def maximal_conversations(log: DataFrame) -> DataFrame:
         F.floor(F.col("turn") / CHUNK_TURNS).alias("chunk"),
         F.xxhash64("role", "text").alias("digest"),
         F.xxhash64(F.lit("other"), "text", "role").alias("other_digest"),
-    )
+    )
     digests = turns.select("conv_id", "chunk", "turn", "digest", "other_digest").distinct()
     prefixes = _numbered(digests).checkpoint()
     lengths = prefixes.groupBy("conv_id").agg(F.max(F.struct("pos", "a", "b")).alias("whole")).select("conv_id", "whole.*")

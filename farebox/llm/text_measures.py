@@ -19,7 +19,7 @@ _LOUD = np.isin(_BYTES, list(b"!?"))
 QUALITY_MEASURES = (
     "words", "word_length", "upper", "digits", "prose_marks", "symbols", "loud_marks", "other_letters",
     "distinct_words", "distinct_pairs", "distinct_lines", "line_words", "one_letter_words",
-)
+)
 
 
 def byte_shares(data: bytes, *kinds: np.ndarray) -> list[float]:

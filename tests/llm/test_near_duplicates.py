@@ -60,7 +60,7 @@ def test_odd_rows(spark):
             (6, 49_998, 6, True), (7, 49_999, 6, False), (7, 49_998, 6, False), (None, 1, 4, True),
         ],
         key=str,
-    )
+    )
 
 
 def test_empty_table(spark):

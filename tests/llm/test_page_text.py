@@ -19,7 +19,7 @@ def test_blocks():
     assert [b.text for b in text_blocks(PAGE)] == [
         "Menu", "More", "Buy chairs today.", "On rivers", "The river rose in spring & fell again in May.",
         "Nobody was surprised by that. A link in a sentence.", "© nobody",
-    ]
+    ]
     for odd in (None, "", "<", "<p", "a < b", "</p></div>", "<script>x", "<a href='x>y", "<p>" * 3000 + "deep"):
         assert all(b.text for b in text_blocks(odd))
 

@@ -21,7 +21,7 @@ def vectors():
     return [
         *rows, (400, None), (401, []), (402, [math.nan] * 8), (403, [math.inf] + [0.0] * 7),
         (404, [None] + [1.0] * 7), (None, [1.0] * 8), (500, [1.0, 2.0]), (510, [2.0, 1.0]),
-    ]
+    ]
 
 
 def as_table(spark, rows):
