@@ -4,8 +4,8 @@ The measures are densities of abusive words, how many of them stand near a
 second-person pronoun, capitals, loud punctuation, and words disguised by
 digits or signs inside (``1d1ot``, ``st*pid``), which are also looked up as
 what they stand for. Beside the listed abusive words there is a second
-lexicon: words that labelled toxic documents hold far more often than others
-do. Isotonic regression turns the trees' score into a probability.
+lexicon: words and word beginnings, since abuse is inflected too, that labelled
+toxic documents hold far more often than others do. Isotonic regression turns the trees' score into a probability.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ from farebox.sources.workspace import checkpoint_folder
 MAX_LABELLED_ROWS = 20_000
 TREES = 15
 DEPTH = 3
+#: Letters of a word's beginnings that stand for its inflected forms.
+STEMS = (4, 5, 6)
 #: Log-likelihood ratio from which a word belongs to toxic documents, and most such words.
 LEAST_EVIDENCE = 22.0
 MAX_LEARNED_WORDS = 5_000
@@ -49,6 +51,11 @@ def small_words(text: str | None) -> list[str]:
     return [w.strip(_EDGE).lower() for w in _TOKEN.findall(text)] if text else []
 
 
+def _with_stems(word: str) -> list[str]:
+    """A word and its beginnings, which a dash marks."""
+    return [word, *(word[:n] + "-" for n in STEMS if len(word) > n)]
+
+
 def _evidence(toxic: Column, clean: Column, all_toxic: int, all_clean: int) -> Column:
     """Log-likelihood ratio of a word's share in toxic documents; 0 if it is no greater there."""
     usual = (toxic + clean) / (all_toxic + all_clean)
@@ -56,38 +63,42 @@ def _evidence(toxic: Column, clean: Column, all_toxic: int, all_clean: int) -> C
     return F.when(toxic > usual * all_toxic, 2 * (toxic * F.log(toxic / (usual * all_toxic)) + part)).otherwise(0.0)
 
 
-def learned_words(known: DataFrame) -> dict[str, bool]:
-    """Words typical of toxic documents among ``known(text, label)``.
+def learned_words(known: DataFrame) -> dict[str, tuple[float, float]]:
+    """Words and word beginnings typical of toxic documents among ``known(text, label)``.
 
-    A word maps to whether the evidence for it still holds without any one
-    of the toxic documents that have it.
+    Each maps to the evidence for it, and to what of that is left without one
+    of the toxic documents that have it. Equal texts count once.
     """
-    sizes = dict(known.groupBy("label").count().collect())
+    texts = known.select("text", "label").distinct()
+    sizes = dict(texts.groupBy("label").count().collect())
     toxic, clean = sizes.get(1.0, 0), sizes.get(0.0, 0)
     if not toxic or not clean:
         return {}
-    words = F.pandas_udf(lambda texts: texts.map(lambda t: list(set(small_words(t)))), "array<string>")
+    words = F.pandas_udf(
+        lambda texts: texts.map(lambda t: list({s for w in set(small_words(t)) for s in _with_stems(w)})), "array<string>"
+    )
     rows = (
-        known.select("label", F.explode(words("text")).alias("word"))
+        texts.select("label", F.explode(words("text")).alias("word"))
         .groupBy("word")
         .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
         .where("toxic > 1")
         .withColumn("evidence", _evidence(F.col("toxic"), F.col("clean"), toxic, clean))
-        .withColumn("firm", _evidence(F.col("toxic") - 1, F.col("clean"), toxic, clean) >= LEAST_EVIDENCE)
+        .withColumn("without_one", _evidence(F.col("toxic") - 1, F.col("clean"), toxic, clean))
         .where(F.col("evidence") >= LEAST_EVIDENCE)
         .orderBy(F.desc("evidence"), "word")
         .limit(MAX_LEARNED_WORDS)
     )
-    return {r["word"]: r["firm"] for r in rows.collect()}
+    return {r["word"]: (r["evidence"], r["without_one"]) for r in rows.collect()}
 
 
-def toxicity_measures(texts: pd.Series, labels: pd.Series, learned: dict[str, bool]) -> pd.Series:
+def toxicity_measures(texts: pd.Series, labels: pd.Series, learned: dict[str, tuple[float, float]]) -> pd.Series:
     """For each text an array of measures; all 0 for texts without words.
 
     ``labels`` is 1 for toxic documents that ``learned`` was taken from, so
     that they don't vouch for their own words, else null.
     """
-    firm = {word for word, holds in learned.items() if holds}
+    evidence = {word: found for word, (found, _) in learned.items()}
+    without_own = {word: left for word, (_, left) in learned.items() if left >= LEAST_EVIDENCE}
     insults, threats, pronouns = words_of(INSULTS), words_of(THREATS), words_of(SECOND_PERSON)
     starred = _without_vowels(insults)
 
@@ -101,15 +112,20 @@ def toxicity_measures(texts: pd.Series, labels: pd.Series, learned: dict[str, bo
     def measure(text: str | None, label: float | None) -> list[float]:
         words = _TOKEN.findall(text) if text else []
         if not words:
-            return [0.0] * 13
+            return [0.0] * 15
         small = small_words(text)
         odd = {i: plain(w.lower()) for i, w in enumerate(words) if not w.isalpha() and _DISGUISED.search(w)}
         hidden = {i for i, w in odd.items() if w in insults}
         hits = hidden.copy()
         if not insults.isdisjoint(small):
             hits |= {i for i, w in enumerate(small) if w in insults}
-        marked = firm if label == 1 else learned
-        typical = [i for i, w in enumerate(small) if w in marked]
+        marked = without_own if label == 1 else evidence
+        typical = {}
+        for word in set(small):
+            if found := [marked[s] for s in _with_stems(word) if s in marked]:
+                typical[word] = max(found)
+        times = sum(w in typical for w in small) if typical else 0
+        strength = sorted(typical.values())
         aimed = sum(not pronouns.isdisjoint(small[max(0, i - NEAR) : i + NEAR + 1]) for i in hits)
         harm = sum(w in threats for w in small) if not threats.isdisjoint(small) else 0
         n = len(words)
@@ -120,9 +136,11 @@ def toxicity_measures(texts: pd.Series, labels: pd.Series, learned: dict[str, bo
             1000 * aimed / n,
             1000 * harm / n,
             1000 * len(hidden) / n,
-            1000 * len(typical) / n,
-            np.log1p(len(typical)),
-            len({small[i] for i in typical}),
+            1000 * times / n,
+            np.log1p(times),
+            len(typical),
+            strength[-1] if strength else 0.0,
+            sum(strength) / np.sqrt(n),
             len(odd) / n,
             sum(map(str.isupper, words)) / n,
             (text.count("!") + text.count("?")) / n,
