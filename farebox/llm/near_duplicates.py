@@ -4,18 +4,18 @@ One hash function orders all shingles. A document keeps the ``sketch_size``
 smallest hashes of its set, its bottom-k sketch, and the work goes in steps:
 
 1. documents with equal sets form one class, which its least id stands for;
-2. an inverted list holds the classes whose sketches share a run of
-   neighbouring values, and every class of a list is paired with one hub, so
-   a list of n classes gives n pairs however long it is;
-3. the union of both sketches estimates a pair's similarity, and pairs far
-   below the threshold go;
+2. a class enters the inverted lists of its rarest shingles only, as many as
+   it takes for similar sets to meet in one, so a passage that many documents
+   quote makes a long list of those alone that hold little else;
+3. the classes of a list are paired with a hub, and the union of both sketches
+   estimates each pair's similarity; classes far from the hub, and those near
+   enough to it to have such partners, meet further hubs, ever more at a time;
 4. the classes around a hub are compared exactly, on full sets, by a product
    of their membership matrices, in blocks of bounded size;
 5. links become components.
 
-If both sets fit in their sketches, similar sets always share a run of
-``shared_run`` values, since so few values of their union can break the order.
-For larger sets the chance that a linked pair shares no run is below 1e-8.
+If both sets fit in their sketches, similar sets always meet in a list. For
+larger sets the chance that a linked pair meets in none is below 1e-8.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.llm.components import connected_components
@@ -34,8 +34,14 @@ from farebox.llm.shingles import shingle_hashes
 from farebox.sources.workspace import checkpoint_folder
 
 SKETCH_SIZE = 48
-#: Pairs whose estimate is this far below the threshold are no family.
-ESTIMATE_MARGIN = 0.35
+#: Error allowed for in the estimates of two sets' similarities with a hub.
+ESTIMATE_ERROR = 0.25
+#: Chance that two similar sets share less of their sketches than is counted on.
+MISS_CHANCE = 1e-8
+#: Shingles whose frequency is told apart, the most frequent ones.
+FREQUENT = 100_000
+#: By how much the hubs of a list grow from round to round.
+MORE_HUBS = 8
 #: Most classes and most shingles that one block of a family holds.
 BLOCK_SETS = 2048
 BLOCK_SHINGLES = 2_000_000
@@ -43,11 +49,20 @@ BLOCK_SHINGLES = 2_000_000
 SALTS = 16
 
 
-def shared_run(percent: int) -> int:
-    """Length of the run of neighbours that sets of this similarity always share."""
-    return min(
-        math.ceil((math.ceil(100 * gaps / (100 - percent)) - gaps) / (gaps + 1)) for gaps in range(1, 50)
-    )
+def list_count(size: int, percent: int, sketch_size: int) -> int:
+    """Of how many of its rarest shingles a sketch of ``size`` enters the lists.
+
+    Two sketches that share more values than either leaves out have one of
+    the entered values in common, whatever order tells which are rare.
+    """
+    if 100 * size <= percent * sketch_size:  # no similar set exceeds its sketch
+        return size - math.ceil(percent * size / 100) + 1
+    share, chance, common = percent / 100, 0.0, 0
+    while True:
+        chance += math.comb(sketch_size, common) * share**common * (1 - share) ** (sketch_size - common)
+        if chance >= MISS_CHANCE:
+            return max(1, size - max(common, 1) + 1)
+        common += 1
 
 
 def _sketcher(width: int, sketch_size: int):
@@ -118,30 +133,98 @@ def _family_linker(percent: int):
     return link
 
 
-def _candidates(classes: DataFrame, percent: int, sketch_size: int) -> DataFrame:
-    """``(id, hub)``: classes that may be similar to their inverted lists' hubs."""
-    run = shared_run(percent)
-    places = F.when(F.size("sketch") >= run, F.sequence(F.lit(0), F.size("sketch") - run))
-    runs = classes.select(
-        "id",
-        F.explode(F.transform(places, lambda i: F.xxhash64(*(F.get("sketch", i + k) for k in range(run))))).alias("list"),
-    ).withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(SALTS)))
-    hubs = (
-        runs.groupBy("list")
-        .agg(F.min(F.struct(F.xxhash64("id").alias("order"), "id")).alias("hub"), F.count(F.lit(1)).alias("n"))
+def _lists(classes: DataFrame, percent: int, sketch_size: int) -> DataFrame:
+    """``(list, id)``: the classes of each inverted list, of lists with equal classes only one."""
+    frequent = (
+        classes.select(F.explode("sketch").alias("value"))
+        .groupBy("value")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where("n > 2")
+        .orderBy(F.desc("n"), "value")
+        .limit(FREQUENT)
+        .toPandas()
+        .sort_values("value")
+    )
+    # The last value ends the search; its count of 0 is that of all rare ones.
+    values = np.append(frequent["value"].to_numpy(np.int64), np.iinfo(np.int64).max)
+    counts = np.append(frequent["n"].to_numpy(np.int64), 0)
+    entered = [0] + [list_count(n, percent, sketch_size) for n in range(1, sketch_size + 1)]
+
+    def rarest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            chosen = []
+            for sketch in batch["sketch"]:
+                place = np.searchsorted(values, sketch)
+                often = np.where(values[place] == sketch, counts[place], 0)
+                chosen.append(sketch[np.lexsort((sketch, often))[: entered[len(sketch)]]])
+            yield pd.DataFrame({"id": batch["id"], "lists": chosen})
+
+    rows = (
+        classes.select("id", "sketch")
+        .mapInPandas(rarest, "id long, lists array<long>")
+        .select("id", F.explode("lists").alias("list"))
+    )
+    lists = (
+        rows.groupBy("list")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.bit_xor(F.xxhash64("id")).alias("mark"),
+            F.bit_xor(F.xxhash64(F.lit(1), "id")).alias("other_mark"),
+        )
         .where("n > 1")
-        .select("list", F.col("hub.id").alias("hub"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))).alias("salt"))
+        .groupBy("n", "mark", "other_mark")
+        .agg(F.min("list").alias("list"))
     )
-    pairs = runs.join(hubs, ["list", "salt"]).where("id <> hub").select("id", "hub").distinct()
-    least = max(0, percent / 100 - ESTIMATE_MARGIN)
+    return rows.join(lists.select("list"), "list").select("list", "id")
+
+
+def _candidates(classes: DataFrame, percent: int, sketch_size: int) -> DataFrame:
+    """``(id, hub)``: families around hubs, so that similar classes are in one together.
+
+    A class leaves a list as a hub, having met all others, or when its estimate
+    with a hub reaches the threshold: what is similar to it is then at most
+    twice the link distance from the hub, which the least estimate allows for.
+    A list ends when one hub accepts all that is left of it.
+    """
+    near = percent / 100
+    least = max(0.01, 2 * near - 1 - ESTIMATE_ERROR)
+    sketches = classes.select("id", "sketch")
+    hub_sketches = classes.select(F.col("id").alias("hub"), F.col("sketch").alias("hub_sketch"))
     union = F.slice(F.array_sort(F.array_union("sketch", "hub_sketch")), 1, sketch_size)
     both = F.size(F.array_intersect(F.array_intersect(union, "sketch"), "hub_sketch"))
-    return (
-        pairs.join(classes.select("id", "sketch"), "id")
-        .join(classes.select(F.col("id").alias("hub"), F.col("sketch").alias("hub_sketch")), "hub")
-        .where(both >= least * F.size(union))
-        .select("id", "hub")
-    )
+    salts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long")))
+    in_turn = Window.partitionBy("list").orderBy(F.xxhash64("id"), "id")
+
+    rows = _lists(classes, percent, sketch_size).checkpoint()
+    found, n_hubs = None, 1
+    while found is None or not rows.isEmpty():
+        hubs = rows.withColumn("turn", F.row_number().over(in_turn)).where(F.col("turn") <= n_hubs).drop("turn")
+        met = (
+            rows.withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(SALTS)))
+            .join(hubs.select("list", F.col("id").alias("hub"), salts.alias("salt")), ["list", "salt"])
+            .where("id <> hub")
+            .select("list", "id", "hub")
+        )
+        family = (
+            met.select("id", "hub")
+            .distinct()
+            .join(sketches, "id")
+            .join(hub_sketches, "hub")
+            .select("id", "hub", (both / F.size(union)).alias("estimate"))
+            .where(F.col("estimate") >= least)
+            .checkpoint()
+        )
+        found = family if found is None else found.unionByName(family)
+        judged = met.join(family, ["id", "hub"], "left")
+        ended = judged.groupBy("list", "hub").agg(F.count_if(F.col("estimate").isNull()).alias("far")).where("far = 0")
+        gone = judged.where(F.col("estimate") >= near).select("list", "id").unionByName(hubs)
+        rows = (
+            rows.join(gone.distinct(), ["list", "id"], "left_anti")
+            .join(ended.select("list").distinct(), "list", "left_anti")
+            .checkpoint()
+        )
+        n_hubs *= MORE_HUBS
+    return found.select("id", "hub").distinct()
 
 
 def near_duplicates(

@@ -1,11 +1,12 @@
 """Components of near-copies against all pairs compared."""
 
+import math
 import random
 
 import pytest
 
 from farebox.llm.components import connected_components
-from farebox.llm.near_duplicates import near_duplicates, shared_run
+from farebox.llm.near_duplicates import list_count, near_duplicates
 from farebox.llm.shingles import shingle_hashes
 
 SCHEMA = "doc_id long, text string, component_id string, kept int"
@@ -67,9 +68,38 @@ def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
-def test_runs_that_similar_sets_share():
-    assert shared_run(85) == 3
-    assert shared_run(80) == 2
+def test_links_within_a_quoted_passage(spark):
+    """Short near-copies that many longer, otherwise unlike documents quote."""
+    source = random.Random(7)
+
+    def words(n):
+        return [f"w{source.randrange(10**9)}" for _ in range(n)]
+
+    texts = []
+    for _ in range(8):
+        passage = words(11)
+        texts += [passage + words(8) for _ in range(60)] + [passage, passage[:-1]]
+    source.shuffle(texts)
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    table = spark.createDataFrame([(*r, "x", 0) for r in rows], SCHEMA)
+    got = {r.doc_id: r.component_id for r in near_duplicates(table).collect()}
+    want = all_pairs(rows, 5, 80)
+    assert sum(i != c for i, c in want.items()) == 8
+    assert got == want
+
+
+@pytest.mark.parametrize("percent", [80, 85])
+def test_similar_sets_meet_in_a_list(percent):
+    for a in range(1, 49):
+        for b in range(a, 100 * a // percent + 1):
+            common = math.ceil(percent * (a + b) / (100 + percent))
+            if common <= a:
+                sketch = min(b, 48)
+                shared = common - (b - sketch)
+                assert shared > a - list_count(a, percent, 48)
+                assert shared > sketch - list_count(sketch, percent, 48)
+    assert list_count(1, percent, 48) == 1
+    assert list_count(48, percent, 48) < 30
 
 
 def test_components_of_a_long_path(spark):
