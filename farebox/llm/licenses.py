@@ -1,8 +1,9 @@
 """Licences of files: from their own notices, or from the folders above them.
 
-Every line of a file, and every licence file as a whole, is compared with
-known notices by the cosine of sparse TF-IDF vectors; how rare a word is comes
-from all files. A file without a notice of its own takes the licence of the
+Every line of a file, every passage as long as a notice that has one of its
+telling words in the same place, and every licence file as a whole, is compared
+with known notices by the cosine of sparse TF-IDF vectors; how rare a word is
+comes from all files. Passages run over line ends and comment signs. A file without a notice of its own takes the licence of the
 nearest folder above it that holds a licence file.
 """
 
@@ -42,7 +43,9 @@ class NoticeMatcher:
         self.rarity = {
             t: math.log((files + 2) / (found_in.get(t, 0) + 1)) for _, text in templates for t in terms(text)
         }
-        self.notices = [(name, *self.vector(terms(text))) for name, text in templates]
+        self.least = least
+        self.words = [terms(text) for _, text in templates]
+        self.notices = [(name, *self.vector(words)) for (name, _), words in zip(templates, self.words)]
         self.by_term: dict[str, list[int]] = {}
         for i, (_, weights, _) in enumerate(self.notices):
             for term in weights:
@@ -78,6 +81,29 @@ class NoticeMatcher:
             default=(0.0, None),
         )
 
+    def passages(self, text: str) -> Iterator[str]:
+        """Passages of a text that may be notices, wherever its lines end."""
+        words = terms(text)
+        present = self.telling.intersection(words)
+        if not present:
+            return
+        every = set(words)
+        places: dict[str, list[int]] = {}
+        for place, word in enumerate(words):
+            if word in present:
+                places.setdefault(word, []).append(place)
+        spans = set()
+        for notice, (_, weights, length) in zip(self.words, self.notices):
+            # The cosine can't exceed the share of the notice that the text has words of.
+            if sum(weights[t] ** 2 for t in every.intersection(weights)) < (self.least * length) ** 2:
+                continue
+            for offset, word in enumerate(notice):
+                for place in places.get(word, ()):
+                    start = place - offset
+                    spans.add((max(0, start), start + len(notice)))
+        for start, end in sorted(spans):
+            yield " ".join(words[start:end])
+
 
 def _term_counts(files: DataFrame, wanted: frozenset[str]) -> dict[str, int]:
     """In how many files each wanted term occurs."""
@@ -118,7 +144,7 @@ def scan_licenses(
         for batch in batches:
             found = []
             for path, text in zip(batch["path"], batch["text"]):
-                parts = (text or "").splitlines()
+                parts = [*(text or "").splitlines(), *matcher.passages(text or "")]
                 if path and re.search(LICENSE_FILE, path.rpartition("/")[2]):
                     parts.append(text or "")
                 found.append(max(map(matcher.best, parts), key=lambda f: f[0], default=(0.0, None)))

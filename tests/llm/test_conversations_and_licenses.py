@@ -1,6 +1,9 @@
 """Collapsed chat logs and scanned licences on rows made up for these tests."""
 
+import textwrap
+
 from farebox.llm.conversations import maximal_conversations
+from farebox.llm.license_texts import LICENSE_TEXTS
 from farebox.llm.licenses import scan_licenses
 
 LOG = "conv_id long, turn long, role string, text string, part int, pos int"
@@ -55,3 +58,20 @@ def test_licences_come_from_the_nearest_folder(spark):
         key=str,
     )
     assert scan_licenses(table.limit(0)).count() == 0
+
+
+def test_notices_across_and_within_lines(spark):
+    notice = max((text for name, text in LICENSE_TEXTS if name == "MIT"), key=len)
+    code = "\n".join(f"value{i} = read(software, {i})" for i in range(40))
+    files = {
+        "LICENSE": "Licensed under the Apache License, Version 2.0.",
+        "wrapped.py": "\n".join(f"# {line}" for line in textwrap.wrap(notice, 30)) + "\n" + code,
+        "one_line.js": code.replace("\n", ";") + "; /* Released under the MIT License. */ " + code.replace("\n", ";"),
+        "plain.py": code,
+    }
+    rows = [*files.items(), *((f"more/{i}.txt", "Some software and a text of other words.") for i in range(20))]
+    got = {r.path: r for r in scan_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert [(got[p].license, got[p].origin) for p in files] == [
+        ("Apache-2.0", "own"), ("MIT", "own"), ("MIT", "own"), ("Apache-2.0", "inherited"),
+    ]
+    assert got["wrapped.py"].similarity > 0.99
