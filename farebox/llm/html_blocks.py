@@ -13,12 +13,19 @@ _MARKUP = re.compile(
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _WORDS = re.compile(r"[a-z]+")
 
+#: Formulas, which stand within sentences, and their parts.
+MATH = frozenset(
+    "math maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms "
+    "mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split()
+)
+#: Other notations of a formula that is there already.
+ANNOTATIONS = frozenset(("annotation", "annotation-xml"))
 #: Elements whose content is no text to read.
-UNREAD = frozenset("script style template noscript iframe svg math object select textarea title".split())
+UNREAD = ANNOTATIONS | frozenset("script style template noscript iframe svg object select textarea title".split())
 #: Elements without content.
-VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+VOID = frozenset("area base br col embed hr img input link meta mprescripts mspace none source track wbr".split())
 #: Elements within a line of text; all others begin and end a block.
-INLINE = frozenset(
+INLINE = MATH | ANNOTATIONS | frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q ruby rt rp s samp small span strong sub sup "
     "time tt u var wbr img".split()
 )

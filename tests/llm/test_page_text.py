@@ -67,3 +67,13 @@ def test_pages(spark, repeat):
     assert (by_id[2], by_id[3], by_id[4]) == ("", "", "")
     assert by_id[None].count("One more line of the story.") == 5_000
     assert extract_main_text(table.limit(0)).count() == 0
+
+
+def test_formulas_stay_in_their_sentence():
+    page = (
+        "<p>So <math><semantics><mrow><mi>a</mi><mo>=</mo><mn>2</mn><mspace/><mi>b</mi></mrow>"
+        '<annotation encoding="TeX">a = 2 b</annotation></semantics></math> holds.</p><p>Next.</p>'
+    )
+    blocks = text_blocks(page)
+    assert [b.text for b in blocks] == ["So a=2b holds.", "Next."]
+    assert [name for name, _ in blocks[1].around] == ["p"]
