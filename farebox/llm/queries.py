@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from farebox.llm.bit_slices import top_scores
 from farebox.llm.bpe import encode_and_decode
+from farebox.llm.conversation_tree import conversation_tree, end_digests
 from farebox.llm.conversations import maximal_conversations
 from farebox.llm.mixing import mix_sources
 from farebox.llm.near_duplicates import near_duplicates
 from farebox.llm.page_text import extract_main_text
 from farebox.llm.quality import fit_quality
+from farebox.llm.repeats import remove_repeats
 from farebox.llm.rotated_codes import nearest_by_codes
+from farebox.llm.spelling import spelling_variants, word_counts
 from farebox.llm.toxicity import fit_toxicity
 from farebox.sources.tables import read_table
 
@@ -86,3 +89,29 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
 def whole_conversations(spark: SparkSession, folder: str) -> DataFrame:
     """The logged conversations that no longer one continues, as training text."""
     return maximal_conversations(read_table(spark, folder, "conversations"))
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without its repeated passages of 200 bytes, as a digest."""
+    cut = remove_repeats(read_table(spark, folder, "documents"), width=200)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    return cut.select(
+        "doc_id",
+        (F.octet_length("kept") + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def misspelt_words(docs: DataFrame) -> DataFrame:
+    """Words of at least 7 letters that occur twice, with the frequent words they may be misspelt from."""
+    return spelling_variants(word_counts(docs, least_letters=7, least_count=2), ratio=10)
+
+
+def shared_openings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every opening that conversations have, with totals and a digest of the conversations that end there."""
+    tree, ends = conversation_tree(turns, conversations)
+    return tree.join(end_digests(ends), ["conv_id", "depth"], "left").withColumn(
+        "ends_sha256", F.coalesce("ends_sha256", F.sha2(F.lit("").cast("binary"), 256))
+    )
