@@ -10,9 +10,9 @@ the next, so ``width`` bytes take about log2(``width``) steps. A passage of
 Buckets of the whole corpus are counted by Spark, and most suffixes needn't
 take part:
 
-1. each run of ``width`` bytes is represented by the least bucket of ``GRAM``
-   bytes within it, which neighbouring runs share; runs that share theirs
-   with no other place are unique, and drop out;
+1. each run of ``width`` bytes is represented by the least bucket of three
+   quarters as many bytes within it, which neighbouring runs share; runs that
+   share theirs with no other place are unique, and drop out;
 2. stretches of neighbouring runs that occur twice as a whole are repeated;
 3. only where a bucket holds stretches that differ, as at the ends of a shared
    passage, are the runs refined to their full depth and counted one by one.
@@ -30,8 +30,6 @@ from pyspark.sql import functions as F
 from farebox.llm.stored import stored
 from farebox.sources.workspace import new_work_folder
 
-#: Bytes of the first buckets.
-GRAM = 32
 #: Suffixes of one text that are refined at a time.
 PIECE = 1 << 20
 
@@ -71,7 +69,7 @@ def stretches(data: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
     distance, each run is a stretch of its own. ``run_ids`` has the identifier
     of every run.
     """
-    gram = min(GRAM, width)
+    gram = max(1, width * 3 // 4)
     grams = _doubled(_BYTE_IDS[data], 1, gram, refine)
     run_ids = _doubled(grams, gram, width, refine)
     least = _doubled(grams, 1, width - gram + 1, _least)
@@ -102,7 +100,7 @@ def _samples(width: int):
                 rows.append(np.unique(np.concatenate(found, axis=1), axis=1, return_counts=True))
             yield pd.DataFrame(
                 {
-                    "text_id": batch["text_id"],
+                    "text": batch["text"],
                     "bucket": [pairs[0] for pairs, _ in rows],
                     "content": [pairs[1] for pairs, _ in rows],
                     "n": [n for _, n in rows],
@@ -162,49 +160,53 @@ def repeated_spans(texts: DataFrame, width: int = 200) -> DataFrame:
     Texts that are shorter than ``width`` or without repeats have no row.
     """
     folder = new_work_folder(texts.sparkSession, "repeats")
-    long = texts.where(F.octet_length("data") >= width)
-    sampled = long.mapInPandas(_samples(width), "text_id binary, bucket array<long>, content array<long>, n array<long>").select(
-        "text_id", F.inline(F.arrays_zip("bucket", "content", "n"))
+    # Texts whose short hashes are equal only read each other's marks, which hold for every text.
+    long = texts.where(F.octet_length("data") >= width).withColumn("text", F.xxhash64("data"))
+    sampled = long.select("text", "data").mapInPandas(
+        _samples(width), "text long, bucket array<long>, content array<long>, n array<long>"
+    ).select(
+        "text", F.inline(F.arrays_zip("bucket", "content", "n"))
     )
     shared = sampled.groupBy("bucket").agg(F.sum("n").alias("n")).where("n > 1").select("bucket")
     hits = stored(
-        sampled.join(shared, "bucket").groupBy("text_id", "bucket", "content").agg(F.sum("n").alias("n")), folder, "hits"
+        sampled.join(shared, "bucket").groupBy("text", "bucket", "content").agg(F.sum("n").alias("n")), folder, "hits"
     )
 
-    contents = hits.groupBy("bucket", "content").agg(F.sum("n").alias("n"), F.min("text_id").alias("speaker"))
+    contents = hits.groupBy("bucket", "content").agg(F.sum("n").alias("n"), F.min("text").alias("speaker"))
     differing = contents.groupBy("bucket").agg((F.count(F.lit(1)) > 1).alias("differs"))
     # One text of each content counts its runs, if the bucket has other contents.
     marks = (
         hits.drop("n")
         .join(contents.join(differing, "bucket"), ["bucket", "content"])
         .select(
-            "text_id",
+            "text",
             F.struct(
-                "bucket", "content", (F.col("n") > 1).alias("whole"), (F.col("differs") & (F.col("text_id") == F.col("speaker"))).alias("counts")
+                "bucket", "content", (F.col("n") > 1).alias("whole"), (F.col("differs") & (F.col("text") == F.col("speaker"))).alias("counts")
             ).alias("mark"),
         )
-        .groupBy("text_id")
+        .groupBy("text")
         .agg(F.collect_list("mark").alias("marks"))
     )
     resolved = stored(
         long.dropDuplicates(["text_id"])
-        .join(marks, "text_id")
+        .join(marks, "text")
         .mapInPandas(
             _resolver(width),
             "text_id binary, spans array<struct<start: long, end: long>>, place array<long>, bucket array<long>, run_id array<long>, asks array<boolean>",
-        ),
+        )
+        .withColumn("number", F.monotonically_increasing_id()),
         folder,
         "resolved",
     )
-    runs = resolved.select("text_id", F.inline(F.arrays_zip("place", "bucket", "run_id", "asks")))
+    runs = resolved.select("number", F.inline(F.arrays_zip("place", "bucket", "run_id", "asks")))
     twice = runs.groupBy("bucket", "run_id").agg(F.count(F.lit(1)).alias("n"), F.bool_or("asks").alias("asked"))
     answers = (
         runs.where("asks")
         .join(twice.where("n > 1 AND asked"), ["bucket", "run_id"])
-        .groupBy("text_id")
+        .groupBy("number")
         .agg(F.collect_list("place").alias("places"))
     )
-    found = resolved.select("text_id", "spans").join(answers, "text_id", "left")
+    found = resolved.select("number", "text_id", "spans").join(answers, "number", "left").drop("number")
     return found.where("size(spans) > 0 OR places IS NOT NULL")
 
 
