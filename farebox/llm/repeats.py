@@ -10,8 +10,8 @@ the next, so ``width`` bytes take about log2(``width``) steps. A passage of
 Buckets of the whole corpus are counted by Spark, and most suffixes needn't
 take part:
 
-1. each run of ``width`` bytes is represented by the least bucket of three
-   quarters as many bytes within it, which neighbouring runs share; runs that
+1. each run of ``width`` bytes is represented by the least bucket of five
+   eighths as many bytes within it, which neighbouring runs share; runs that
    share theirs with no other place are unique, and drop out;
 2. stretches of neighbouring runs that occur twice as a whole are repeated;
 3. only where a bucket holds stretches that differ, as at the ends of a shared
@@ -69,14 +69,15 @@ def stretches(data: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
     distance, each run is a stretch of its own. ``run_ids`` has the identifier
     of every run.
     """
-    gram = max(1, width * 3 // 4)
+    gram = max(1, width * 5 // 8)
     grams = _doubled(_BYTE_IDS[data], 1, gram, refine)
     run_ids = _doubled(grams, gram, width, refine)
     least = _doubled(grams, 1, width - gram + 1, _least)
     start = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1])
-    order = np.argsort(run_ids, kind="stable")
-    equal = run_ids[order[1:]] == run_ids[order[:-1]]
-    if equal.any():
+    ascending = np.sort(run_ids)
+    if (ascending[1:] == ascending[:-1]).any():
+        order = np.argsort(run_ids, kind="stable")
+        equal = run_ids[order[1:]] == run_ids[order[:-1]]
         number = np.searchsorted(start, order, "right")
         periodic = np.unique(number[1:][equal & (number[1:] == number[:-1])])
         every = np.arange(len(run_ids))
@@ -96,16 +97,10 @@ def _samples(width: int):
         for batch in batches:
             rows = []
             for data in batch["data"]:
-                found = [np.stack(stretches(piece, width)[1:3]) for _, piece in _pieces(data, width)]
-                rows.append(np.unique(np.concatenate(found, axis=1), axis=1, return_counts=True))
-            yield pd.DataFrame(
-                {
-                    "text": batch["text"],
-                    "bucket": [pairs[0] for pairs, _ in rows],
-                    "content": [pairs[1] for pairs, _ in rows],
-                    "n": [n for _, n in rows],
-                }
-            )
+                bucket, content = np.concatenate([np.stack(stretches(piece, width)[1:3]) for _, piece in _pieces(data, width)], axis=1)
+                content, first, n = np.unique(content, return_index=True, return_counts=True)
+                rows.append((bucket[first], content, n))
+            yield pd.DataFrame(rows, columns=["bucket", "content", "n"], index=batch.index).assign(text=batch["text"])
 
     return sample
 
