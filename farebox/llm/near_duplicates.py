@@ -3,17 +3,20 @@
 One hash function orders all shingles. A document keeps the ``sketch_size``
 smallest hashes of its set, its bottom-k sketch, and the work goes in steps:
 
-1. documents with equal sets form one class, which its least id stands for;
+1. documents with equal sets form one class;
 2. a class enters the inverted lists of its rarest shingles only, as many as
    it takes for similar sets to meet in one, so a passage that many documents
    quote makes a long list of those alone that hold little else;
-3. the classes of a list are paired with a hub, and the union of both sketches
-   estimates each pair's similarity; classes far from the hub, and those near
-   enough to it to have such partners, meet further hubs, ever more at a time;
-4. the classes around a hub are compared exactly, on full sets, by a product
-   of their membership matrices, in blocks of bounded size;
+3. the sketches of a list are compared, those of sizes that allow the
+   similarity, and the union of two sketches estimates it. What may be similar,
+   in any list, forms a family;
+4. the classes of a family are compared exactly, on full sets;
 5. links become components.
 
+Comparing means one product of membership matrices for a whole block of sets.
+A task gets a bounded number of sets, long lists and large families are dealt to
+several, and no pair is ever a row: each task returns a group for each set.
+
 If both sets fit in their sketches, similar sets always meet in a list. For
 larger sets the chance that a linked pair meets in none is below 1e-8.
 """
@@ -21,7 +24,8 @@ larger sets the chance that a linked pair meets in none is below 1e-8.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -34,19 +38,17 @@ from farebox.llm.shingles import shingle_hashes
 from farebox.sources.workspace import checkpoint_folder
 
 SKETCH_SIZE = 48
-#: Error allowed for in the estimates of two sets' similarities with a hub.
+#: Error allowed for in the estimate of two sets' similarity.
 ESTIMATE_ERROR = 0.25
 #: Chance that two similar sets share less of their sketches than is counted on.
 MISS_CHANCE = 1e-8
 #: Shingles whose frequency is told apart, the most frequent ones.
 FREQUENT = 100_000
-#: By how much the hubs of a list grow from round to round.
-MORE_HUBS = 8
-#: Most classes and most shingles that one block of a family holds.
+#: Most sets, and most values of sets, that are compared with each other at once.
 BLOCK_SETS = 2048
-BLOCK_SHINGLES = 2_000_000
-#: Rows that one task of a join with a frequent list or hub is split into.
-SALTS = 16
+BLOCK_VALUES = 2_000_000
+#: Values of sets that a task gets, from several groups if they are small.
+TASK_VALUES = 250_000
 
 
 def list_count(size: int, percent: int, sketch_size: int) -> int:
@@ -85,17 +87,18 @@ def _set_reader(width: int):
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [shingle_hashes(t, width).tobytes() for t in batch["text"]]
-            yield batch.drop(columns="text").assign(shingles=sets)
+            # An id may stand for several texts; only one has this set.
+            right = [xxhash.xxh3_128_digest(s) == key for s, key in zip(sets, batch["set_key"])]
+            yield batch.assign(values=sets)[right].drop(columns=["text", "set_key"])
 
     return read
 
 
-def similar_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set the least index that it reaches over links of enough similarity."""
+def common_values(sets: list[np.ndarray]) -> np.ndarray:
+    """How many values each two of the ``sets`` share."""
     n = len(sets)
-    sizes = np.array([len(s) for s in sets], np.int64)
-    row = np.repeat(np.arange(n), sizes)
-    values, column, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(n), [len(s) for s in sets])
+    _, column, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = counts > 1
     number = np.cumsum(shared) - 1
     keep = shared[column]
@@ -106,31 +109,81 @@ def similar_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     step = 1024
     for start in range(0, int(shared.sum()), step):
         a, b = np.searchsorted(column, [start, start + step])
-        member = np.zeros((n, step), np.float32)
+        member = np.zeros((n, min(step, b - a)), np.float32)
         member[row[a:b], column[a:b] - start] = 1
         common += member @ member.T
-    label = np.arange(n)
-    linked = np.empty((n, n), bool)
-    for i in range(n):
-        both = common[i].astype(np.int64)
-        linked[i] = 100 * both >= percent * (sizes[i] + sizes - both)
+    np.fill_diagonal(common, [len(s) for s in sets])
+    return common.astype(np.int64)
+
+
+def least_reached(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links the least row that they reach; each row is linked with itself."""
+    label = np.arange(len(linked))
     while True:
-        least = np.array([label[linked[i]].min(initial=label[i]) for i in range(n)])
+        least = np.where(linked, label, len(label)).min(axis=1)
         least = least[least]
         if (least == label).all():
             return label
         label = least
 
 
-def _family_linker(percent: int):
-    def link(family: pd.DataFrame) -> pd.DataFrame:
-        family = family.sort_values("id")
-        ids = family["id"].to_numpy()
-        label = similar_groups([np.frombuffer(s, np.int64) for s in family["shingles"]], percent)
-        linked = label != np.arange(len(ids))
-        return pd.DataFrame({"a": ids[linked], "b": ids[label[linked]]})
+def similar_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which two sets share enough of their union."""
+    common, size = common_values(sets), np.array([len(s) for s in sets])
+    return 100 * common >= percent * (size[:, None] + size - common)
 
-    return link
+
+def alike_sketches(sketches: list[np.ndarray], sketch_size: int, least: float) -> np.ndarray:
+    """Which two sketches have an estimated similarity of at least ``least``.
+
+    Up to the lesser of their last values both sketches are complete, so what
+    they hold up to there is a fair sample of the union.
+    """
+    common = common_values(sketches)
+    last = np.array([s[-1] if len(s) == sketch_size else np.iinfo(np.int64).max for s in sketches])
+    known = np.stack([np.searchsorted(s, last, "right") for s in sketches])
+    return common >= least * (known + known.T - common)
+
+
+def _grouper(compare: Callable[[list[np.ndarray]], np.ndarray]):
+    """Group the sets of each block that ``compare`` links, naming a group by its least id."""
+
+    def group(rows: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        block = ["key", "block_a", "block_b"]
+        rows = rows.drop_duplicates([*block, "id"]).sort_values([*block, "id"])
+        ids = rows["id"].to_numpy()
+        values = [np.frombuffer(v, np.int64) if isinstance(v, bytes) else v for v in rows["values"]]
+        place = rows[block].to_numpy()
+        edges = np.flatnonzero((place[1:] != place[:-1]).any(axis=1)) + 1
+        for a, b in zip([0, *edges], [*edges, len(rows)]):
+            if b - a > 1:
+                label = least_reached(compare(values[a:b]))
+                linked = np.isin(label, label[label != np.arange(b - a)])
+                found.append(np.stack([ids[a:b][linked], ids[a:b][label[linked]]]))
+        pairs = np.concatenate([np.empty((2, 0), np.int64), *found], axis=1)
+        return pd.DataFrame({"a": pairs[0], "b": pairs[1]}).drop_duplicates()
+
+    return group
+
+
+def _dealt(members: DataFrame) -> DataFrame:
+    """Deal ``(key, id, size)`` to tasks, so that any two ids of a key meet in one.
+
+    A key whose members exceed a block is dealt to one task for each two of its
+    blocks; small keys share a task.
+    """
+    blocks = members.groupBy("key").agg(
+        F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_SETS, F.sum("size") / BLOCK_VALUES)).alias("blocks")
+    )
+    tasks = max(1, math.ceil((members.agg(F.sum("size")).first()[0] or 0) / TASK_VALUES))
+    own, other = F.pmod(F.xxhash64("id"), "blocks"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    return (
+        members.join(blocks, "key")
+        .select("key", "id", own.alias("own"), other.alias("other"))
+        .select("key", "id", F.least("own", "other").alias("block_a"), F.greatest("own", "other").alias("block_b"))
+        .withColumn("task", F.pmod(F.xxhash64("key", "block_a", "block_b"), F.lit(tasks)))
+    )
 
 
 def _lists(classes: DataFrame, percent: int, sketch_size: int) -> DataFrame:
@@ -178,53 +231,23 @@ def _lists(classes: DataFrame, percent: int, sketch_size: int) -> DataFrame:
     return rows.join(lists.select("list"), "list").select("list", "id")
 
 
-def _candidates(classes: DataFrame, percent: int, sketch_size: int) -> DataFrame:
-    """``(id, hub)``: families around hubs, so that similar classes are in one together.
+def _compared(members: DataFrame, values: DataFrame, compare: Callable) -> DataFrame:
+    """``(id, component)``: what links between the members of each key connect."""
+    links = members.join(values, "id").groupBy("task").applyInPandas(_grouper(compare), "a long, b long")
+    return connected_components(links)
 
-    A class leaves a list as a hub, having met all others, or when its estimate
-    with a hub reaches the threshold: what is similar to it is then at most
-    twice the link distance from the hub, which the least estimate allows for.
-    A list ends when one hub accepts all that is left of it.
-    """
-    near = percent / 100
-    least = max(0.01, 2 * near - 1 - ESTIMATE_ERROR)
-    sketches = classes.select("id", "sketch")
-    hub_sketches = classes.select(F.col("id").alias("hub"), F.col("sketch").alias("hub_sketch"))
-    union = F.slice(F.array_sort(F.array_union("sketch", "hub_sketch")), 1, sketch_size)
-    both = F.size(F.array_intersect(F.array_intersect(union, "sketch"), "hub_sketch"))
-    salts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long")))
-    in_turn = Window.partitionBy("list").orderBy(F.xxhash64("id"), "id")
-
-    rows = _lists(classes, percent, sketch_size).checkpoint()
-    found, n_hubs = None, 1
-    while found is None or not rows.isEmpty():
-        hubs = rows.withColumn("turn", F.row_number().over(in_turn)).where(F.col("turn") <= n_hubs).drop("turn")
-        met = (
-            rows.withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(SALTS)))
-            .join(hubs.select("list", F.col("id").alias("hub"), salts.alias("salt")), ["list", "salt"])
-            .where("id <> hub")
-            .select("list", "id", "hub")
-        )
-        family = (
-            met.select("id", "hub")
-            .distinct()
-            .join(sketches, "id")
-            .join(hub_sketches, "hub")
-            .select("id", "hub", (both / F.size(union)).alias("estimate"))
-            .where(F.col("estimate") >= least)
-            .checkpoint()
-        )
-        found = family if found is None else found.unionByName(family)
-        judged = met.join(family, ["id", "hub"], "left")
-        ended = judged.groupBy("list", "hub").agg(F.count_if(F.col("estimate").isNull()).alias("far")).where("far = 0")
-        gone = judged.where(F.col("estimate") >= near).select("list", "id").unionByName(hubs)
-        rows = (
-            rows.join(gone.distinct(), ["list", "id"], "left_anti")
-            .join(ended.select("list").distinct(), "list", "left_anti")
-            .checkpoint()
-        )
-        n_hubs *= MORE_HUBS
-    return found.select("id", "hub").distinct()
+
+def _families(classes: DataFrame, percent: int, sketch_size: int) -> DataFrame:
+    """``(id, key)``: the family of each class that may be similar to another."""
+    # Sets that may be similar are of the same or of neighbouring bands of size.
+    band = F.floor(F.log("n_shingles") / (1.0001 * math.log(100 / percent)))
+    lists = _lists(classes, percent, sketch_size).join(classes.select("id", band.alias("band")), "id")
+    banded = lists.select("id", "list", F.explode(F.array("band", F.col("band") + 1)).alias("band")).select(
+        "id", F.xxhash64("list", "band").alias("key"), F.lit(sketch_size).alias("size")
+    )
+    alike = partial(alike_sketches, sketch_size=sketch_size, least=percent / 100 - ESTIMATE_ERROR)
+    met = _dealt(banded.checkpoint())
+    return _compared(met, classes.select("id", F.col("sketch").alias("values")), alike).withColumnRenamed("component", "key")
 
 
 def near_duplicates(
@@ -250,37 +273,27 @@ def near_duplicates(
         _sketcher(width, sketch_size), "doc_id long, n_shingles long, set_key binary, sketch array<long>"
     ).checkpoint()
     with_set = sketched.where("set_key IS NOT NULL AND doc_id IS NOT NULL")
-    # One row stands for all of a class; equal rows of that id and set are one.
-    classes = with_set.groupBy("set_key").agg(F.min("doc_id").alias("id"), F.first("sketch").alias("sketch")).checkpoint()
-    near = _candidates(classes, percent, sketch_size).checkpoint()
-
-    members = near.unionByName(near.select(F.col("hub").alias("id"), "hub").distinct()).join(
-        with_set.groupBy("doc_id").agg(F.max("n_shingles").alias("size")).withColumnRenamed("doc_id", "id"), "id"
-    )
-    blocks = members.groupBy("hub").agg(
-        F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_SETS, F.sum("size") / BLOCK_SHINGLES)).alias("blocks")
-    )
-    block = F.pmod(F.xxhash64("id"), "blocks")
-    dealt = (
-        members.join(blocks, "hub")
-        .select("id", "hub", block.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
-        .select("id", "hub", F.least("own", "other").alias("block_a"), F.greatest("own", "other").alias("block_b"))
-    )
-    links = (
-        dealt.join(texts.withColumnRenamed("doc_id", "id"), "id")
-        .mapInPandas(_set_reader(width), "id long, hub long, block_a long, block_b long, shingles binary")
-        .groupBy("hub", "block_a", "block_b")
-        .applyInPandas(_family_linker(percent), "a long, b long")
-    )
-    found = connected_components(links)
-    named = (
-        classes.select("set_key", "id")
-        .join(found, "id", "left")
-        .select("set_key", F.coalesce("component", "id").alias("component"))
+    classes = (
+        with_set.groupBy("set_key")
+        .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
+        .withColumn("id", F.monotonically_increasing_id())
         .checkpoint()
     )
+    families = _families(classes, percent, sketch_size)
+    sizes = classes.select("id", F.col("n_shingles").alias("size"))
+    members = _dealt(families.join(sizes, "id").checkpoint())
+    sets = (
+        families.join(classes.select("id", "doc_id", "set_key"), "id")
+        .join(texts, "doc_id")
+        .select("id", "set_key", "text")
+        .mapInPandas(_set_reader(width), "id long, values binary")
+    )
+    found = _compared(members, sets, partial(similar_sets, percent=percent))
+    named = classes.select("set_key", "id", "doc_id").join(found, "id", "left").withColumn("node", F.coalesce("component", "id"))
+    least = named.groupBy("node").agg(F.min("doc_id").alias("component"))
+    components = named.select("set_key", "node").join(least, "node").select("set_key", "component").checkpoint()
     component = F.coalesce("component", "doc_id")
-    return sketched.drop("sketch").join(named, "set_key", "left").select(
+    return sketched.drop("sketch").join(components, "set_key", "left").select(
         "doc_id",
         "n_shingles",
         component.alias("component_id"),
