@@ -38,9 +38,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-copies, the one of least id; all documents without an id."""
-    dropped = near_duplicates(docs).where("NOT kept").select(F.col("doc_id").alias("__dropped")).distinct()
-    return docs.join(dropped, F.col("doc_id") == F.col("__dropped"), "left_anti")
+    """One document of each group of near-copies.
+
+    Documents are told apart by id and text: texts that share an id are judged
+    each on its own, and of rows equal in both one stays. Documents without an
+    id are treated like others, those without words all stay, once each.
+    """
+    told_apart = docs.withColumn("__row", F.xxhash64("doc_id", "text"))
+    kept = near_duplicates(told_apart, id_col="__row").where("kept").select(F.col("doc_id").alias("__row")).distinct()
+    return told_apart.join(kept, "__row").dropDuplicates(["__row", "doc_id"]).select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
