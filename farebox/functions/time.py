@@ -17,7 +17,6 @@ from pyspark.sql.types import DataType, StringType, TimestampNTZType, TimestampT
 WALL_TIME_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 
 
-
 def to_wall_time(column: str | Column, stored_type: DataType) -> Column:
     """Turn a stored trip time into ``timestamp_ntz`` without any zone shift.
 
@@ -46,6 +45,18 @@ def duration_seconds(pickup: str | Column, dropoff: str | Column) -> Column:
     return F.unix_timestamp(dropoff) - F.unix_timestamp(pickup)
 
 
+def wall_micros(time: str | Column) -> Column:
+    """Microseconds from 1970 to a zone-less time, as a clock that is never put forward or back counts them."""
+    c = F.col(time) if isinstance(time, str) else time
+    since = c - F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return (since.cast("interval second").cast("decimal(20,6)") * 1_000_000).cast("bigint")
+
+
+def from_wall_micros(micros: str | Column) -> Column:
+    """The zone-less time that ``wall_micros`` counts."""
+    return F.timestamp_add("MICROSECOND", F.col(micros) if isinstance(micros, str) else micros, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+
+
 def duration_hours(pickup: str | Column, dropoff: str | Column) -> Column:
     """Whole-second duration divided by 3600.0."""
     return duration_seconds(pickup, dropoff) / F.lit(3600.0)

@@ -22,7 +22,7 @@ from farebox.functions import time as tfn
 from farebox.operators import dedup, filters, lineage, lookup
 from farebox.operators.ordering import with_global_ordinal
 from farebox.operators.union import union_batches as _union
-from farebox.plans import contract, ledger, lenient, load, refresh, reports, runs, strict
+from farebox.plans import audits, contract, demand, ledger, lenient, load, refresh, reports, runs, strict
 from farebox.sources.sinks import append_rows, read_or_empty
 from farebox.sources.tables import read_table, read_trip_table
 from farebox.sources.workspace import new_work_folder
@@ -342,7 +342,10 @@ def scan_directory(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def union_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """Accepted files split in two batches by name, the second missing two columns, unioned."""
+    """Accepted files split in two batches by name, the second missing two columns, unioned.
+
+    With an odd number of files the middle one belongs to the second batch.
+    """
     listing = _listing(spark, folder)
     names = contract.accepted_files(listing)
     files = names.count()
@@ -562,7 +565,7 @@ def _loaded_inputs(spark: SparkSession, folder: str):
 
 def daily_borough_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Loaded trips per pickup date and pickup borough: count, mean distance, mean minutes."""
-    return reports.daily_borough_summary(*_loaded_inputs(spark, folder))
+    return reports.daily_borough_summary(_trips(spark, folder), _listing(spark, folder), _zones(spark, folder))
 
 
 def zone_pair_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -597,6 +600,76 @@ def compare_fresh_runs(spark: SparkSession, folder: str, run_time: datetime | No
     return result.comparison
 
 
+# ---- audits of the deliveries ----------------------------------------------
+
+
+def quarantine_dropped_trips(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
+    """Raw trips that the strict rules drop, each with the rule it failed, written to a table of their own."""
+    path = os.path.join(work_dir or new_work_folder(spark, "quarantine"), "dropped")
+    audits.dropped_trips(_trips(spark, folder), _listing(spark, folder)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def match_refunds(spark: SparkSession, folder: str) -> DataFrame:
+    """Refunds with the charges they take back, whichever files hold them."""
+    return audits.match_refunds(_trips(spark, folder), _listing(spark, folder))
+
+
+def vendor_delivery_gaps(spark: SparkSession, folder: str, min_hours: float = 1.0) -> DataFrame:
+    """Spans of more than ``min_hours`` in which a vendor delivered no trip."""
+    return audits.vendor_delivery_gaps(_trips(spark, folder), _listing(spark, folder), min_hours)
+
+
+def trips_under_way(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips under way per pickup zone and hour, and the most at one moment."""
+    return demand.trips_under_way(strict.strict_rows(_trips(spark, folder), _listing(spark, folder)))
+
+
+# ---- keeping the outputs up to date ----------------------------------------
+
+
+def reload_changed_files(
+    spark: SparkSession, folder: str, run_time: datetime | None = None, work_dir: str | None = None
+) -> DataFrame:
+    """Load files again that were rewritten since their last commit; return the rows that replace their old ones."""
+    targets = _load_targets(spark, work_dir, "reload")
+    return load.reload_changed_files(
+        spark,
+        _trips(spark, folder),
+        _listing(spark, folder),
+        _zones(spark, folder),
+        _ledger(spark, folder).unionByName(load.read_ledger(spark, targets.ledger)),
+        read_table(spark, folder, "file_checksums"),
+        targets,
+        run_time or _now(),
+    )
+
+
+def refresh_touched_dates(
+    spark: SparkSession,
+    folder: str,
+    run_type: str = "incremental",
+    inbox: str = DEFAULT_INBOX,
+    run_time: datetime | None = None,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Rebuild the pickup dates that new files touch; return the rows written."""
+    base = work_dir or new_work_folder(spark, "touched-dates")
+    targets = refresh.RefreshTargets(output=os.path.join(base, "trips"), runs=os.path.join(base, "runs"))
+    return refresh.refresh_touched_dates(
+        spark,
+        _trips(spark, folder),
+        ledger.new_files(_listing(spark, folder), _ledger(spark, folder)),
+        _zones(spark, folder),
+        _runs(spark, folder).unionByName(read_or_empty(spark, targets.runs, RUNS_SCHEMA_DDL)),
+        targets,
+        os.path.join(base, "file-dates"),
+        inbox,
+        run_time or _now(),
+        run_type,
+    )
+
+
 # ---- state of the outputs --------------------------------------------------
 
 

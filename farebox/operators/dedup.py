@@ -44,6 +44,12 @@ def _ascending_rest(df: DataFrame, skip: Sequence[str]) -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in df.columns if c not in skip]
 
 
+def vendor_key_order(df: DataFrame, per_file: bool = True) -> tuple[list[str], list[Column]]:
+    """Key and order of ``dedup_vendor_key``: the first row of each key survives."""
+    key = ([SOURCE_FILE] if per_file and SOURCE_FILE in df.columns else []) + VENDOR_KEY
+    return key, [F.col(TOTAL).desc_nulls_last()] + _ascending_rest(df, key + [TOTAL])
+
+
 def dedup_vendor_key(df: DataFrame, per_file: bool = True) -> DataFrame:
     """One trip per vendor, pickup time and zone pair, within each source file.
 
@@ -51,9 +57,7 @@ def dedup_vendor_key(df: DataFrame, per_file: bool = True) -> DataFrame:
     smallest values of the remaining columns in column order, nulls last.
     With ``per_file`` the same trip in two files is kept twice.
     """
-    key = ([SOURCE_FILE] if per_file and SOURCE_FILE in df.columns else []) + VENDOR_KEY
-    order = [F.col(TOTAL).desc_nulls_last()] + _ascending_rest(df, key + [TOTAL])
-    return keep_first(df, key, order)
+    return keep_first(df, *vendor_key_order(df, per_file))
 
 
 def dedup_amount_key(df: DataFrame) -> DataFrame:

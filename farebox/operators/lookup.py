@@ -5,9 +5,7 @@ pipelines join it twice, once per role, as left joins: an unknown id gives
 null names and a repeated lookup id multiplies its trips, exactly as a plain
 left equi-join does.
 
-The lookup is broadcast only after its row count has been checked against
-``max_broadcast_rows``; a larger lookup falls back to a shuffle join, which
-adaptive execution may still turn into a broadcast at run time.
+Spark broadcasts the lookup if its size allows, and shuffles it otherwise.
 """
 
 from __future__ import annotations

@@ -36,8 +36,9 @@ from farebox.columns import (
     SOURCE_FILE,
 )
 from farebox.operators.lineage import rows_of_files
+from farebox.plans.compaction import TARGET_BYTES, compact_output
 from farebox.plans.contract import accepted_files, inbox_schema_audit
-from farebox.plans.ledger import file_row_counts, ledger_rows, new_files, rejection_rows
+from farebox.plans.ledger import file_row_counts, ledger_rows, list_inbox, new_files, rejection_rows
 from farebox.plans.strict import clean_and_deduplicate, enrich_with_zones, filter_impossible_trips
 from farebox.sources.inbox import read_inbox_listing, scan_files
 from farebox.sources.sinks import (
@@ -82,8 +83,12 @@ def store_new_files(spark: SparkSession, listing: DataFrame, ledger: DataFrame)
     Spark knows the stored table's size, so it broadcasts file names from the
     start instead of shuffling trips by file.
     """
+    return _stored_listing(spark, listing.join(ledger.select("filename"), "filename", "left_anti").select(*listing.columns))
+
+
+def _stored_listing(spark: SparkSession, listing: DataFrame) -> DataFrame:
     path = os.path.join(new_work_folder(spark, "new-files"), "listing")
-    listing.join(ledger.select("filename"), "filename", "left_anti").select(*listing.columns).write.parquet(path)
+    listing.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -160,6 +165,11 @@ def read_output(spark: SparkSession, targets: LoadTargets) -> DataFrame:
     return read_partitioned(spark, targets.output, LOAD_OUTPUT_SCHEMA_DDL, LOAD_OUTPUT_COLUMNS)
 
 
+def compact(spark: SparkSession, targets: LoadTargets, journal: str, target_bytes: int = TARGET_BYTES) -> DataFrame:
+    """Merge the small files of the output's partitions; return the whole output, unchanged in its rows."""
+    return compact_output(spark, targets.output, journal, SOURCE_FILE, LOAD_OUTPUT_SCHEMA_DDL, LOAD_OUTPUT_COLUMNS, target_bytes)
+
+
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     """The ledger table; a ledger not yet written is empty."""
     return read_or_empty(spark, path, LEDGER_SCHEMA_DDL)
@@ -210,6 +220,50 @@ def _load(
     return rows_of_files(read_output(spark, targets), plan.accepted)
 
 
+def changed_files(listing: DataFrame, ledger: DataFrame, checksums: DataFrame) -> DataFrame:
+    """``filename`` of the loaded inbox files whose content differs from what was committed.
+
+    What counts as committed is the checksum last seen at or before the
+    file's latest commit, and as current the one last seen of all; at equal
+    times the greater one. So a file that was rewritten and then restored
+    hasn't changed, nor has one that was never seen before its commit.
+    """
+    commits = ledger.groupBy("filename").agg(F.max("processed_at").alias("processed_at"))
+    seen = F.struct("seen_at", "checksum")
+    versions = (
+        checksums.join(commits, "filename")
+        .groupBy("filename")
+        .agg(
+            F.max(F.when(F.col("seen_at") <= F.col("processed_at"), seen))["checksum"].alias("committed"),
+            F.max(seen)["checksum"].alias("current"),
+        )
+        .where("committed <> current")
+    )
+    return list_inbox(listing).select("filename").join(versions, "filename", "left_semi")
+
+
+def reload_changed_files(
+    spark: SparkSession,
+    trips: DataFrame,
+    listing: DataFrame,
+    zones: DataFrame,
+    ledger: DataFrame,
+    checksums: DataFrame,
+    targets: LoadTargets,
+    run_time: datetime,
+) -> DataFrame:
+    """Load the changed files again and return the rows written.
+
+    The rows replace all earlier output rows of their files; other files keep
+    theirs. A changed file that the contract now rejects is logged and keeps
+    its old rows. The new commit makes ``run_time`` the time from which later
+    changes count, so it must not be before any ``seen_at``.
+    """
+    changed = listing.join(changed_files(listing, ledger, checksums), "filename", "left_semi")
+    new = _stored_listing(spark, changed.select(*listing.columns))
+    return _load(spark, trips, new, zones, targets, run_time, write_ledger=True, only_new=False)
+
+
 def load_inbox(
     spark: SparkSession,
     inbox_dir: str,

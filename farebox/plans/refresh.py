@@ -22,12 +22,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.columns import INGESTED_AT, PICKUP_DATE, REFRESH_STAGES, SOURCE_FILE
-from farebox.functions.time import iso_utc_text
+from farebox.columns import INGESTED_AT, PICKUP, PICKUP_DATE, REFRESH_STAGES, SOURCE_FILE
+from farebox.functions.time import iso_utc_text, pickup_date
 from farebox.operators.lookup import first_match_flag, join_zones, join_zones_boroughs
 from farebox.plans.lenient import clean_lenient, derive_fields
 from farebox.plans.runs import StageRecord, append_run, compare_runs, run_summary
-from farebox.sources.sinks import write_replacing_partitions
+from farebox.plans.strict import parse_timestamps
+from farebox.sources.sinks import append_rows, partition_files, read_or_empty, write_replacing_partitions
 from farebox.sources.tables import spread_if_narrow
 from farebox.sources.workspace import new_work_folder
 
@@ -151,6 +152,58 @@ def run_measured_refresh(
     )
 
 
+def _indexed_dates(spark: SparkSession, trips: DataFrame, path: str) -> DataFrame:
+    """``source_file, pickup_date``: the dates each file has trips of, kept at ``path``.
+
+    Only files that the stored index lacks are read, and of them only the
+    pickup times. A file without pickup times has one row with a null date.
+    """
+    indexed = read_or_empty(spark, path, "source_file string, pickup_date date")
+    unknown = trips.join(indexed.select(SOURCE_FILE).distinct(), SOURCE_FILE, "left_anti").transform(parse_timestamps)
+    dates = unknown.groupBy(SOURCE_FILE, pickup_date(PICKUP).alias(PICKUP_DATE)).agg(F.count(F.lit(1)).alias("n"))
+    append_rows(dates.drop("n"), path)
+    return read_or_empty(spark, path, "source_file string, pickup_date date")
+
+
+def refresh_touched_dates(
+    spark: SparkSession,
+    trips: DataFrame,
+    new_files: DataFrame,
+    zones: DataFrame,
+    history: DataFrame,
+    targets: RefreshTargets,
+    index: str,
+    inbox: str,
+    run_time: datetime,
+    run_type: str = "incremental",
+) -> DataFrame:
+    """Refresh the pickup dates that ``new_files(filename)`` touch, and return the rows written.
+
+    A date is touched when any row of a new file has it, before cleaning. The
+    rows are those that a refresh of the whole inbox gives for these dates, since
+    repeated trips have equal pickup times. An index of each file's dates, kept
+    at ``index``, tells which files hold rows of touched dates, and only these are
+    read. Every other date keeps its rows. A touched date on which no trip is
+    left is emptied. Without new files nothing is written.
+    """
+    dates = _indexed_dates(spark, trips, index)
+    is_new = new_files.select(F.col("filename").alias(SOURCE_FILE))
+    touched = sorted(r[0] for r in dates.join(is_new, SOURCE_FILE, "left_semi").select(PICKUP_DATE).distinct().collect() if r[0])
+    if not touched:
+        empty = refresh_stages(trips.limit(0), zones, inbox, run_time)[-1]
+        return spark.createDataFrame([], empty.schema)
+    days = spark.createDataFrame([(d,) for d in touched], "__day date")
+    files = dates.join(days, F.col(PICKUP_DATE) == F.col("__day"), "left_semi").select(SOURCE_FILE).distinct()
+    held = trips.where(F.col(SOURCE_FILE).isin([r[0] for r in files.collect()]))
+    on_days = held.join(F.broadcast(days), pickup_date(PICKUP) == F.col("__day"), "left_semi")
+    result = run_measured_refresh(spark, on_days, zones, history, targets, inbox, run_time, run_type)
+    left = {r[0] for r in result.rows.select(PICKUP_DATE).distinct().collect()}
+    stale = partition_files(spark, targets.output, PICKUP_DATE).where(F.col(PICKUP_DATE).isin([str(d) for d in touched if d not in left]))
+    for row in stale.select(F.regexp_extract("file", "^(.*)/", 1).alias("folder")).distinct().collect():
+        result.rows.drop(PICKUP_DATE).limit(0).write.mode("overwrite").parquet(row["folder"])
+    return result.rows
+
+
 def _timed_stages(
     trips: DataFrame, zones: DataFrame, inbox: str, run_time: datetime, output: str
 ) -> list[StageRecord]:

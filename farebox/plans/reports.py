@@ -12,12 +12,13 @@ from datetime import datetime
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.columns import (
     DISTANCE,
     DO_ID,
+    DROPOFF,
     DURATION_MINUTES,
     MAX_ZONE_ID,
     MIN_ZONE_ID,
@@ -27,6 +28,7 @@ from farebox.columns import (
     SOURCE_FILE,
     TOTAL,
 )
+from farebox.functions.time import duration_minutes_rounded, pickup_date
 from farebox.operators.dedup import VENDOR_KEY, dedup_vendor_key
 from farebox.operators.lineage import rows_of_files
 from farebox.operators.filters import (
@@ -36,6 +38,7 @@ from farebox.operators.filters import (
     positive_measures,
     zone_ids_in_range,
 )
+from farebox.operators.lookup import join_zones_boroughs
 from farebox.plans.contract import accepted_files
 from farebox.plans.lenient import clean_lenient
 from farebox.plans.ledger import file_row_counts, new_files
@@ -276,18 +279,18 @@ def high_value_trips(trips: DataFrame, listing: DataFrame, threshold: float) ->
     return strict_rows(trips, listing).where((total >= F.lit(float(threshold))) & ~F.isnan(total))
 
 
-def daily_borough_summary(
-    trips: DataFrame, listing: DataFrame, zones: DataFrame, run_time: datetime
-) -> DataFrame:
-    """Loaded trips per pickup date and pickup borough: count, mean distance, mean minutes."""
-    boroughs = zones.select(F.col("LocationID").alias("__zone_id"), F.col("Borough").alias("pickup_borough"))
-    loaded = loaded_rows(trips, listing, zones, run_time)
-    joined = loaded.join(boroughs, F.col(PU_ID) == F.col("__zone_id"), "left")
+def daily_borough_summary(trips: DataFrame, listing: DataFrame, zones: DataFrame) -> DataFrame:
+    """Loaded trips per pickup date and pickup borough: count, mean distance, mean minutes.
+
+    The borough comes from the lookup row that also gives the pickup zone, so
+    the trips of all boroughs add up to the loaded rows.
+    """
+    joined = join_zones_boroughs(strict_rows(trips, listing), zones)
     distance = F.when(~F.isnan(DISTANCE), F.col(DISTANCE))
-    return joined.groupBy(PICKUP_DATE, "pickup_borough").agg(
+    return joined.groupBy(pickup_date(PICKUP).alias(PICKUP_DATE), "pickup_borough").agg(
         F.count(F.lit(1)).alias("trips"),
         F.avg(distance).alias("mean_distance"),
-        F.avg(DURATION_MINUTES).alias("mean_minutes"),
+        F.avg(duration_minutes_rounded(PICKUP, DROPOFF)).alias("mean_minutes"),
     )
 
 

@@ -83,7 +83,7 @@ def read_partitioned(
 
 
 def partition_files(spark: SparkSession, path: str, partition_by: str) -> DataFrame:
-    """``(partition_by, file)``: the data files with rows in a partitioned output, none if it isn't written yet.
+    """``(partition_by, file, bytes)``: the data files with rows in a partitioned output, none if it isn't written yet.
 
     No stored column is read. Spark gives file names URL-encoded; ``file`` is
     the plain path.
@@ -93,7 +93,7 @@ def partition_files(spark: SparkSession, path: str, partition_by: str) -> DataFr
         stored = spark.read.schema(column).parquet(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return spark.createDataFrame([], f"{column}, file string")
+            return spark.createDataFrame([], f"{column}, file string, bytes bigint")
         raise
     plain = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    return stored.select(partition_by, plain.alias("file")).distinct()
+    return stored.select(partition_by, plain.alias("file"), F.col("_metadata.file_size").alias("bytes")).distinct()

@@ -288,9 +288,10 @@ BUSIEST_HOUR_PER_ZONE = f"""WITH {_AUDIT}{_ACCEPTED_ROWS}{_STRICT_CLEAN},
 STRICT_TRIPS_OF_AT_LEAST_100 = f"WITH {_AUDIT}{_ACCEPTED_ROWS}{_STRICT_CLEAN} SELECT * FROM strict_kept WHERE total_amount >= 100.0 AND NOT isnan(total_amount)"
 
 # daily_borough_summary
-DAILY_BOROUGH_TOTALS = f"""{_LOADED}
-     SELECT pickup_date, z.Borough AS pickup_borough, count(*) AS trips, avg(CASE WHEN NOT isnan(trip_distance) THEN trip_distance END) AS mean_distance, avg(trip_duration_minutes) AS mean_minutes
-     FROM loaded l LEFT JOIN taxi_zones z ON l.PULocationID = z.LocationID GROUP BY ALL"""
+DAILY_BOROUGH_TOTALS = f"""WITH {_AUDIT}{_ACCEPTED_ROWS}{_STRICT_CLEAN}
+     SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_date, p.Borough AS pickup_borough, count(*) AS trips,
+            avg(CASE WHEN NOT isnan(trip_distance) THEN trip_distance END) AS mean_distance, avg(round({_SECONDS} / 60, 2)) AS mean_minutes
+     FROM strict_kept LEFT JOIN taxi_zones p ON PULocationID = p.LocationID LEFT JOIN taxi_zones d ON DOLocationID = d.LocationID GROUP BY ALL"""
 
 # zone_pair_daily_counts
 DAILY_ZONE_PAIR_COUNTS = f"""{_LOADED} SELECT pickup_date, PULocationID, DOLocationID, count(*) AS trips, count(DISTINCT source_file) AS distinct_files FROM loaded GROUP BY ALL"""
@@ -496,3 +497,36 @@ def rejections_at(run_time_utc: str) -> str:
     return f"""WITH {_AUDIT}{_NEW}
      SELECT filename, reason, TIMESTAMPTZ '{run_time_utc}+00' AS timestamp FROM audit
      WHERE reason IS NOT NULL AND filename IN (SELECT filename FROM new_files)"""
+
+
+# quarantine_dropped_trips, as counts per file and reason
+DROPPED_TRIPS_PER_FILE = f"""WITH r AS ({STRICT_RULE_DROPS_PER_FILE})
+     SELECT source_file, reason, n FROM (UNPIVOT r ON null_time, not_positive, out_of_range, duplicate, negative_total, too_fast INTO NAME reason VALUE n) WHERE n > 0"""
+
+# match_refunds
+REFUNDS_AND_CHARGES = f"""WITH {_AUDIT}{_ACCEPTED_ROWS}
+     d AS (SELECT DISTINCT * EXCLUDE (source_file) FROM strict_input),
+     g AS (SELECT VendorID, tpep_pickup_datetime, PULocationID, DOLocationID, abs(total_amount) AS amount,
+                  count(*) FILTER (total_amount < 0) AS refunds, count(*) FILTER (total_amount > 0) AS charges
+           FROM d WHERE tpep_pickup_datetime IS NOT NULL AND PULocationID IS NOT NULL AND DOLocationID IS NOT NULL
+             AND NOT isnan(total_amount) AND total_amount <> 0 GROUP BY ALL)
+     SELECT *, greatest(refunds - charges, 0) AS unmatched FROM g WHERE refunds > 0"""
+
+# vendor_delivery_gaps
+HOURS_WITHOUT_TRIPS = f"""WITH {_AUDIT}{_ACCEPTED_ROWS}
+     p AS (SELECT VendorID, tpep_pickup_datetime AS t, lag(tpep_pickup_datetime) OVER (PARTITION BY VendorID ORDER BY tpep_pickup_datetime) AS before
+           FROM strict_input WHERE tpep_pickup_datetime IS NOT NULL),
+     s AS (SELECT *, count(*) FILTER (t - before > INTERVAL 1 HOUR) OVER (PARTITION BY VendorID ORDER BY t RANGE UNBOUNDED PRECEDING) AS gaps FROM p),
+     n AS (SELECT VendorID, gaps, count(*) AS trips FROM s GROUP BY ALL)
+     SELECT s.VendorID, before AS gap_start, t AS gap_end, epoch_us(t - before) / 3.6e9 AS gap_hours, n.trips AS trips_before
+     FROM s JOIN n ON n.VendorID IS NOT DISTINCT FROM s.VendorID AND n.gaps = s.gaps - 1 WHERE t - before > INTERVAL 1 HOUR"""
+
+# trips_under_way
+TRIPS_UNDER_WAY_PER_HOUR = f"""WITH {_AUDIT}{_ACCEPTED_ROWS}{_STRICT_CLEAN},
+     h AS (SELECT row_number() OVER () AS trip, PULocationID, tpep_pickup_datetime AS a, tpep_dropoff_datetime AS b,
+                  unnest(generate_series(date_trunc('hour', tpep_pickup_datetime), tpep_dropoff_datetime, INTERVAL 1 HOUR)) AS hour_start
+           FROM strict_kept WHERE tpep_dropoff_datetime > tpep_pickup_datetime),
+     c AS (SELECT trip, PULocationID, hour_start, greatest(a, hour_start) AS a, least(b, hour_start + INTERVAL 1 HOUR) AS b FROM h WHERE b > hour_start),
+     o AS (SELECT x.PULocationID, x.hour_start, x.trip, count(*) AS n FROM c x JOIN c y USING (PULocationID, hour_start) WHERE y.a <= x.a AND y.b > x.a GROUP BY ALL)
+     SELECT PULocationID, hour_start, count(*) AS trips, max(n) AS peak, sum(epoch_us(b - a)) / 6e7 AS busy_minutes
+     FROM c JOIN o USING (PULocationID, hour_start, trip) GROUP BY ALL"""

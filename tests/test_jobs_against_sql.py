@@ -70,6 +70,9 @@ CASES = {
     "run_throughput": (jobs.run_throughput, sql.READ_RATE_PER_RUN),
     "vendor_quality_report": (jobs.vendor_quality_report, sql.STRICT_RULE_DROPS_PER_VENDOR),
     "late_row_share": (jobs.late_row_share, sql.ROWS_OUTSIDE_MAIN_MONTH),
+    "match_refunds": (jobs.match_refunds, sql.REFUNDS_AND_CHARGES),
+    "vendor_delivery_gaps": (jobs.vendor_delivery_gaps, sql.HOURS_WITHOUT_TRIPS),
+    "trips_under_way": (jobs.trips_under_way, sql.TRIPS_UNDER_WAY_PER_HOUR),
 }
 
 RUN_TIME = datetime(2026, 1, 15, 12, 0, 0, tzinfo=timezone.utc)
