@@ -1,10 +1,13 @@
 """Mixing sources to target weights, into output shards of equal size.
 
 A hash deals every source's documents into blocks, in what is a random order.
-A source whose target exceeds its size is taken whole as often as it fits,
-and the rest of its target comes from its first blocks; only the block at the
-boundary is taken in part, document by document. So every source has an exact
-quota of block draws.
+A source whose target exceeds its size is taken whole as often as it fits, and
+the rest of its target comes from the beginning of this order, up to the first
+document that would exceed it; one that makes up more than half of the rest goes
+first, since the others could hardly make up for it. Documents that still fit are then taken from what
+follows, again up to the first that doesn't, and so on: one very long document
+is passed over, and the gap it leaves is filled by others. What is taken of a
+source is told by the few places where it stopped.
 
 A splitting tree then deals these draws to shards: each node halves the
 shards and draws, by a multivariate hypergeometric distribution, how many of
@@ -22,12 +25,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebox.sources.workspace import checkpoint_folder
+from farebox.llm.stored import stored
+from farebox.sources.workspace import new_work_folder
 
 WEIGHTS = (3, 1, 2)
 #: Words of a shard, in roots of all words that the mix takes: shards grow in number and in size.
 SHARD_ROOTS = 300
-#: Rounds that fill the boundary block's gap with ever smaller documents.
+#: How often a source goes on past a document that doesn't fit.
 FILLS = 5
 
 _KEY, _BLOCK, _ORDER = "__mix_source", "__mix_block", "__mix_order"
@@ -80,6 +84,53 @@ def _shard_ends(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
     return quotas.sparkSession.range(1).select(F.inline(F.from_json(F.lit(json.dumps(ends)), schema)))
 
 
+def _place(block: str | Column, order: str | Column) -> Column:
+    """A place in the order of a source's documents; places compare as structs do."""
+    named = {"block": block, "order": order}
+    return F.struct(*((F.col(c) if isinstance(c, str) else c).alias(name) for name, c in named.items()))
+
+
+def _taken(size: str, cuts: str = "cuts") -> Column:
+    """Whether a document lies before one of the places where its source stopped, and was of a size asked for then."""
+    here = _place(_BLOCK, _ORDER)
+    return F.exists(cuts, lambda cut: (F.col(size) > cut["above"]) & (F.col(size) <= cut["gap"]) & (here <= _place(cut["block"], cut["order"])))
+
+
+def _stops(rows: DataFrame, gaps: DataFrame, folder: str) -> DataFrame:
+    """``(source, cuts)``: the places up to which each source is taken, to fill ``gaps(source, gap)``.
+
+    ``rows`` has source, block, order and size of every document.
+    """
+    last = F.lit(2**63 - 1).cast("long")
+    cut = "array<struct<above: double, gap: double, block: long, order: long>>"
+    now = stored(gaps.withColumn("cuts", F.array().cast(cut)), folder, "gaps")
+    for turn in range(FILLS + 1):
+        above = F.lit(0.0) if turn else F.col("gap") / 2
+        fitting = rows.join(now, _KEY).where((F.col("size") > above) & (F.col("size") <= F.col("gap")) & ~_taken("size"))
+        blocks = fitting.groupBy(_KEY, _BLOCK, "gap").agg(F.sum("size").alias("words"))
+        before = F.sum("words").over(Window.partitionBy(_KEY).orderBy(_BLOCK)) - F.col("words")
+        edges = blocks.withColumn("before", before).where("before <= gap AND gap < before + words").drop("gap", "words")
+        upto = F.col("before") + F.sum("size").over(Window.partitionBy(_KEY, _BLOCK).orderBy(_ORDER))
+        fits = F.col("upto") <= F.col("gap")
+        stops = (
+            fitting.select(_KEY, _BLOCK, _ORDER, "size", "gap")
+            .join(stored(edges, folder, f"edges-{turn}"), [_KEY, _BLOCK])
+            .withColumn("upto", upto)
+            .groupBy(_KEY)
+            .agg(
+                F.coalesce(F.max(F.when(fits, _place(_BLOCK, _ORDER))), _place(F.first(_BLOCK) - 1, last)).alias("stop"),
+                F.coalesce(F.max(F.when(fits, F.col("upto"))), F.first("before")).alias("filled"),
+            )
+        )
+        # A source whose fitting documents all fit together has no stop.
+        found = blocks.groupBy(_KEY).agg(F.sum("words").alias("all")).join(stops, _KEY, "left")
+        cut = F.struct(above.alias("above"), "gap", F.coalesce("stop.block", last).alias("block"), F.coalesce("stop.order", last).alias("order"))
+        left = F.col("gap") - F.coalesce("filled", "all", F.lit(0))
+        cuts = F.when(F.col("all").isNotNull(), F.concat("cuts", F.array(cut))).otherwise(F.col("cuts"))
+        now = stored(now.join(found, _KEY, "left").select(_KEY, left.alias("gap"), cuts.alias("cuts")), folder, f"gaps-{turn}")
+    return now.select(_KEY, "cuts")
+
+
 def mix_sources(
     docs: DataFrame,
     weights: tuple[float, ...] = WEIGHTS,
@@ -103,57 +154,39 @@ def mix_sources(
     which is which can't be told. A column ``mix`` of ``docs`` is replaced;
     names that begin with ``__mix_`` are reserved.
     """
-    checkpoint_folder(docs.sparkSession)
+    folder = new_work_folder(docs.sparkSession, "mix")
     # Both blocks and documents in a block grow with the root of the table.
-    n_blocks = max(1, math.isqrt(docs.count()) // 8)
+    n_blocks = max(1, math.isqrt(docs.count()) // 4)
     source = F.col(source_col)
     order = F.xxhash64(F.lit(seed), id_col)
     keyed = docs.drop("mix").select(
         "*",
         F.when(source.isNull(), "").otherwise(F.concat(F.lit("="), source)).alias(_KEY),
-        F.pmod(order, F.lit(n_blocks)).alias(_BLOCK),
+        F.pmod(order, F.lit(n_blocks).cast("long")).alias(_BLOCK),
         order.alias(_ORDER),
         count_words(text_col).alias("__mix_size"),
     )
-    blocks = keyed.groupBy(_KEY, _BLOCK).agg(F.sum("__mix_size").alias("words")).checkpoint()
-    sizes = blocks.groupBy(_KEY).agg(F.sum("words").alias("source_size"), F.count(F.lit(1)).alias("blocks"))
+    rows = stored(keyed.select(_KEY, _BLOCK, _ORDER, F.col("__mix_size").alias("size")), folder, "sizes")
+    sizes = rows.groupBy(_KEY).agg(F.sum("size").alias("source_size"))
     named = sizes.withColumn("source", F.when(F.col(_KEY) != "", F.substring(_KEY, 2, 2**31 - 1)))
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    targets = (
-        source_targets(named, weights, share, most)
-        .withColumn("whole", whole)
-        .withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size"))
-    )
-    in_turn = Window.partitionBy(_KEY).orderBy(_BLOCK)
-    drawn = (
-        blocks.join(targets, _KEY)
-        .withColumn("before", F.sum("words").over(in_turn) - F.col("words"))
-        .withColumn("number", F.row_number().over(in_turn) - 1)
-        .withColumn("left", F.least(F.greatest(F.col("rest") - F.col("before"), F.lit(0.0)), F.col("words")))
-        .select(_KEY, _BLOCK, "source_size", "blocks", "target", "whole", "number", "left")
-        .checkpoint()
-    )
-    quotas = drawn.groupBy(_KEY).agg((F.first("whole") * F.first("blocks") + F.count_if(F.col("left") > 0)).alias("quota"))
+    targets = stored(source_targets(named, weights, share, most).withColumn("whole", whole), folder, "targets")
+    gaps = targets.select(_KEY, (F.col("target") - F.col("whole") * F.col("source_size")).alias("gap"))
+    plan = targets.join(_stops(rows, gaps, folder), _KEY)
+
+    # A draw is a block of a source, once for each copy that is taken of it.
+    reached = rows.join(plan, _KEY).where((F.col("size") > 0) & _taken("size")).groupBy(_KEY).agg((F.max(_BLOCK) + 1).alias("reached"))
+    quota = F.col("whole") * n_blocks + F.coalesce("reached", F.lit(0))
+    quotas = plan.join(reached, _KEY, "left").select(_KEY, quota.alias("quota"))
     total = targets.agg(F.sum("target")).first()[0] or 0
     shards = 2 ** math.ceil(math.log2(max(1.0, total / (shard_words or SHARD_ROOTS * math.sqrt(total or 1)))))
-    plan = drawn.join(_shard_ends(quotas, shards, seed), _KEY)
-    plan = plan.withColumnsRenamed({c: f"__mix_{c}" for c in plan.columns if c not in (_KEY, _BLOCK)})
-
-    # The join and every window below deal rows by source and block, so they share one shuffle.
-    by_block = Window.partitionBy(_KEY, _BLOCK)
-    rows = keyed.join(plan, [_KEY, _BLOCK]).withColumn("__mix_more", F.lit(False))
-    for _ in range(FILLS):
-        gap = F.col("__mix_left") - F.sum(F.when(F.col("__mix_more"), F.col("__mix_size")).otherwise(0)).over(by_block)
-        rows = rows.withColumn("__mix_gap", gap)
-        fits = ~F.col("__mix_more") & (F.col("__mix_size") <= F.col("__mix_gap"))
-        upto = F.sum(F.when(fits, F.col("__mix_size")).otherwise(0)).over(
-            by_block.orderBy(_ORDER, "__mix_size").rowsBetween(Window.unboundedPreceding, 0)
-        )
-        rows = rows.withColumn("__mix_more", F.col("__mix_more") | (fits & (F.col("__mix_left") > 0) & (upto <= F.col("__mix_gap"))))
-    copies = F.col("__mix_whole") + F.col("__mix_more").cast("long")
+    plan = stored(plan.join(_shard_ends(quotas, shards, seed), _KEY), folder, "plan").drop("source")
+    plan = plan.withColumnsRenamed({c: f"__mix_{c}" for c in plan.columns if c != _KEY})
+
+    copies = F.col("__mix_whole") + ((F.col("__mix_size") > 0) & _taken("__mix_size", "__mix_cuts")).cast("long")
     shard = F.transform(
         F.when(copies > 0, F.sequence(F.lit(0).cast("long"), copies - 1)).otherwise(F.array().cast("array<long>")),
-        lambda c: F.size(F.filter("__mix_ends", lambda end: end <= c * F.col("__mix_blocks") + F.col("__mix_number"))),
+        lambda c: F.size(F.filter("__mix_ends", lambda end: end <= c * n_blocks + F.col(_BLOCK))),
     )
     mix = F.struct(
         F.col("__mix_size").alias("size"),
@@ -162,7 +195,7 @@ def mix_sources(
         (copies * F.col("__mix_size")).alias("taken"),
         shard.alias("shards"),
     )
-    return rows.select(*(F.col(f"`{c}`") for c in docs.drop("mix").columns), mix.alias("mix"))
+    return keyed.join(plan, _KEY).select(*(F.col(f"`{c}`") for c in docs.drop("mix").columns), mix.alias("mix"))
 
 
 def shuffled_shards(mixed: DataFrame, seed: int = 3) -> DataFrame:

@@ -54,6 +54,18 @@ def test_mix_comes_near_its_targets(docs):
     assert again.exceptAll(mixed.select("source", "mix.*")).count() == 0
 
 
+def test_very_long_documents_are_passed_over(spark):
+    """Made-up sources, each with one document that holds most of its words."""
+    rows = [(s * 1000 + i, "w " * (1 + i * 13 % 50 if i else 9_000), f"s{s:02}", "x", 1) for s in range(18) for i in range(250)]
+    sums = (
+        mix_sources(spark.createDataFrame(rows, SCHEMA)).groupBy("source").agg(F.sum("mix.taken").alias("taken"), F.first("mix.target").alias("target"), F.first("mix.source_size").alias("size")).toPandas()
+    )
+    # The long document counts whole, so the others may leave a gap below its size.
+    rest, short = sums.target % sums["size"], sums["size"] - 9_000
+    best = rest.where((rest <= short) | (rest >= 9_000), short)
+    assert (abs(sums.taken - (sums.target - rest + best)) <= 0.02 * sums.target).all()
+
+
 def test_shards_hold_every_copy_once(docs):
     mixed = mix_sources(docs, shard_words=5_000)
     out = shuffled_shards(mixed)
