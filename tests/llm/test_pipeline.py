@@ -19,3 +19,13 @@ def test_stages_keep_clean_documents(spark, data_root, tmp_path):
             left = docs.count()
     assert docs.columns == ["doc_id", "ids", "decoded"]
     assert docs.where("size(ids) = 0").count() == 0
+
+
+def test_copies_are_told_apart_by_id_and_text(spark):
+    text, other = " ".join(f"w{i}" for i in range(60)), " ".join(f"v{i}" for i in range(60))
+    rows = [(1, text), (2, text + " end"), (2, other), (3, None), (3, None), (4, ""), (None, other + " end"), (None, "alone here"), (5, "twice"), (5, "twice")]
+    docs = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    left = corpus_pipeline.drop_copies(spark, docs, "")
+    assert left.columns == docs.columns
+    texts = sorted((r.text or "").removesuffix(" end") for r in left.collect())
+    assert texts == sorted(["", "", "alone here", "twice", text, other])
