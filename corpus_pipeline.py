@@ -45,8 +45,12 @@ def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     id are treated like others, those without words all stay, once each.
     """
     told_apart = docs.withColumn("__row", F.xxhash64("doc_id", "text"))
-    kept = near_duplicates(told_apart, id_col="__row").where("kept").select(F.col("doc_id").alias("__row")).distinct()
-    return told_apart.join(kept, "__row").dropDuplicates(["__row", "doc_id"]).select(*docs.columns)
+    rows = near_duplicates(told_apart, id_col="__row").where("kept").groupBy(F.col("doc_id").alias("__row")).agg(F.count(F.lit(1)).alias("__equal"))
+    rows.write.parquet(path := os.path.join(new_work_folder(spark, "kept"), "rows"))
+    kept = told_apart.join(spark.read.parquet(path), "__row")
+    # Only rows that have equals are compared with each other.
+    repeated = kept.where("__equal > 1").dropDuplicates(["__row", "doc_id"])
+    return kept.where("__equal = 1").unionByName(repeated).select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
