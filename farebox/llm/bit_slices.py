@@ -114,7 +114,7 @@ def top_scores(
     with the query's own id, ties go to the smaller id. Rows without an id
     take no part, nor do vectors that are null, empty or hold a null, NaN or
     infinity. Vectors are compared with those of their own length. A repeated
-    row counts as often as it occurs. Scores have to fit in 64 bits.
+    row is found as often as it occurs, and searched for once. Scores have to fit in 64 bits.
     """
     whole = F.transform(F.col("vector").cast("array<double>"), lambda x: F.floor(x * scale))
     rows = finite_vectors(df, id_col, vector_col).withColumn("vector", whole)

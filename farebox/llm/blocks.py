@@ -40,8 +40,10 @@ def best_per_query(
 
     ``search`` gets a block of ``rows`` and a block of ``queries`` of one
     vector length, and returns ``(query_id, vec_id, score)`` with each query's
-    ``k`` best of that block or more. Ties go to the smaller ``vec_id``.
+    ``k`` best of that block or more. Ties go to the smaller ``vec_id``. A
+    repeated query is searched once.
     """
+    queries = queries.dropDuplicates(["vec_id", "vector"])
     row_blocks = max(1, math.ceil(rows.count() / ROWS_PER_BLOCK))
     query_blocks = max(1, math.ceil(queries.count() / QUERIES_PER_BLOCK))
 

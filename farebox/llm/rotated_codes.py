@@ -105,7 +105,7 @@ def nearest_by_codes(
     vectors in double precision, ties go to the smaller id. Rows without an
     id take no part, nor do vectors that are null, empty, zero or hold a null,
     NaN or infinity. Vectors are compared with those of their own length. A
-    repeated row counts as often as it occurs.
+    repeated row is found as often as it occurs, and searched for once.
     """
     index = code_index(finite_vectors(df, id_col, vector_col), bits)
     queries = index.where(is_query).select("vec_id", "vector", "dims")

@@ -76,3 +76,11 @@ def test_top_rows_keeps_all_ties():
     values = np.array([5, 1, 5, 3, 5, 0])
     total = [to_bitmaps((values >> bit) & 1 == 1) for bit in range(3)]
     assert top_rows(total, to_bitmaps(np.ones(6, bool)), 2).tolist() == [0, 2, 4]
+
+
+@pytest.mark.parametrize("search", [nearest_by_codes, top_scores])
+def test_a_repeated_query_row_keeps_all_its_neighbours(spark, search):
+    rows = [(i, [float(i), 1.0, 0.5]) for i in range(12)] + [(0, [0.0, 1.0, 0.5])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = search(table, F.col("vec_id") == 0, k=6).collect()
+    assert len({r.vec_id for r in found}) == len(found) == 6
