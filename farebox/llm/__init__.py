@@ -7,6 +7,9 @@
 ``bpe``              exact byte-pair encoding and decoding
 ``mixing``           drawing sources to target weights into output shards
 ``conversations``    logged chats without the snapshots that longer ones contain
+``repeats``          removing passages that occur more than once
+``spelling``         spelling variants of words by pairs of trie nodes
+``conversation_tree``  openings shared by conversations, with totals of subtrees
 ``licenses``         licences of files, inherited down their folders
 ``rotated_codes``    nearest vectors by one-bit codes and exact reranking
 ``bit_slices``       exact top scores over quantised vectors by bitmap arithmetic
