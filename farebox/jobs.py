@@ -22,7 +22,7 @@ from farebox.functions import time as tfn
 from farebox.operators import dedup, filters, lineage, lookup
 from farebox.operators.ordering import with_global_ordinal
 from farebox.operators.union import union_batches as _union
-from farebox.plans import audits, contract, demand, ledger, lenient, load, refresh, reports, runs, strict
+from farebox.plans import audits, contract, current_trips, demand, fares, ledger, lenient, load, refresh, reports, rolling, runs, strict
 from farebox.sources.sinks import append_rows, read_or_empty
 from farebox.sources.tables import read_table, read_trip_table
 from farebox.sources.workspace import new_work_folder
@@ -625,9 +625,39 @@ def trips_under_way(spark: SparkSession, folder: str) -> DataFrame:
     return demand.trips_under_way(strict.strict_rows(_trips(spark, folder), _listing(spark, folder)))
 
 
+def expected_fares(spark: SparkSession, folder: str) -> DataFrame:
+    """Each strictly cleaned trip with its fare and the usual fare of comparable trips."""
+    return fares.expected_fares(strict.strict_rows(_trips(spark, folder), _listing(spark, folder)))
+
+
 # ---- keeping the outputs up to date ----------------------------------------
 
 
+def merge_trip_corrections(
+    spark: SparkSession, folder: str, run_time: datetime | None = None, work_dir: str | None = None
+) -> DataFrame:
+    """Merge new files into the table of current trips, where the latest delivery of a trip counts; return the table."""
+    base = work_dir or new_work_folder(spark, "current-trips")
+    targets = current_trips.MergeTargets(*(os.path.join(base, t) for t in ("trips", "journal", "ledger", "rejections")))
+    return current_trips.merge_new_files(
+        spark,
+        _trips(spark, folder),
+        _listing(spark, folder),
+        _ledger(spark, folder).unionByName(load.read_ledger(spark, targets.ledger)),
+        targets,
+        run_time or _now(),
+    )
+
+
+def rolling_route_summary(spark: SparkSession, folder: str, days: int = 28, work_dir: str | None = None) -> DataFrame:
+    """Trips, routes and median minutes of the last ``days`` at each date, from summaries stored per file."""
+    path = os.path.join(work_dir or new_work_folder(spark, "summaries"), "summaries")
+    listing = _listing(spark, folder)
+    rows = strict.loaded_rows(_trips(spark, folder), listing, _zones(spark, folder), _now())
+    rolling.store_summaries(rows, contract.accepted_files(listing), path)
+    return rolling.rolling_route_summary(spark, path, days)
+
+
 def reload_changed_files(
     spark: SparkSession, folder: str, run_time: datetime | None = None, work_dir: str | None = None
 ) -> DataFrame:

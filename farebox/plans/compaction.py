@@ -43,7 +43,8 @@ def _replace(rows: DataFrame, output: str, partition_by: str) -> None:
     )
 
 
-def _log(spark: SparkSession, journal: str, copy: str, step: str) -> None:
+def log_step(spark: SparkSession, journal: str, copy: str, step: str) -> None:
+    """Note that ``copy`` is complete (``copied``) or no longer needed (``done``)."""
     append_rows(spark.createDataFrame([(copy, step)], JOURNAL_DDL).coalesce(1), journal)
 
 
@@ -55,7 +56,7 @@ def recover(spark: SparkSession, output: str, journal: str, partition_by: str, s
         there = partition_files(spark, output, partition_by).select(partition_by).distinct()
         copied = read_partitioned(spark, row["copy"], schema_ddl, columns)
         _replace(copied.join(there, copied[partition_by].eqNullSafe(there[partition_by]), "left_anti"), output, partition_by)
-        _log(spark, journal, row["copy"], "done")
+        log_step(spark, journal, row["copy"], "done")
 
 
 def compact_output(
@@ -83,7 +84,7 @@ def compact_output(
         copy = os.path.join(work, "copy")
         rows = read_partitioned(spark, output, schema_ddl, columns)
         _replace(rows.join(values, F.col(partition_by).eqNullSafe(F.col("__value")), "left_semi"), copy, partition_by)
-        _log(spark, journal, copy, "copied")
+        log_step(spark, journal, copy, "copied")
         _replace(read_partitioned(spark, copy, schema_ddl, columns), output, partition_by)
-        _log(spark, journal, copy, "done")
+        log_step(spark, journal, copy, "done")
     return read_partitioned(spark, output, schema_ddl, columns)

@@ -1,7 +1,9 @@
-"""How many trips are on the road at a time."""
+"""How many trips start in an hour, and how many are on the road at a time."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,12 @@ from farebox.functions.time import from_wall_micros, wall_micros
 HOUR = 3_600_000_000
 
 
+def hourly_pickups(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``(PULocationID, pickup_hour, trips)``, and the columns ``by``, of trips that each stand once."""
+    hour = from_wall_micros(F.floor(wall_micros(PICKUP) / HOUR) * HOUR)
+    return trips.groupBy(PU_ID, hour.alias("pickup_hour"), *by).agg(F.count(F.lit(1)).alias("trips"))
+
+
 def trips_under_way(trips: DataFrame) -> DataFrame:
     """Per pickup zone and clock hour: trips under way, the most at one moment, and their minutes.
 

@@ -143,7 +143,7 @@ def test_compaction_recovers_from_a_stop(spark, scattered, monkeypatch, stop):
     targets, journal = scattered
     before = spark_bag(read_output(spark, targets))
     steps = []
-    write, log = compaction._replace, compaction._log
+    write, log = compaction._replace, compaction.log_step
 
     def stopping(step):
         def run(*args):
@@ -159,7 +159,7 @@ def test_compaction_recovers_from_a_stop(spark, scattered, monkeypatch, stop):
         return run
 
     monkeypatch.setattr(compaction, "_replace", stopping(write))
-    monkeypatch.setattr(compaction, "_log", stopping(log))
+    monkeypatch.setattr(compaction, "log_step", stopping(log))
     with pytest.raises(KeyboardInterrupt):
         compact(spark, targets, journal)
     monkeypatch.undo()
