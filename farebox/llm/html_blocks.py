@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import html
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import TypeVar
+
+T = TypeVar("T")
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)([^>\"']*(?:\"[^\"]*\"[^>\"']*|'[^']*'[^>\"']*)*)>?|<[!?][^>]*>?",
@@ -41,6 +45,16 @@ SELF_CLOSING = {
 }
 
 
+@dataclass(eq=False)
+class Element:
+    """An open element; those around it are reached through ``parent``."""
+
+    name: str
+    words: tuple[str, ...]
+    """Words of its class, id and role."""
+    parent: Element | None
+
+
 @dataclass
 class Block:
     """One run of text without block elements inside."""
@@ -48,17 +62,60 @@ class Block:
     text: str
     linked: int
     """Characters within links."""
-    around: list[tuple[str, tuple[str, ...]]]
-    """Name of each open element, outermost first, and the words of its class, id and role."""
+    inside: Element | None
 
+    @property
+    def around(self) -> list[tuple[str, tuple[str, ...]]]:
+        """Name and words of each open element, outermost first."""
+        found, element = [], self.inside
+        while element:
+            found.append((element.name, element.words))
+            element = element.parent
+        return found[::-1]
 
-def _close(stack: list, name: str, barrier: frozenset[str] = frozenset()) -> None:
-    for depth in range(len(stack) - 1, -1, -1):
-        if stack[depth][0] == name:
-            del stack[depth:]
-            return
-        if stack[depth][0] in barrier:
+
+def carried(blocks: list[Block], first: T, step: Callable[[T, Element], T]) -> list[T]:
+    """For each block what ``step`` makes of ``first`` and the elements around it, outermost first.
+
+    Each element is passed once, however many blocks it holds.
+    """
+    known: dict[Element | None, T] = {None: first}
+    for block in blocks:
+        path, element = [], block.inside
+        while element not in known:
+            path.append(element)
+            element = element.parent
+        for element in reversed(path):
+            known[element] = step(known[element.parent], element)
+    return [known[block.inside] for block in blocks]
+
+
+class _OpenElements:
+    """The open elements of a page, with the places of each name among them."""
+
+    def __init__(self) -> None:
+        self.stack: list[Element] = []
+        self.places: dict[str, list[int]] = {}
+
+    def innermost(self) -> Element | None:
+        return self.stack[-1] if self.stack else None
+
+    def last(self, name: str) -> int:
+        """Place of the innermost element of that name, or -1."""
+        places = self.places.get(name)
+        return places[-1] if places else -1
+
+    def open(self, name: str, words: tuple[str, ...]) -> None:
+        self.places.setdefault(name, []).append(len(self.stack))
+        self.stack.append(Element(name, words, self.innermost()))
+
+    def close(self, name: str, barrier: frozenset[str] = frozenset()) -> None:
+        """Close the innermost element of that name, and all within it, unless a ``barrier`` lies between."""
+        place = self.last(name)
+        if place < 0 or any(self.last(other) > place for other in barrier):
             return
+        while len(self.stack) > place:
+            self.places[self.stack.pop().name].pop()
 
 
 def text_blocks(page: str | None) -> list[Block]:
@@ -69,7 +126,7 @@ def text_blocks(page: str | None) -> list[Block]:
     would, by and large; a null page has no blocks.
     """
     blocks: list[Block] = []
-    stack: list[tuple[str, tuple[str, ...]]] = []
+    elements = _OpenElements()
     parts: list[str] = []
     linked = at = 0
     page = page or ""
@@ -77,7 +134,7 @@ def text_blocks(page: str | None) -> list[Block]:
     def finish() -> None:
         nonlocal linked
         if text := " ".join("".join(parts).split()):
-            blocks.append(Block(text, min(linked, len(text)), stack.copy()))
+            blocks.append(Block(text, min(linked, len(text)), elements.innermost()))
         parts.clear()
         linked = 0
 
@@ -87,7 +144,7 @@ def text_blocks(page: str | None) -> list[Block]:
         if end > at:
             piece = html.unescape(page[at:end])
             parts.append(piece)
-            if any(name == "a" for name, _ in stack):
+            if elements.last("a") >= 0:
                 linked += len(piece.strip())
         if not found:
             break
@@ -98,7 +155,7 @@ def text_blocks(page: str | None) -> list[Block]:
         if name not in INLINE and name != "br":
             finish()
         if found[1]:
-            _close(stack, name)
+            elements.close(name)
         elif name == "br":
             parts.append(" ")
         elif name in UNREAD and not found[0].endswith("/>"):
@@ -106,8 +163,8 @@ def text_blocks(page: str | None) -> list[Block]:
             at = closing.end() if closing else len(page)
         elif name not in VOID:
             if name in SELF_CLOSING:
-                _close(stack, name, SELF_CLOSING[name])
+                elements.close(name, SELF_CLOSING[name])
             words = [w for m in _NAMES.finditer(found[3]) for w in _WORDS.findall((m[1] or m[2] or m[3] or "").lower())]
-            stack.append((name, tuple(words)))
+            elements.open(name, tuple(words))
     finish()
     return blocks

@@ -2,12 +2,13 @@
 
 import itertools
 import random
+import time
 
 import pytest
 
 from farebox.llm.chain_field import ChainField, fit_chain_field
 from farebox.llm.html_blocks import text_blocks
-from farebox.llm.page_text import extract_main_text
+from farebox.llm.page_text import extract_main_text, fit_page_field, main_text
 
 PAGE = """<!DOCTYPE html><html><head><title>No</title><style>p{}</style><script>var t="</p><p>no";</script></head>
 <body><nav><ul><li><a href="/a">Menu<li><a href="/b">More</ul></nav><!-- <p>no</p> --><div class="ad">Buy chairs today.</div>
@@ -77,3 +78,18 @@ def test_formulas_stay_in_their_sentence():
     blocks = text_blocks(page)
     assert [b.text for b in blocks] == ["So a=2b holds.", "Next."]
     assert [name for name, _ in blocks[1].around] == ["p"]
+
+
+def test_unclosed_elements_take_time_in_proportion():
+    """Made-up pages of elements that never end, with names of their own or unmatched closing tags."""
+    field = fit_page_field([])
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    names = ["".join(letters[n // 26**k % 26] for k in range(4)) for n in range(20_000)]
+    for page in (
+        "".join(f'<div class="{name}">word</i> ' for name in names),
+        "<li><ul>" + "<div>" * 50_000 + "<li>item</li></section>" * 20_000,
+    ):
+        start = time.process_time()
+        assert len(text_blocks(page)) == 20_000
+        main_text(page, field)
+        assert time.process_time() - start < 20
