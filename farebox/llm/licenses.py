@@ -2,9 +2,11 @@
 
 Every line of a file, every passage as long as a notice that has one of its
 telling words in the same place, and every licence file as a whole, is compared
-with known notices by the cosine of sparse TF-IDF vectors; how rare a word is
-comes from all files. Passages run over line ends and comment signs. A file without a notice of its own takes the licence of the
-nearest folder above it that holds a licence file.
+with known notices by the cosine of sparse TF-IDF vectors. A word weighs more the
+fewer of all files hold it and the fewer licences use it, so that common legal
+phrases make no licence, in a small folder either. Passages run over line ends and
+comment signs. A file without a notice of its own takes the licence of the nearest
+folder above it that holds a licence file.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.license_texts import LICENSE_TEXTS
+from farebox.llm.license_texts import DISCLAIMERS, LICENSE_TEXTS
 from farebox.sources.workspace import checkpoint_folder
 
 #: Cosine from which a text is taken for a notice.
@@ -39,9 +41,16 @@ class NoticeMatcher:
     """
 
     def __init__(self, templates: list[tuple[str, str]], found_in: dict[str, int], files: int, least: float):
-        self.unseen = math.log(files + 2)
+        naming: dict[str, set[str]] = {}
+        for name, text in [*templates, *((text, text) for text in DISCLAIMERS)]:
+            for term in terms(text):
+                naming.setdefault(term, set()).add(name)
+        # What many licences say, such as the lack of a warranty, tells little about which one it is.
+        licences = len({name for name, _ in templates}) + len(DISCLAIMERS) + 1
+        self.unseen = math.log(files + 2) * math.log(licences)
         self.rarity = {
-            t: math.log((files + 2) / (found_in.get(t, 0) + 1)) for _, text in templates for t in terms(text)
+            t: math.log((files + 2) / (found_in.get(t, 0) + 1)) * math.log(licences / len(names))
+            for t, names in naming.items()
         }
         self.least = least
         self.words = [terms(text) for _, text in templates]

@@ -2,6 +2,8 @@
 
 import textwrap
 
+import pytest
+
 from farebox.llm.conversations import maximal_conversations
 from farebox.llm.license_texts import LICENSE_TEXTS
 from farebox.llm.licenses import scan_licenses
@@ -75,3 +77,20 @@ def test_notices_across_and_within_lines(spark):
         ("Apache-2.0", "own"), ("MIT", "own"), ("MIT", "own"), ("Apache-2.0", "inherited"),
     ]
     assert got["wrapped.py"].similarity > 0.99
+
+
+@pytest.mark.parametrize("others", [8, 2000])
+def test_notices_are_told_apart_in_folders_of_any_size(spark, others):
+    """Full notices, one of them shortened, and made-up terms of use that only share legal phrases with them."""
+    notices = {}
+    for name, text in LICENSE_TEXTS:
+        notices[name] = max(notices.get(name, ""), text, key=len)
+    disclaimer = notices["MIT"][notices["MIT"].index("THE SOFTWARE IS PROVIDED") :]
+    files = {f"{name}/LICENSE": (f"Copyright 2020 A. Writer\n\n{text}", name) for name, text in notices.items()}
+    files["short/LICENSE"] = (notices["BSD-3-Clause"].replace(", EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE", ""), "BSD-3-Clause")
+    files["closed/LICENSE"] = ("All rights reserved. No part of this software may be copied or sold. " + disclaimer, None)
+    files["odd/LICENSE"] = ("This software may be used on Sundays, free of charge, without warranty of any kind.", None)
+    rows = [(path, text) for path, (text, _) in files.items()] + [(f"code/{i}.py", "value = read(software)") for i in range(others)]
+    got = {r.path: r.license for r in scan_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert {path: got[path] for path in files} == {path: name for path, (_, name) in files.items()}
+    assert got["code/0.py"] is None
