@@ -122,24 +122,25 @@ def _resolver(width: int):
     def resolve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for text_id, data, marks in zip(batch["text_id"], batch["data"], batch["marks"]):
-                told = {(m["bucket"], m["content"]): (m["whole"], m["counts"]) for m in marks}
-                spans, places, buckets, ids, asks = [], [], [], [], []
+            marks = zip(*(batch[f"mark_{name}"] for name in ("bucket", "content", "whole", "counts")))
+            for text_id, data, (buckets, contents, wholes, counted) in zip(batch["text_id"], batch["data"], marks):
+                order = np.argsort(contents)
+                contents, buckets = contents[order], buckets[order]
+                wholes, counted = np.asarray(wholes, bool)[order], np.asarray(counted, bool)[order]
+                starts, ends, runs = [], [], []
                 for offset, piece in _pieces(data, width):
                     start, bucket, content, run_ids = stretches(piece, width)
                     end = np.append(start[1:], len(run_ids))
-                    for s, e, key in zip(start.tolist(), end.tolist(), zip(bucket.tolist(), content.tolist())):
-                        whole, counts = told.get(key, (False, False))
-                        if whole:
-                            spans.append((offset + s, offset + e - 1 + width))
-                        if counts:
-                            places.append(np.arange(offset + s, offset + e))
-                            buckets.append(np.full(e - s, key[0]))
-                            ids.append(run_ids[s:e])
-                            asks.append(np.full(e - s, not whole))
-                ends = np.array(spans, np.int64).reshape(-1, 2)
-                joined = [np.concatenate(x) if x else np.empty(0, np.int64) for x in (places, buckets, ids, asks)]
-                rows.append((text_id, [{"start": a, "end": b} for a, b in merged(ends[:, 0], ends[:, 1])], *joined))
+                    mark = np.minimum(np.searchsorted(contents, content), len(contents) - 1)
+                    marked = (contents[mark] == content) & (buckets[mark] == bucket)
+                    whole, counts = marked & wholes[mark], marked & counted[mark]
+                    starts.append(offset + start[whole])
+                    ends.append(offset + end[whole] - 1 + width)
+                    size = (end - start)[counts]
+                    place = np.arange(size.sum()) + np.repeat(start[counts] - np.cumsum(size) + size, size)
+                    runs.append((offset + place, np.repeat(bucket[counts], size), run_ids[place], np.repeat(~whole[counts], size)))
+                spans = merged(np.concatenate(starts), np.concatenate(ends))
+                rows.append((text_id, [{"start": a, "end": b} for a, b in spans], *map(np.concatenate, zip(*runs))))
             yield pd.DataFrame(rows, columns=["text_id", "spans", "place", "bucket", "run_id", "asks"])
 
     return resolve
@@ -185,6 +186,7 @@ def repeated_spans(texts: DataFrame, width: int = 200) -> DataFrame:
     resolved = stored(
         long.dropDuplicates(["text_id"])
         .join(marks, "text")
+        .select("text_id", "data", *(F.col(f"marks.{name}").alias(f"mark_{name}") for name in ("bucket", "content", "whole", "counts")))
         .mapInPandas(
             _resolver(width),
             "text_id binary, spans array<struct<start: long, end: long>>, place array<long>, bucket array<long>, run_id array<long>, asks array<boolean>",
