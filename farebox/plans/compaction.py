@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.sources.sinks import append_rows, partition_files, read_or_empty, read_partitioned
+from farebox.sources.sinks import append_rows, partition_files, read_or_empty, read_partitioned, unsorted_writes
 from farebox.sources.workspace import new_work_folder
 
 TARGET_BYTES = 128 * 1024 * 1024
@@ -32,15 +32,15 @@ JOURNAL_DDL = "copy string, step string"
 
 def _replace(rows: DataFrame, output: str, partition_by: str) -> None:
     """Write each partition of ``rows`` as one file, in place of its folder in ``output``."""
-    (
-        rows.repartition(partition_by)
-        .sortWithinPartitions(partition_by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("maxRecordsPerFile", 0)
-        .partitionBy(partition_by)
-        .parquet(output)
-    )
+    with unsorted_writes(rows.sparkSession):
+        (
+            rows.repartition(partition_by)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .option("maxRecordsPerFile", 0)
+            .partitionBy(partition_by)
+            .parquet(output)
+        )
 
 
 def log_step(spark: SparkSession, journal: str, copy: str, step: str) -> None:

@@ -7,6 +7,7 @@ from collections import Counter
 from datetime import date, datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from farebox import jobs
@@ -130,6 +131,23 @@ def test_compaction_leaves_one_file_per_partition(spark, scattered):
     assert files_of(spark, targets) == once
 
 
+def test_compaction_keeps_files_open_instead_of_sorting_rows(spark, scattered, monkeypatch):
+    """A sort would hold a whole partition in one task's memory."""
+    targets, journal = scattered
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    usual, seen = spark.conf.get(setting, "0"), []
+    partition_by = DataFrameWriter.partitionBy
+
+    def noting(writer, *columns):
+        seen.append(int(spark.conf.get(setting, "0")))
+        return partition_by(writer, *columns)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", noting)
+    compact(spark, targets, journal)
+    assert len(seen) == 2 and min(seen) >= 3
+    assert spark.conf.get(setting, "0") == usual
+
+
 def test_partitions_of_the_target_size_are_left_alone(spark, scattered):
     targets, journal = scattered
     before = files_of(spark, targets)
