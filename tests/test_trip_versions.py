@@ -172,3 +172,21 @@ def test_a_changed_fare_leaves_its_own_expectation(spark):
     assert len(before) == 2 and before == after
     assert expected_fares(rows).where("expected_fare IS NULL OR isnan(expected_fare)").count() == 0
     assert expected_fares(rows.limit(1)).first()["expected_fare"] == 0.0
+
+
+def test_retimed_search_shuffles_its_rows_once(spark, capsys):
+    """Made-up trips; both sides of the join read the same shuffled rows."""
+    trips = spark.range(1000).selectExpr(
+        "1 AS VendorID", "timestamp_ntz'2025-03-09 12:00:00' + make_dt_interval(0, 0, 0, id * 7) AS tpep_pickup_datetime",
+        "timestamp_ntz'2025-03-09 13:00:00' AS tpep_dropoff_datetime", "1 AS passenger_count", "2.0D AS trip_distance",
+        "3 AS PULocationID", "4 AS DOLocationID", "5.0D AS total_amount", "'f' AS source_file",
+    )
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        pairs = retimed_trips(trips)
+        assert len(pairs.collect()) == sum(min(8, 999 - i) for i in range(1000))
+        pairs.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "ReusedExchange" in capsys.readouterr().out
