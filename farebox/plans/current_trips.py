@@ -24,7 +24,7 @@ from farebox.plans.compaction import log_step, recover
 from farebox.plans.ledger import file_row_counts, ledger_rows, list_inbox, rejection_rows
 from farebox.plans.load import audit_new_files, store_new_files
 from farebox.plans.strict import strict_rows
-from farebox.sources.sinks import append_rows, partition_files, read_partitioned, write_replacing_partitions
+from farebox.sources.sinks import append_rows, copy_replacing_partitions, partition_files, read_partitioned, write_replacing_partitions
 from farebox.sources.workspace import new_work_folder
 
 #: When the file of a row was last modified.
@@ -68,7 +68,7 @@ def merge_rows(spark: SparkSession, rows: DataFrame, output: str, journal: str)
     copy = os.path.join(work, "merged")
     write_replacing_partitions(keep_first(stored.unionByName(new), VENDOR_KEY, latest), copy, PICKUP_DATE)
     log_step(spark, journal, copy, "copied")
-    write_replacing_partitions(read_partitioned(spark, copy, schema, columns), output, PICKUP_DATE)
+    copy_replacing_partitions(read_partitioned(spark, copy, schema, columns), output, PICKUP_DATE)
     log_step(spark, journal, copy, "done")
     return touched
 

@@ -18,6 +18,7 @@ from farebox.plans.fares import expected_fares
 from farebox.plans.resends import retimed_trips
 from farebox.plans.rolling import rolling_route_summary, store_summaries
 from farebox.plans.strict import loaded_rows, strict_rows
+from farebox.sources.sinks import copy_replacing_partitions
 from farebox.sources.tables import read_table
 from farebox.streaming.demand import DemandTargets, read_demand, start_demand_stream
 from tests.conftest import spark_bag
@@ -190,3 +191,17 @@ def test_retimed_search_shuffles_its_rows_once(spark, capsys):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "ReusedExchange" in capsys.readouterr().out
+
+
+def test_copied_partitions_replace_their_own_without_a_shuffle(spark, tmp_path):
+    """Each task writes the folders it reads, so a folder keeps its number of files."""
+    copy, output = str(tmp_path / "copy"), str(tmp_path / "output")
+    rows = spark.range(40).selectExpr("id", "id % 4 AS day")
+    rows.where("day < 3").repartition(1).write.partitionBy("day").parquet(copy)
+    rows.selectExpr("-id AS id", "day").write.partitionBy("day").parquet(output)
+    spark.sparkContext.setJobGroup("copying", "copying")
+    copy_replacing_partitions(spark.read.schema("id bigint, day bigint").parquet(copy), output, "day")
+    tracker = spark.sparkContext.statusTracker()
+    assert [len(tracker.getJobInfo(j).stageIds) for j in tracker.getJobIdsForGroup("copying")] == [1]
+    expected = rows.selectExpr("IF(day < 3, id, -id) AS id", "day")
+    assert spark_bag(spark.read.schema("id bigint, day bigint").parquet(output)) == spark_bag(expected)
