@@ -22,7 +22,7 @@ from functools import lru_cache
 from itertools import accumulate, chain
 
 import ahocorasick
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -175,15 +175,17 @@ def encode_and_decode(docs: DataFrame, vocabulary: str, id_col: str = "doc_id",
     with open(vocabulary, encoding="utf-8") as file:
         shared = docs.sparkSession.sparkContext.broadcast({"source": file.read()})
 
-    def convert(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The value lives as long as the worker process, and so does the model kept in it.
         held = shared.value
         model = held["model"] = held.get("model") or Bpe(held["source"])
         for batch in batches:
-            for start in range(0, len(batch), TEXTS_AT_ONCE):
-                part = batch.iloc[start : start + TEXTS_AT_ONCE]
-                ids = [model.encode(t) for t in part["text"]]
-                yield pd.DataFrame({"doc_id": part["doc_id"], "ids": ids, "decoded": [model.decode(i) for i in ids]}, dtype=object)
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                # Only these texts become Python objects, not those of the whole batch.
+                doc_ids, texts = batch.slice(start, TEXTS_AT_ONCE).columns
+                ids = [model.encode(t) for t in texts.to_pylist()]
+                columns = [doc_ids, pa.array(ids, pa.list_(pa.int32())), pa.array(map(model.decode, ids), pa.string())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "decoded"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.mapInPandas(convert, "doc_id long, ids array<int>, decoded string")
+    return rows.mapInArrow(convert, "doc_id long, ids array<int>, decoded string")

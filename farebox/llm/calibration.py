@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml.regression import IsotonicRegression
+from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,12 +25,17 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label_col: str, learn_fro
     )
 
 
-def isotonic_steps(scored: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Rising steps from ``score`` to the share of ``label`` 1, to interpolate between.
+def isotonic_model(scored: DataFrame) -> IsotonicRegressionModel:
+    """A rising curve from ``score`` to the share of ``label`` 1.
 
-    They come from the rows of ``part`` 0, which the scores weren't fitted
+    It comes from the rows of ``part`` 0, which the scores weren't fitted
     to, or from all rows if there are too few labels for that part.
     """
     aside = scored.where("part = 0")
-    model = IsotonicRegression(featuresCol="score", labelCol="label").fit(scored if aside.isEmpty() else aside)
+    return IsotonicRegression(featuresCol="score", labelCol="label").fit(scored if aside.isEmpty() else aside)
+
+
+def isotonic_steps(scored: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The steps of ``isotonic_model``, to interpolate between."""
+    model = isotonic_model(scored)
     return model.boundaries.toArray(), model.predictions.toArray()

@@ -19,7 +19,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.calibration import isotonic_steps, labelled_texts
+from farebox.llm.calibration import isotonic_model, labelled_texts
 from farebox.llm.toxic_words import INSULTS, SECOND_PERSON, THREATS, words_of
 from farebox.sources.workspace import checkpoint_folder
 
@@ -176,11 +176,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None =
         """The trees' own score; ``df`` holds ``features``."""
         return trees.transform(df).withColumn("score", F.get(vector_to_array("probability"), F.lit(1)))
 
-    at, to = isotonic_steps(raw(known).select("score", "label", "part"))
-    calibrated = F.pandas_udf(lambda score: pd.Series(np.interp(score, at, to)), "double")
+    # Calibrated by Spark itself: a second Python function would take a second worker for every task.
+    curve = isotonic_model(raw(known).select("score", "label", "part")).setPredictionCol("calibrated")
 
     def add_score(df: DataFrame, text_col: str, name: str) -> DataFrame:
         kept = df.select(F.struct(*df.columns).alias("row"), array_to_vector(measures(text_col, F.lit(None).cast("double"))).alias("features"))
-        return raw(kept).select("row.*", calibrated("score").alias(name))
+        return curve.transform(raw(kept)).select("row.*", F.col("calibrated").alias(name))
 
     return add_score

@@ -54,6 +54,12 @@ def test_toxicity_on_held_out_rows(docs_and_labels):
     assert scored.where("p BETWEEN 0 AND 1").count() == docs.count()
 
 
+def test_toxicity_takes_one_python_worker_for_a_task(docs_and_labels, capsys):
+    docs, labels = docs_and_labels
+    fit_toxicity(docs, labels)(docs, "text", "p").where("p < 0.5").drop("p").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 @pytest.mark.parametrize(("rows", "value"), [([], 0.5), ([(1, 1, 1), (2, 1, 1)], 1.0), ([(1, None, None)], 0.5)])
 def test_labels_that_teach_nothing(spark, docs_and_labels, rows, value):
     docs = docs_and_labels[0].limit(5)
