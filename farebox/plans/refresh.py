@@ -32,6 +32,8 @@ from farebox.sources.sinks import append_rows, partition_files, read_or_empty, w
 from farebox.sources.tables import spread_if_narrow
 from farebox.sources.workspace import new_work_folder
 
+_DAY = "__day"
+
 
 @dataclass(frozen=True)
 class RefreshTargets:
@@ -56,17 +58,21 @@ def refresh_stages(
     zones: DataFrame,
     inbox: str,
     run_time: datetime,
-    mark_first_match: bool = False,
+    for_write: bool = False,
 ) -> list[DataFrame]:
     """The four row stages of a refresh, each built on the previous one.
 
-    With ``mark_first_match`` the zone joins add the flags that let the
-    written rows be traced back to the trips before the joins (see
-    ``farebox.operators.lookup.join_zones``).
+    With ``for_write`` the zone joins add the flags that let the written rows
+    be traced back to the trips before the joins (see
+    ``farebox.operators.lookup.join_zones``), and the clean trips are
+    rebalanced by pickup date. Doing that before the joins shuffles no zone
+    names; as the lookup is broadcast, the joins leave the rows where they are.
     """
     read = trips.drop(SOURCE_FILE) if SOURCE_FILE in trips.columns else trips
     clean = clean_lenient(read)
-    enrich = join_zones(clean, zones, with_borough=True, mark_first_match=mark_first_match)
+    if for_write:
+        clean = clean.withColumn(_DAY, pickup_date(PICKUP)).hint("rebalance", _DAY).drop(_DAY)
+    enrich = join_zones(clean, zones, with_borough=True, mark_first_match=for_write)
     derive = derive_fields(enrich, inbox, run_time)
     return [read, clean, enrich, derive]
 
@@ -76,7 +82,7 @@ def _write(df: DataFrame, path: str) -> None:
 
 
 def _write_counted(derive: DataFrame, path: str) -> dict:
-    """Write the refresh and return its counts and the range of its dates.
+    """Write a refresh built ``for_write``; return its counts and the range of its dates.
 
     The counts are ``trips`` (after the dedup) and ``written``, taken in the writing tasks, after the last shuffle, so a
     retried task or a lost executor cannot count a row twice: rows written
@@ -91,7 +97,7 @@ def _write_counted(derive: DataFrame, path: str) -> dict:
         F.min(PICKUP_DATE).alias("first_date"),
         F.max(PICKUP_DATE).alias("last_date"),
     ]
-    write_replacing_partitions(derive, path, PICKUP_DATE, observation=(observation, metrics), drop=flags)
+    write_replacing_partitions(derive, path, PICKUP_DATE, observation=(observation, metrics), drop=flags, rebalance=False)
     return observation.get
 
 
@@ -123,7 +129,7 @@ def run_measured_refresh(
     else:
         rows_read = trips.count()
         counted = time.perf_counter()
-        derive = refresh_stages(spread_if_narrow(trips), zones, inbox, run_time, mark_first_match=True)[-1]
+        derive = refresh_stages(spread_if_narrow(trips), zones, inbox, run_time, for_write=True)[-1]
         counts = _write_counted(derive, targets.output)
         dates = F.col(PICKUP_DATE).between(F.lit(counts["first_date"]), F.lit(counts["last_date"]))
         stages = [

@@ -14,6 +14,7 @@ from farebox.functions.time import utc_instant
 from farebox import sql_equivalents as sql
 from tests.conftest import duck
 from farebox.plans.load import LoadTargets, plan_incremental_load, read_output, run_incremental_load, store_new_files
+from farebox.plans.refresh import refresh_stages
 from farebox.plans.runs import StageRecord, append_run, compare_runs, run_summary
 from farebox.sources.sinks import write_replacing_partitions
 from farebox.sources.tables import read_table
@@ -86,6 +87,13 @@ def test_zone_joins_broadcast_the_lookup_and_no_python_runs_on_trips(spark, sf00
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
+def test_refresh_shuffles_no_zone_names(spark, sf001):
+    trips, zones = (read_table(spark, sf001, t) for t in ("trip_records", "taxi_zones"))
+    joins, dealt_out = _plan(refresh_stages(trips, zones, "inbox", RUN_TIME, for_write=True)[-1]).split("REBALANCE_PARTITIONS_BY_COL")
+    assert joins.count("BroadcastHashJoin") == 2
+    assert "WindowGroupLimit" in dealt_out
+
+
 def test_filters_reach_the_parquet_scan(spark, sf001):
     plan = _plan(jobs.filter_positive(spark, sf001).select("trip_distance"))
     assert "PushedFilters: [IsNotNull(passenger_count), IsNotNull(trip_distance)" in plan
