@@ -41,6 +41,9 @@ def expected_fares(trips: DataFrame) -> DataFrame:
         .agg(usual.alias("usual"), F.count(F.lit(1)).alias("fares"))
         .where(F.col("fares") >= LEAST_FARES)
         .drop("fares")
+        # Shuffled once more, the few medians are seen to be small and are broadcast,
+        # so that no task gathers all trips of a common class.
+        .repartition("class")
     )
     for name in classes:
         rows = rows.join(medians.select("half", F.col("class").alias(name), F.col("usual").alias(f"{name}_fare")), ["half", name], "left")

@@ -191,6 +191,25 @@ def test_a_changed_fare_leaves_its_own_expectation(spark):
     assert expected_fares(rows.limit(1)).first()["expected_fare"] == 0.0
 
 
+def test_trips_of_a_common_class_are_not_gathered_to_learn_their_fare(spark, capsys):
+    """Made-up trips, all of one class: their fares take far more room than the one median that is joined."""
+    trips = spark.range(20_000).selectExpr(
+        "1 AS VendorID", "timestamp_ntz'2025-03-09 12:00:00' + make_dt_interval(0, 0, 0, id) AS tpep_pickup_datetime",
+        "timestamp_ntz'2025-03-09 12:09:00' + make_dt_interval(0, 0, 0, id) AS tpep_dropoff_datetime", "2.0D AS trip_distance",
+        "1L AS RatecodeID", "3 AS PULocationID", "4 AS DOLocationID", "id / 100 AS fare_amount", "'f' AS source_file",
+    )
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    try:
+        usual = expected_fares(trips)
+        assert all(abs(r["expected_fare"] - 100) < 5 for r in usual.collect())
+        usual.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    final = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    assert "Final Plan" in final and "BroadcastHashJoin" in final and "SortMergeJoin" not in final
+
+
 def test_retimed_search_shuffles_its_rows_once(spark, capsys):
     """Made-up trips; both sides of the join read the same shuffled rows."""
     trips = spark.range(1000).selectExpr(
